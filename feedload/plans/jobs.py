@@ -34,3 +34,31 @@ JOBS = {
     "stock_positions": merge_jobs.stock_positions,
     "current_balances": merge_jobs.current_balances,
 }
+
+from feedload.plans import check_jobs, staff_jobs  # noqa: E402
+
+JOBS.update({
+    "check_columns": check_jobs.check_columns,
+    "check_table": check_jobs.check_table,
+    "check_query": check_jobs.check_query,
+    "check_value": check_jobs.check_value,
+    "check_interval": check_jobs.check_interval,
+    "check_threshold": check_jobs.check_threshold,
+    "branch_on_query": check_jobs.branch_on_query,
+    "check_ready": check_jobs.check_ready,
+    "check_constraints": check_jobs.check_constraints,
+    "run_sql": check_jobs.run_sql,
+    "staff_age_flag": staff_jobs.staff_age_flag,
+    "staff_filter": staff_jobs.staff_filter,
+    "staff_team_parts": staff_jobs.staff_team_parts,
+    "fill_staff_nulls": staff_jobs.fill_staff_nulls,
+    "sample_staff": staff_jobs.sample_staff,
+    "staff_without_department": staff_jobs.staff_without_department,
+    "dedupe_staff_by_gender": staff_jobs.dedupe_staff_by_gender,
+    "staff_union_by_name": staff_jobs.staff_union_by_name,
+    "gender_age_stats": staff_jobs.gender_age_stats,
+    "department_gender_pivot": staff_jobs.department_gender_pivot,
+    "department_gender_unpivot": staff_jobs.department_gender_unpivot,
+    "salary_plus_age_udf": staff_jobs.salary_plus_age_udf,
+    "id_plus_salary_map": staff_jobs.id_plus_salary_map,
+})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 from collections import Counter
 
@@ -28,8 +29,10 @@ def norm(value):
         return value.replace(tzinfo=None)
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
+    if isinstance(value, decimal.Decimal):
+        return round(float(value), 6)
     if isinstance(value, dict):
-        return tuple(sorted((k, norm(v)) for k, v in value.items()))
+        return tuple(norm(v) for v in value.values())
     return value
 
 
