@@ -62,3 +62,29 @@ JOBS.update({
     "salary_plus_age_udf": staff_jobs.salary_plus_age_udf,
     "id_plus_salary_map": staff_jobs.id_plus_salary_map,
 })
+
+from feedload.plans import load_jobs  # noqa: E402
+
+JOBS.update({
+    "load_postings_upsert": load_jobs.load_postings_upsert,
+    "load_append": load_jobs.load_append,
+    "load_truncate": load_jobs.load_truncate,
+    "load_replace_partitions": load_jobs.load_replace_partitions,
+    "load_delete_insert": load_jobs.load_delete_insert,
+    "load_audit_append": load_jobs.load_audit_append,
+    "load_cost_centers_truncate": load_jobs.load_cost_centers_truncate,
+    "load_timesheets_replace": load_jobs.load_timesheets_replace,
+    "load_payroll_delete": load_jobs.load_payroll_delete,
+    "payroll_batch_replay": load_jobs.payroll_batch_replay,
+    "run_exchange": load_jobs.run_exchange,
+})
+
+from feedload.plans import io_jobs  # noqa: E402
+
+JOBS.update({
+    "csv_round_trip": io_jobs.csv_round_trip,
+    "export_aggregate": io_jobs.export_aggregate,
+    "export_staging_by_feed": io_jobs.export_staging_by_feed,
+    "read_feed_partition": io_jobs.read_feed_partition,
+    "repeatable_reload": io_jobs.repeatable_reload,
+})
