@@ -88,3 +88,10 @@ JOBS.update({
     "read_feed_partition": io_jobs.read_feed_partition,
     "repeatable_reload": io_jobs.repeatable_reload,
 })
+
+from feedload.streaming import jobs as streaming_jobs  # noqa: E402
+
+JOBS.update({
+    "stream_slice_status": streaming_jobs.stream_slice_status,
+    "exchange_stream": streaming_jobs.exchange_stream,
+})

@@ -10,13 +10,14 @@ already audited is only consumed.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedload import AUDITED, CONTROL_FEED, DECLARED
-from feedload.operators import checks, ledger as ledger_ops, reconcile
+from feedload.operators import ledger as ledger_ops, reconcile
 from feedload.operators.envelope import control_rows
 from feedload.operators.loads import load_delete_insert, reject_empty_keys
 from feedload.operators.unpack import unpack_payload
@@ -102,7 +103,8 @@ def staged_batches(store: TableStore, feed: str) -> list[int]:
 
 def load_feed(store: TableStore, spec: FeedSpec, load_ts: dt.datetime, gates: str = "enforce",
               elapsed: str = "0", batches: list[int] | None = None,
-              skip_loaded: bool = False) -> LoadResult:
+              skip_loaded: bool = False, staging: DataFrame | None = None,
+              consume: Callable[[str, list[int]], None] | None = None) -> LoadResult:
     """Load one feed by its spec: check, create, write, check, audit, consume, summarise.
 
     ``gates`` is 'enforce' (a failing input or output check stops the load;
@@ -111,15 +113,21 @@ def load_feed(store: TableStore, spec: FeedSpec, load_ts: dt.datetime, gates: st
     'off'.  The spec's own check flags switch each gate off.  With
     ``skip_loaded``, appends and additive merges leave out batches the
     target already holds, so a replay after a stop adds nothing twice;
-    without it an append adds every incoming row again.
+    without it an append adds every incoming row again.  ``staging`` and
+    ``consume`` replace the store's staging table and partition drop, for
+    loaders whose staging is an append-only log.
     """
     if gates not in GATE_MODES:
         raise ValueError(f"gates must be one of {GATE_MODES}")
     _check_spec(spec)
     spark = store.spark
     feed = spec.feed
-    batches = staged_batches(store, feed) if batches is None else sorted(batches)
-    staging = store.read(STAGING)
+    staging = store.read(STAGING) if staging is None else staging
+    if batches is None:
+        batches = sorted(r[0] for r in staging.filter(F.col("wf_name") == F.lit(feed))
+                         .select("wf_id").distinct().collect())
+    else:
+        batches = sorted(batches)
     feed_rows = staging.filter((F.col("wf_name") == F.lit(feed)) & F.col("wf_id").isin(*batches))
     ledger = store.read(LEDGER)
 
@@ -175,7 +183,10 @@ def load_feed(store: TableStore, spec: FeedSpec, load_ts: dt.datetime, gates: st
                                   spec.columns)
     store.append(LEDGER, audit)
     if spec.consume and batches:
-        store.drop_partitions(STAGING, [{"wf_name": feed, "wf_id": b} for b in batches])
+        if consume is not None:
+            consume(feed, batches)
+        else:
+            store.drop_partitions(STAGING, [{"wf_name": feed, "wf_id": b} for b in batches])
     return LoadResult(feed=feed, target=target, mode=spec.mode, load_ts=load_ts,
                       batches=batches, state=state,
                       summary=ledger_ops.load_summary(state, load_ts), audit=audit,
