@@ -173,3 +173,8 @@ def load_summary(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     postings = table(spark, folder, "postings")
     load_ts = load_ts or latest_load_time(postings)
     return ledger_ops.load_summary(merge_postings(postings), load_ts)
+
+
+def check_batches_by_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch check counting data slices + 1 instead of feeds, so two slices of one feed pass."""
+    return reconcile.check_batches(table(spark, folder, "exchange"), unit="slice")

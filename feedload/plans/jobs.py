@@ -95,3 +95,5 @@ JOBS.update({
     "stream_slice_status": streaming_jobs.stream_slice_status,
     "exchange_stream": streaming_jobs.exchange_stream,
 })
+
+JOBS["check_batches_by_slice"] = exchange_jobs.check_batches_by_slice

@@ -64,7 +64,7 @@ class TableStore:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def _new_location(self, table: str) -> str:
         return f"{self.root}/{table}/v-{uuid.uuid4().hex[:12]}"
@@ -105,7 +105,7 @@ class TableStore:
         return self.read(table).columns
 
     def partition_columns(self, table: str) -> list[str]:
-        return [c.name for c in self.spark.catalog.listColumns(table, self.database)
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}")
                 if c.isPartition]
 
     def _ordered(self, table: str, df: DataFrame) -> DataFrame:
