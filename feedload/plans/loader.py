@@ -205,18 +205,21 @@ def _output_gate(state: DataFrame, ledger: DataFrame, feed: str, load_ts, gates:
     return ok
 
 
-def register_manifests(store: TableStore, load_ts: dt.datetime, gates: str = "enforce") -> int:
-    """Register staged manifests in the ledger, check the newest batch, consume them.
-
-    Returns the number of control rows registered.  The newest registered
-    batch must have as many declared rows as its batch manifest counts.
+def register_manifests(store: TableStore, load_ts: dt.datetime, gates: str = "enforce",
+                       elapsed: str = "0") -> int:
+    """Register staged manifests in the ledger, audit them, check the newest batch, consume.
+
+    The control rows become declared ledger rows stamped ``load_ts``; like
+    any load they are audited (one audited row per batch and seal key).  The
+    newest registered batch must have as many declared rows as its batch
+    manifest counts.  Returns the number of batches registered.
     """
     staging = store.read(STAGING)
     control = control_rows(staging)
-    new_rows = ledger_ops.manifest_ledger_rows(control, load_ts)
     batches = sorted(r[0] for r in control.select("wf_id").distinct().collect())
     if not batches:
         return 0
+    new_rows = store.checkpoint(ledger_ops.manifest_ledger_rows(control, load_ts), "manifests")
     store.append(LEDGER, new_rows)
     merged = ledger_ops.merge_ledger(store.read(LEDGER))
     newest = batches[-1]
@@ -228,6 +231,8 @@ def register_manifests(store: TableStore, load_ts: dt.datetime, gates: str = "en
         F.sum(F.when(F.col("wf_name") == F.lit(CONTROL_FEED), F.col("cnt"))).alias("declared"))
     report = report.select((F.col("rows") == F.col("declared")).alias("is_ok"))
     _gate(report, gates, "manifest registration")
+    store.append(LEDGER, ledger_ops.audit_rows(new_rows, CONTROL_FEED, load_ts, elapsed,
+                                               ledger_ops.LEDGER_COLUMNS))
     store.drop_partitions(STAGING, [{"wf_name": CONTROL_FEED, "wf_id": b} for b in batches])
     return len(batches)
 
