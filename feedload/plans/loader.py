@@ -9,7 +9,10 @@ already audited is only consumed.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
@@ -79,11 +82,13 @@ def _check_spec(spec: FeedSpec) -> None:
 
 
 def _gate(report: DataFrame, gates: str, what: str, allow_empty: bool = True) -> int:
-    """Count failing rows; raise when gates are enforced and something fails."""
+    """Count failing rows in one pass; raise when gates are enforced and something fails."""
     if gates == "off":
         return 0
-    failing = report.filter(~F.coalesce(F.col("is_ok"), F.lit(False))).count()
-    empty = not allow_empty and not report.limit(1).collect()
+    counts = report.agg(F.count(F.when(~F.coalesce(F.col("is_ok"), F.lit(False)), 1)),
+                        F.count(F.lit(1))).first()
+    failing, total = counts[0], counts[1]
+    empty = not allow_empty and total == 0
     if gates == "enforce" and (failing or empty):
         raise LoadRefused(f"{what}: {failing} failing rows" + (" (empty report)" if empty else ""))
     return failing
@@ -95,16 +100,15 @@ def merged_state(spec: FeedSpec, rows: DataFrame) -> DataFrame:
 
 
 def staged_batches(store: TableStore, feed: str) -> list[int]:
-    """Batch ids of a feed in staging (distinct partition values)."""
-    rows = (store.read(STAGING).filter(F.col("wf_name") == F.lit(feed))
-            .select("wf_id").distinct().collect())
-    return sorted(r[0] for r in rows)
+    """Batch ids of a feed in staging, from the catalog's partition list (no scan)."""
+    return sorted(int(p["wf_id"]) for p in store.partitions(STAGING, wf_name=feed))
 
 
 def load_feed(store: TableStore, spec: FeedSpec, load_ts: dt.datetime, gates: str = "enforce",
               elapsed: str = "0", batches: list[int] | None = None,
               skip_loaded: bool = False, staging: DataFrame | None = None,
-              consume: Callable[[str, list[int]], None] | None = None) -> LoadResult:
+              consume: Callable[[str, list[int]], None] | None = None,
+              lock: threading.Lock | None = None) -> LoadResult:
     """Load one feed by its spec: check, create, write, check, audit, consume, summarise.
 
     ``gates`` is 'enforce' (a failing input or output check stops the load;
@@ -115,19 +119,22 @@ def load_feed(store: TableStore, spec: FeedSpec, load_ts: dt.datetime, gates: st
     target already holds, so a replay after a stop adds nothing twice;
     without it an append adds every incoming row again.  ``staging`` and
     ``consume`` replace the store's staging table and partition drop, for
-    loaders whose staging is an append-only log.
+    loaders whose staging is an append-only log.  ``lock`` serialises the
+    writes to the shared ledger and staging when feeds load concurrently.
     """
     if gates not in GATE_MODES:
         raise ValueError(f"gates must be one of {GATE_MODES}")
     _check_spec(spec)
     spark = store.spark
     feed = spec.feed
-    staging = store.read(STAGING) if staging is None else staging
-    if batches is None:
+    if batches is not None:
+        batches = sorted(batches)
+    elif staging is None:
+        batches = staged_batches(store, feed)
+    else:
         batches = sorted(r[0] for r in staging.filter(F.col("wf_name") == F.lit(feed))
                          .select("wf_id").distinct().collect())
-    else:
-        batches = sorted(batches)
+    staging = store.read(STAGING) if staging is None else staging
     feed_rows = staging.filter((F.col("wf_name") == F.lit(feed)) & F.col("wf_id").isin(*batches))
     ledger = store.read(LEDGER)
 
@@ -179,14 +186,19 @@ def load_feed(store: TableStore, spec: FeedSpec, load_ts: dt.datetime, gates: st
 
     state = merged_state(spec, store.read(target))
     loaded = state.filter(F.col("insert_time") == F.lit(load_ts).cast("timestamp_ntz"))
-    audit = ledger_ops.audit_rows(loaded.select(*spec.columns), feed, load_ts, elapsed,
-                                  spec.columns)
-    store.append(LEDGER, audit)
-    if spec.consume and batches:
-        if consume is not None:
-            consume(feed, batches)
-        else:
-            store.drop_partitions(STAGING, [{"wf_name": feed, "wf_id": b} for b in batches])
+    audit_plan = ledger_ops.audit_rows(loaded.select(*spec.columns), feed, load_ts, elapsed,
+                                       spec.columns)
+    # One audit row per loaded (batch, slice): small, so it is computed once
+    # and kept, instead of re-merging the target for every later use.
+    audit = spark.createDataFrame(audit_plan.collect(), audit_plan.schema)
+    with lock or contextlib.nullcontext():
+        store.append(LEDGER, audit)
+        if spec.consume and batches:
+            if consume is not None:
+                consume(feed, batches)
+            else:
+                store.drop_partitions(STAGING, [{"wf_name": feed, "wf_id": b}
+                                                for b in batches])
     return LoadResult(feed=feed, target=target, mode=spec.mode, load_ts=load_ts,
                       batches=batches, state=state,
                       summary=ledger_ops.load_summary(state, load_ts), audit=audit,
@@ -239,15 +251,15 @@ def register_manifests(store: TableStore, load_ts: dt.datetime, gates: str = "en
 
 def run_exchange(store: TableStore, specs: dict[str, FeedSpec], spec_table: DataFrame,
                  load_ts: dt.datetime, gates: str = "enforce",
-                 on_spec_problem: str = "stop") -> DataFrame:
+                 on_spec_problem: str = "stop", parallelism: int = 4) -> DataFrame:
     """The whole import: batch check, manifest registration, routing, then every feed.
 
     Before any write, specs are validated: with ``on_spec_problem='stop'``
     a routed feed with a problem stops the run, with ``'skip'`` only that
     feed is refused.  When staging has no control rows (a resumed run) and
     the ledger already declares every staged batch, the batch check is
-    skipped and declarations come from the ledger.  Returns one report row
-    per staged data feed.
+    skipped and declarations come from the ledger.  Up to ``parallelism``
+    feeds load at a time.  Returns one report row per staged data feed.
     """
     spark = store.spark
     staging = store.read(STAGING)
@@ -271,23 +283,29 @@ def run_exchange(store: TableStore, specs: dict[str, FeedSpec], spec_table: Data
         return _report(spark, [(f, routed, mode, "held: batches without manifests", 0, None, None)
                                for f, (routed, mode) in sorted(routes.items())])
 
-    rows = []
-    for feed_name, (routed, mode) in sorted(routes.items()):
+    lock = threading.Lock()
+
+    def one(feed_name: str, routed: bool, mode: str | None):
         if not routed:
-            rows.append((feed_name, False, None, "unrouted", 0, None, None))
-            continue
+            return (feed_name, False, None, "unrouted", 0, None, None)
         if feed_name in problems:
-            rows.append((feed_name, True, mode, "refused: " + ",".join(problems[feed_name]), 0,
-                         None, None))
-            continue
+            return (feed_name, True, mode, "refused: " + ",".join(problems[feed_name]), 0,
+                    None, None)
         try:
-            result = load_feed(store, specs[feed_name], load_ts, gates, skip_loaded=True)
+            result = load_feed(store, specs[feed_name], load_ts, gates, skip_loaded=True,
+                               lock=lock)
         except LoadRefused as err:
-            rows.append((feed_name, True, mode, f"refused: {err}", 0, None, None))
-            continue
+            return (feed_name, True, mode, f"refused: {err}", 0, None, None)
         loaded = result.audit.agg(F.sum("cnt")).first()[0] or 0
-        rows.append((feed_name, True, mode, "loaded", int(loaded), result.input_failures,
-                     result.output_ok))
+        return (feed_name, True, mode, "loaded", int(loaded), result.input_failures,
+                result.output_ok)
+
+    # Feeds load into different targets, so they run concurrently; only the
+    # shared ledger and staging writes take the lock.
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [pool.submit(one, name, routed, mode)
+                   for name, (routed, mode) in sorted(routes.items())]
+        rows = [f.result() for f in futures]
     return _report(spark, rows)
 
 

@@ -47,8 +47,12 @@ def csv_scan(spark: SparkSession, path: str, schema: str | None = None,
 
 
 def partitioned_sink(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet") -> None:
-    """Write one directory per value of the ``by`` columns, replacing the folder."""
-    df.write.mode("overwrite").partitionBy(*by).format(fmt).save(path)
+    """Write one directory per value of the ``by`` columns, replacing the folder.
+
+    A rebalance on the partition columns lets adaptive execution split a
+    large value over several files and merge small ones.
+    """
+    df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).format(fmt).save(path)
 
 
 def partition_scan(spark: SparkSession, path: str, schema: str | None = None,

@@ -35,6 +35,12 @@ def _quote(value) -> str:
     return f"'{text}'"
 
 
+def _unescape(text: str) -> str:
+    """Undo the path escaping of partition values (``%XX``)."""
+    from urllib.parse import unquote
+    return unquote(text)
+
+
 @contextmanager
 def scoped_conf(spark: SparkSession, settings: Mapping[str, str]):
     """Apply session settings for the duration of a block."""
@@ -109,9 +115,18 @@ class TableStore:
                 if c.isPartition]
 
     def _ordered(self, table: str, df: DataFrame) -> DataFrame:
+        """Rows in the table's column order; partitioned tables get a rebalance.
+
+        The rebalance lets adaptive execution split a partition value that
+        holds a large share of the rows over several writers and merge small
+        ones, so a hot feed or slice neither stalls one task nor leaves
+        thousands of tiny files.
+        """
         target = self.read(table)
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                           for f in target.schema.fields])
+        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                          for f in target.schema.fields])
+        parts = self.partition_columns(table)
+        return out.hint("rebalance", *parts) if parts else out
 
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows (matched to the table's columns by name)."""
@@ -150,6 +165,19 @@ class TableStore:
         with scoped_conf(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             self._ordered(table, df).write.insertInto(self.name(table), overwrite=True)
 
+    def partitions(self, table: str, **values) -> list[dict[str, str]]:
+        """Partition values from the catalog (no data is read), optionally filtered."""
+        spec = ""
+        if values:
+            spec = " PARTITION (" + ", ".join(f"`{k}` = {_quote(v)}"
+                                              for k, v in values.items()) + ")"
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}{spec}").collect()
+        out = []
+        for row in rows:
+            pairs = [piece.split("=", 1) for piece in row[0].split("/")]
+            out.append({k: _unescape(v) for k, v in pairs})
+        return out
+
     def drop_partitions(self, table: str, specs: Iterable[Mapping[str, object]]) -> None:
         """Remove partitions, each given as {column: value}; missing ones are ignored."""
         specs = list(specs)
