@@ -19,12 +19,20 @@ POSTINGS_COLUMN_CHECKS = {
 }
 
 
-def check_columns(spark: SparkSession, folder: str) -> DataFrame:
+def _enforced(report: DataFrame, enforce: bool) -> DataFrame:
+    """The report; with ``enforce`` the job fails when any verdict is false."""
+    if enforce:
+        checks.require_ok(report, allow_empty=False)
+    return report
+
+
+def check_columns(spark: SparkSession, folder: str, enforce: bool = False) -> DataFrame:
     """Null, distinct and duplicate counts and value ranges of the postings target."""
-    return checks.check_columns(table(spark, folder, "postings"), POSTINGS_COLUMN_CHECKS)
+    return _enforced(checks.check_columns(table(spark, folder, "postings"),
+                                          POSTINGS_COLUMN_CHECKS), enforce)
 
 
-def check_table(spark: SparkSession, folder: str) -> DataFrame:
+def check_table(spark: SparkSession, folder: str, enforce: bool = False) -> DataFrame:
     """Row predicates that must hold on every postings row, and a non-empty table."""
     postings = table(spark, folder, "postings")
     rows = {
@@ -34,7 +42,8 @@ def check_table(spark: SparkSession, folder: str) -> DataFrame:
         "posted_after_epoch": F.col("posted_at") > F.lit("1970-01-01 00:00:00").cast(
             "timestamp_ntz"),
     }
-    return checks.check_table(postings, rows, {"has_rows": F.count(F.lit(1)) > 0})
+    return _enforced(checks.check_table(postings, rows, {"has_rows": F.count(F.lit(1)) > 0}),
+                     enforce)
 
 
 def staging_volumes(env: DataFrame) -> DataFrame:
@@ -45,9 +54,10 @@ def staging_volumes(env: DataFrame) -> DataFrame:
                    F.count_distinct("wf_id").alias("batches"))
 
 
-def check_query(spark: SparkSession, folder: str) -> DataFrame:
+def check_query(spark: SparkSession, folder: str, enforce: bool = False) -> DataFrame:
     """Staging volumes must all be truthy (non-zero)."""
-    return checks.check_query(staging_volumes(table(spark, folder, "exchange")))
+    return _enforced(checks.check_query(staging_volumes(table(spark, folder, "exchange"))),
+                     enforce)
 
 
 def check_value(spark: SparkSession, folder: str, tolerance: float = 0.01) -> DataFrame:

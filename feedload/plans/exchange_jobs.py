@@ -1,7 +1,9 @@
 """Jobs over staging and the ledger: manifests, reconciliation and reports.
 
 Each job takes a session and the folder holding the tables and returns a
-DataFrame; none of them writes.
+DataFrame.  Reports only read; the jobs that consume staging, archive
+manifests, quarantine payloads or create targets write into a fresh store
+under the session's checkpoint folder and return what they wrote.
 """
 
 from __future__ import annotations
@@ -15,7 +17,12 @@ from feedload.operators.merge import merge_latest
 from feedload.operators.unpack import payload_defects as find_defects, unpack_payload
 from feedload.plans.context import (POSTINGS_COLUMNS, POSTINGS_FEED, POSTINGS_FIELDS,
                                     POSTINGS_ORDER, latest_load_time, next_load_time, table)
+from feedload.functions.json import SPARK_TYPES
+from feedload.operators.envelope import control_rows
 from feedload.plans.feeds import read_specs, spec_problems, target_schemas as layouts
+from feedload.plans.loader import STAGING, open_store, staged_batches
+from feedload.session import new_run_dir
+from feedload.sources.store import TableStore
 
 
 def build_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,11 +83,18 @@ def ledger_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.ledger_reconcile(table(spark, folder, "ledger"))
 
 
+QUARANTINE_DDL = ("wf_id bigint, wf_name string, wf_key string, wf_data string, "
+                  "defect string, field string, copies bigint")
+
+
 def payload_defects(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged payloads their feed's spec cannot read, with the first bad field."""
+    """Staged payloads their feed's spec cannot read, written to a quarantine table."""
     specs = read_specs(table(spark, folder, "feed_specs"))
     feeds = {name: spec.fields for name, spec in specs.items() if name != CONTROL_FEED}
-    return find_defects(table(spark, folder, "exchange"), feeds)
+    store = TableStore(spark, new_run_dir(spark, "payload_defects"))
+    store.create("quarantine", QUARANTINE_DDL)
+    store.append("quarantine", find_defects(table(spark, folder, "exchange"), feeds))
+    return store.read("quarantine")
 
 
 def validate_feed_specs(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,8 +103,18 @@ def validate_feed_specs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def target_schemas(spark: SparkSession, folder: str) -> DataFrame:
-    """Each feed target's column layout derived from its spec."""
-    return layouts(table(spark, folder, "feed_specs"))
+    """Each feed target's column layout from its spec; every target is created empty."""
+    spec_table = table(spark, folder, "feed_specs")
+    store = TableStore(spark, new_run_dir(spark, "target_schemas"))
+    for spec in read_specs(spec_table).values():
+        if all(t in SPARK_TYPES for _, t in spec.fields) and _identifier(spec.target):
+            store.create(spec.target, spec.schema_ddl(),
+                         partition_by=["wf_key"] if spec.mode == "drop" else ())
+    return layouts(spec_table)
+
+
+def _identifier(name: str) -> bool:
+    return bool(name) and name.replace("_", "a").isalnum()
 
 
 def register_manifest(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
@@ -100,22 +124,38 @@ def register_manifest(spark: SparkSession, folder: str, load_ts=None) -> DataFra
     return ledger_ops.register_manifest(env, ledger, load_ts)[1]
 
 
+ARCHIVE_DDL = "insert_time timestamp_ntz, wf_id bigint, wf_name string, wf_key string, wf_data string"
+
+
 def archive_manifest(spark: SparkSession, folder: str, load_ts=None, elapsed: str = "0",
                      source: str = "exchange") -> DataFrame:
-    """Older ledger variant: archived control rows plus receipts per batch and seal key."""
+    """Older ledger variant: archived control rows plus receipts per batch and seal key.
+
+    The rows are appended to an archive ledger, the control rows are
+    dropped from staging, and the rows of this load are returned.
+    """
     env, ledger = table(spark, folder, "exchange"), table(spark, folder, "ledger")
     load_ts = load_ts or next_load_time(ledger)
-    return ledger_ops.archive_manifest(env, load_ts, elapsed, source)
+    store = open_store(spark, new_run_dir(spark, "archive_manifest"), env, ledger)
+    store.create("archive", ARCHIVE_DDL)
+    store.append("archive", ledger_ops.archive_manifest(control_rows(store.read(STAGING)),
+                                                        load_ts, elapsed, source))
+    store.drop_partitions(STAGING, store.partitions(STAGING, wf_name=CONTROL_FEED))
+    archived = store.read("archive")
+    return archived.filter(F.col("insert_time") == F.lit(load_ts).cast("timestamp_ntz"))
 
 
 def consume_feed(spark: SparkSession, folder: str, feed: str = POSTINGS_FEED,
                  loaded: list[int] | None = None) -> DataFrame:
-    """Staging without the loaded batches of one feed; everything else unchanged."""
-    env = table(spark, folder, "exchange")
-    gone = F.col("wf_name") == F.lit(feed)
-    if loaded is not None:
-        gone = gone & F.col("wf_id").isin(*loaded)
-    return env.filter(~gone)
+    """Staging after dropping the loaded (feed, batch) partitions; other rows unchanged.
+
+    Without ``loaded`` every batch the feed has in staging counts as loaded.
+    """
+    store = open_store(spark, new_run_dir(spark, "consume_feed"), table(spark, folder, "exchange"),
+                       table(spark, folder, "ledger"))
+    batches = staged_batches(store, feed) if loaded is None else loaded
+    store.drop_partitions(STAGING, [{"wf_name": feed, "wf_id": b} for b in batches])
+    return store.read(STAGING).select("wf_id", "wf_name", "wf_key", "wf_data")
 
 
 def seal_postings(spark: SparkSession, folder: str, seal_ts=None) -> DataFrame:
