@@ -14,6 +14,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedload import CONTROL_FEED
 from feedload.plans.context import (POSTINGS_COLUMNS, POSTINGS_FEED, POSTINGS_ORDER,
                                     next_load_time, table)
 from feedload.plans.feeds import FeedSpec, read_specs
@@ -34,11 +35,21 @@ def _specs(spark: SparkSession, folder: str) -> dict[str, FeedSpec]:
 
 
 def _store(spark: SparkSession, folder: str, purpose: str,
-           postings_partitions: list[str] | None = None) -> TableStore:
+           postings_partitions: list[str] | None = None,
+           feeds: list[str] | None = None) -> TableStore:
+    """A store seeded with staging, the ledger and (optionally) the postings target.
+
+    With ``feeds``, staging holds only those feeds and the control feed: a
+    single-feed load never reads other feeds' partitions, so they need not
+    be copied.
+    """
     targets = None
     if postings_partitions is not None:
         targets = {POSTINGS_TARGET: (table(spark, folder, "postings"), postings_partitions)}
-    return open_store(spark, new_run_dir(spark, purpose), table(spark, folder, "exchange"),
+    staging = table(spark, folder, "exchange")
+    if feeds is not None:
+        staging = staging.filter(F.col("wf_name").isin(*feeds, CONTROL_FEED))
+    return open_store(spark, new_run_dir(spark, purpose), staging,
                       table(spark, folder, "ledger"), targets)
 
 
@@ -54,7 +65,8 @@ def _postings_load(spark: SparkSession, folder: str, purpose: str, **changes) ->
     """Load gl_postings into the stored postings target with a changed mode."""
     spec = dataclasses.replace(_specs(spark, folder)[POSTINGS_FEED], **changes)
     store = _store(spark, folder, purpose,
-                   postings_partitions=["wf_key"] if spec.mode == "drop" else [])
+                   postings_partitions=["wf_key"] if spec.mode == "drop" else [],
+                   feeds=[POSTINGS_FEED])
     load_feed(store, spec, _load_time(spark, folder), gates="report")
     return _target(store, spec)
 
@@ -62,7 +74,8 @@ def _postings_load(spark: SparkSession, folder: str, purpose: str, **changes) ->
 def load_postings_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert of gl_postings: the postings target's next state, newest batch per posting."""
     spec = _specs(spark, folder)[POSTINGS_FEED]
-    store = _store(spark, folder, "load_postings_upsert", postings_partitions=[])
+    store = _store(spark, folder, "load_postings_upsert", postings_partitions=[],
+                   feeds=[POSTINGS_FEED])
     result = load_feed(store, spec, _load_time(spark, folder), gates="report")
     return result.state.select(*POSTINGS_COLUMNS)
 
@@ -91,7 +104,7 @@ def load_delete_insert(spark: SparkSession, folder: str) -> DataFrame:
 
 def _feed_load(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     spec = _specs(spark, folder)[feed]
-    store = _store(spark, folder, f"load_{feed}")
+    store = _store(spark, folder, f"load_{feed}", feeds=[feed])
     load_feed(store, spec, _load_time(spark, folder), gates="report")
     return _target(store, spec)
 
@@ -119,7 +132,7 @@ def load_payroll_delete(spark: SparkSession, folder: str) -> DataFrame:
 def payroll_batch_replay(spark: SparkSession, folder: str) -> DataFrame:
     """payroll_lines batches loaded one at a time in batch order by delete-and-insert."""
     spec = _specs(spark, folder)["payroll_lines"]
-    store = _store(spark, folder, "payroll_batch_replay")
+    store = _store(spark, folder, "payroll_batch_replay", feeds=["payroll_lines"])
     replay_batches(store, spec, _load_time(spark, folder), gates="report")
     return _target(store, spec)
 
@@ -140,4 +153,4 @@ def run_exchange(spark: SparkSession, folder: str) -> DataFrame:
 __all__ = ["load_postings_upsert", "load_append", "load_truncate", "load_replace_partitions",
            "load_delete_insert", "load_audit_append", "load_cost_centers_truncate",
            "load_timesheets_replace", "load_payroll_delete", "payroll_batch_replay",
-           "run_exchange", "merged_state", "F"]
+           "run_exchange", "merged_state"]

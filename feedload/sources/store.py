@@ -64,6 +64,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database or f"feedload_{uuid.uuid4().hex[:10]}"
+        self._partitioning: dict[str, list[str]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
 
     def name(self, table: str) -> str:
@@ -83,6 +84,7 @@ class TableStore:
         """
         if replace:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+            self._partitioning.pop(table, None)
         if self.exists(table):
             return
         cols = schema_ddl
@@ -111,8 +113,12 @@ class TableStore:
         return self.read(table).columns
 
     def partition_columns(self, table: str) -> list[str]:
-        return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}")
+        """Partition columns of a table (looked up in the catalog once)."""
+        if table not in self._partitioning:
+            self._partitioning[table] = [
+                c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}")
                 if c.isPartition]
+        return self._partitioning[table]
 
     def _ordered(self, table: str, df: DataFrame) -> DataFrame:
         """Rows in the table's column order; partitioned tables get a rebalance.
