@@ -226,3 +226,32 @@ def ledger_reconcile(ledger: DataFrame) -> DataFrame:
               .when(F.col("loaded") < F.col("declared"), F.lit("short"))
               .otherwise(F.lit("over")))
     return both.select(*SLICE, "declared", "loaded", status.alias("status"))
+
+
+def batch_readiness(env: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+    """Per staged batch and data feed: is every slice there in full?
+
+    A (batch, feed) is complete when it has a declaration (a staged manifest
+    or a ledger declaration) and every slice declared for it or staged in it
+    holds exactly as many staged rows as declared.  Also gives the staged and
+    declared slice and row counts.  This is what decides whether a batch of
+    a feed can be loaded while rows are still arriving.
+    """
+    decl = slice_declarations(env, ledger)
+    staged = data_rows(env).groupBy(*SLICE).agg(F.count(F.lit(1)).alias("_staged"))
+    slices = staged.join(decl, SLICE, "full")
+    ok = F.coalesce(F.col("_staged"), F.lit(0)) == F.coalesce(F.col("cnt"), F.lit(0))
+    per_batch = slices.groupBy("wf_id", "wf_name").agg(
+        F.count_distinct(F.when(F.col("_staged").isNotNull(), F.col("wf_key")))
+        .alias("staged_slices"),
+        F.count_distinct(F.when(F.col("cnt").isNotNull(), F.col("wf_key")))
+        .alias("declared_slices"),
+        F.sum(F.col("cnt")).cast("bigint").alias("declared_rows"),
+        F.min(F.when(ok, 1).otherwise(0)).alias("_all_ok"))
+    staged_rows = staged.groupBy("wf_id", "wf_name").agg(
+        F.sum("_staged").cast("bigint").alias("staged_rows"))
+    out = per_batch.join(staged_rows, ["wf_id", "wf_name"])
+    return out.select(
+        "wf_id", "wf_name", "staged_slices", "declared_slices", "staged_rows",
+        F.coalesce(F.col("declared_rows"), F.lit(0)).cast("bigint").alias("declared_rows"),
+        ((F.col("_all_ok") == 1) & (F.col("declared_slices") > 0)).alias("complete"))

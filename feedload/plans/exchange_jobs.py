@@ -215,6 +215,12 @@ def load_summary(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     return ledger_ops.load_summary(merge_postings(postings), load_ts)
 
 
+def batch_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per staged batch and feed: slices and rows staged against declared, and completeness."""
+    return reconcile.batch_readiness(table(spark, folder, "exchange"),
+                                     table(spark, folder, "ledger"))
+
+
 def check_batches_by_slice(spark: SparkSession, folder: str) -> DataFrame:
     """Batch check counting data slices + 1 instead of feeds, so two slices of one feed pass."""
     return reconcile.check_batches(table(spark, folder, "exchange"), unit="slice")

@@ -97,3 +97,4 @@ JOBS.update({
 })
 
 JOBS["check_batches_by_slice"] = exchange_jobs.check_batches_by_slice
+JOBS["batch_readiness"] = exchange_jobs.batch_readiness

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from feedload import CONTROL_FEED
 from feedload.operators import reconcile
-from feedload.operators.envelope import slice_declarations
 from feedload.plans.feeds import FeedSpec
 from feedload.plans.loader import LEDGER, LoadResult, load_feed
 from feedload.sources.store import TableStore
@@ -85,21 +84,9 @@ class StagingLog:
 
 
 def complete_batches(staged: DataFrame, ledger: DataFrame, feed: str) -> DataFrame:
-    """Batch ids whose feed slices are all declared and fully staged.
-
-    A batch is complete when it has a declaration (a staged manifest or a
-    ledger declaration) and every slice of the feed declared for it or
-    staged in it holds exactly as many staged rows as declared.
-    """
-    decl = slice_declarations(staged, ledger).filter(F.col("wf_name") == F.lit(feed))
-    counts = (staged.filter(F.col("wf_name") == F.lit(feed))
-              .groupBy("wf_id", "wf_key").agg(F.count(F.lit(1)).alias("_staged")))
-    slices = counts.join(decl.select("wf_id", "wf_key", "cnt"), ["wf_id", "wf_key"], "full")
-    ok = F.coalesce(F.col("_staged"), F.lit(0)) == F.coalesce(F.col("cnt"), F.lit(0))
-    per_batch = slices.groupBy("wf_id").agg(
-        F.min(F.when(ok, 1).otherwise(0)).alias("_all_ok"),
-        F.max(F.col("cnt").isNotNull().cast("int")).alias("_declared"))
-    return per_batch.filter((F.col("_all_ok") == 1) & (F.col("_declared") == 1)).select("wf_id")
+    """Batch ids of a feed whose slices are all declared and fully staged."""
+    ready = reconcile.batch_readiness(staged, ledger)
+    return ready.filter((F.col("wf_name") == F.lit(feed)) & F.col("complete")).select("wf_id")
 
 
 class SliceMonitor:
