@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedload.functions.json import (DATE_TEXT, INTEGER_TEXT, SPARK_TYPES, TIMESTAMP_TEXT,
-                                     is_object, json_field, parse_doc)
+                                     field_problem, is_object, json_field, parse_doc)
 
 
 def unpack_payload(env: DataFrame, feed: str, fields: Sequence[tuple[str, str]],
@@ -56,6 +56,23 @@ def value_problem(value: Column, ftype: Column) -> Column:
             .when(~readable, F.lit("bad_value")))
 
 
+def first_problem(doc: Column, fields: Sequence[tuple[str, str]]) -> Column:
+    """The first field (in payload order) a document cannot give, with its defect.
+
+    A struct (defect, field): 'unparsable' when the document is not one JSON
+    object, else 'missing_field' or 'bad_value' for the first offending
+    field; NULL when every field reads.
+    """
+    problems = [F.when(field_problem(doc, name, ftype).isNotNull(),
+                       F.struct(field_problem(doc, name, ftype).alias("defect"),
+                                F.lit(name).alias("field")))
+                for name, ftype in fields]
+    unparsable = F.struct(F.lit("unparsable").alias("defect"),
+                          F.lit(None).cast("string").alias("field"))
+    none = F.lit(None).cast("struct<defect:string,field:string>")
+    return F.when(~is_object(doc), unparsable).otherwise(F.coalesce(*problems, none))
+
+
 def payload_defects(env: DataFrame, feeds: dict[str, Sequence[tuple[str, str]]]) -> DataFrame:
     """Staged payloads that a feed's spec cannot read.
 
@@ -66,11 +83,11 @@ def payload_defects(env: DataFrame, feeds: dict[str, Sequence[tuple[str, str]]])
     envelope row with its number of copies.  Only feeds with a spec are
     checked; extra fields are allowed.
 
-    Identical rows are counted first (a partial aggregation), so each
-    distinct payload is parsed once into a map of field -> VARIANT.  The
-    declared fields (one row per feed and field, a small fixed list) are
-    broadcast and joined on the feed, then every value is checked by one
-    JVM-side expression.
+    One scan parses each payload into a map of field -> VARIANT and pairs it
+    with its feed's declared fields (a fixed, small list, broadcast), so
+    every field is checked where the row is read.  Only problems are
+    shuffled, to pick each row's first problem and count its copies: clean
+    payloads never leave their task.
     """
     if not feeds:
         raise ValueError("no feed specs given")
@@ -79,26 +96,30 @@ def payload_defects(env: DataFrame, feeds: dict[str, Sequence[tuple[str, str]]])
         [(feed, pos, name, ftype) for feed, fields in feeds.items()
          for pos, (name, ftype) in enumerate(fields)],
         "wf_name string, pos int, field string, ftype string"))
-    copies = (env.filter(F.col("wf_name").isin(*feeds))
-              .groupBy("wf_id", "wf_name", "wf_key", "wf_data")
-              .agg(F.count(F.lit(1)).alias("copies"))
+    row = ["wf_id", "wf_name", "wf_key", "wf_data"]
+    parsed = (env.filter(F.col("wf_name").isin(*feeds)).select(*row)
               .withColumn("_doc", parse_doc("wf_data"))
-              .withColumn("_obj", is_object(F.col("_doc")))
-              .withColumn("_map", F.try_variant_get(F.col("_doc"), "$", "map<string,variant>")))
-    row = ["wf_id", "wf_name", "wf_key", "wf_data", "copies"]
-    unparsable = copies.filter(~F.col("_obj")).select(
-        *row, F.lit("unparsable").alias("defect"), F.lit(None).cast("string").alias("field"))
-    checked = (copies.filter(F.col("_obj")).join(declared, "wf_name")
-               .select(*row, "pos", "field",
-                       value_problem(F.element_at("_map", F.col("field")), F.col("ftype"))
-                       .alias("defect"))
-               .filter(F.col("defect").isNotNull()))
-    first = (checked.groupBy(*row)
-             .agg(F.min(F.struct("pos", "defect", "field")).alias("_first"))
-             .select(*row, F.col("_first.defect").alias("defect"),
-                     F.col("_first.field").alias("field")))
-    return unparsable.unionByName(first).select(
-        "wf_id", "wf_name", "wf_key", "wf_data", "defect", "field", "copies")
-
-
-__all__ = ["unpack_payload", "payload_defects", "value_problem"]
+              .withColumn("_obj", is_object(F.col("_doc"))))
+    unparsable = (parsed.filter(~F.col("_obj")).groupBy(*row)
+                  .agg(F.count(F.lit(1)).alias("copies"))
+                  .select(*row, F.lit("unparsable").alias("defect"),
+                          F.lit(None).cast("string").alias("field"), "copies"))
+    fields = (parsed.filter(F.col("_obj"))
+              .withColumn("_map", F.try_variant_get(F.col("_doc"), "$", "map<string,variant>"))
+              .join(declared, "wf_name"))
+    problems = (fields.select(*row, "pos", "field",
+                              value_problem(F.element_at("_map", F.col("field")), F.col("ftype"))
+                              .alias("defect"))
+                .filter(F.col("defect").isNotNull()))
+    # Identical rows have identical problems, so copies per (row, field) are
+    # the row's copies.
+    per_field = problems.groupBy(*row, "pos", "field", "defect").agg(
+        F.count(F.lit(1)).alias("copies"))
+    first = (per_field.groupBy(*row)
+             .agg(F.min(F.struct("pos", "defect", "field", "copies")).alias("_f"))
+             .select(*row, F.col("_f.defect").alias("defect"), F.col("_f.field").alias("field"),
+                     F.col("_f.copies").alias("copies")))
+    return unparsable.unionByName(first)
+
+
+__all__ = ["unpack_payload", "payload_defects", "first_problem", "value_problem"]
