@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from feedload import AUDITED, CONTROL_FEED, DECLARED
 from feedload.functions.json import json_field, parse_doc
-from feedload.functions.text import (TIMESTAMP_FORMAT, byte_length, json_object,
-                                     json_string_object, row_text)
+from feedload.functions.text import TIMESTAMP_FORMAT, byte_length, json_string_object, row_text
 from feedload.operators.envelope import control_rows, with_manifest
 from feedload.operators.merge import merge_latest
 
@@ -146,4 +145,4 @@ def check_output(merged: DataFrame, ledger: DataFrame, feed: str, load_ts) -> Da
 
 
 __all__ = ["LEDGER_COLUMNS", "manifest_ledger_rows", "merge_ledger", "register_manifest",
-           "audit_rows", "load_summary", "archive_manifest", "check_output", "json_object"]
+           "audit_rows", "load_summary", "archive_manifest", "check_output"]

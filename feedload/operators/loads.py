@@ -38,7 +38,7 @@ def load_delete_insert(target: DataFrame, rows: DataFrame,
     are removed with one anti-join against the distinct staged keys.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    kept = target.join(staged_keys(rows, keys), keys, "left_anti")
+    kept = target.join(staged_keys(rows, keys), keys, "left_anti").select(*target.columns)
     return kept.unionByName(rows.select(*target.columns))
 
 
