@@ -20,12 +20,36 @@ BASE_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "feedload", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the library expects."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+# Settings for large clusters: start with many shuffle partitions and let
+# adaptive execution coalesce them to ~256 MB each, split skewed partitions of
+# joins and rebalances, and read files in 256 MB splits.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.sources.partitionOverwriteMode": "static",
+}
+
+
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
+                  app_name: str = "feedload", extra: dict | None = None,
+                  cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the settings the library expects.
+
+    With ``cluster=True`` the master is left to spark-submit and the large
+    cluster settings apply; ``shuffle_partitions`` is then ignored.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master and not cluster:
+        builder = builder.master(master)
     conf = dict(BASE_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if cluster:
+        conf.update(CLUSTER_CONF)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
