@@ -63,12 +63,15 @@ def open_store(spark: SparkSession, root: str, staging: DataFrame, ledger: DataF
     """
     store = TableStore(spark, root)
     store.create(STAGING, ddl("exchange"), partition_by=["wf_name", "wf_id"])
-    store.append(STAGING, staging)
     store.create(LEDGER, ddl("ledger"))
-    store.append(LEDGER, ledger)
+    loads = [(STAGING, staging), (LEDGER, ledger)]
     for name, (rows, partition_by) in (targets or {}).items():
         store.create_like(name, rows, partition_by)
-        store.append(name, rows)
+        loads.append((name, rows))
+    # The tables are independent, so their first writes run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+        for future in [pool.submit(store.append, name, rows) for name, rows in loads]:
+            future.result()
     return store
 
 
