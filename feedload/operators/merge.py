@@ -90,6 +90,37 @@ def merge_collapse(df: DataFrame, keys: Sequence[str], sign: str,
     return merged.filter(keep).select(*keys, *[F.col(f"_lastpos._r.{c}").alias(c) for c in rest])
 
 
+def count_before(values: DataFrame, group: Sequence[str], order: Sequence[str],
+                 count: str) -> DataFrame:
+    """Add ``_before``: the total ``count`` of rows in the same group that are greater in
+    ``order`` (all columns compared descending).
+
+    Exact and safe for a group holding a large share of the rows: the values
+    are range-partitioned on (group, order descending), so a hot group spans
+    several partitions; running sums are taken within each (partition,
+    group), and each partition's offset comes from a window over per-partition
+    totals (at most one row per partition for any group).  The ranged values
+    are checkpointed so every later use sees the same partition assignment.
+    """
+    spark = values.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [*[F.col(c) for c in group], *[F.col(c).desc() for c in order]]
+    ranged = (values.repartitionByRange(parts, *sort)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    within = Window.partitionBy("_pid", *group).orderBy(
+        *[F.col(c).desc() for c in order]).rowsBetween(Window.unboundedPreceding,
+                                                       Window.currentRow)
+    local = ranged.withColumn("_run", F.sum(count).over(within))
+    totals = ranged.groupBy("_pid", *group).agg(F.sum(count).alias("_part"))
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_part").over(earlier), F.lit(0)))
+    return (local.join(offsets.select("_pid", *group, "_offset"), ["_pid", *group])
+            .withColumn("_before", F.col("_offset") + F.col("_run") - F.col(count))
+            .drop("_pid", "_run", "_offset"))
+
+
 def merge_versioned_collapse(df: DataFrame, keys: Sequence[str], sign: str, version: str,
                              order: Sequence[str]) -> DataFrame:
     """Versioned collapsing merge: opposite signs cancel in pairs per (key, version).
@@ -97,8 +128,9 @@ def merge_versioned_collapse(df: DataFrame, keys: Sequence[str], sign: str, vers
     With p rows of sign +1 and m of sign -1 in a (key, version), the last
     p - m of its +1 rows in ascending ``order`` remain when p > m; unmatched
     -1 rows never remain.  Rows are first counted per distinct value (a
-    partial aggregation), so the window that picks the last rows runs over
-    distinct values, not raw rows; equal values are re-expanded at the end.
+    partial aggregation); the number of +1 rows above each value comes from
+    ``count_before``, which stays exact and balanced when one (key, version)
+    holds most of the rows; equal values are re-expanded at the end.
     """
     group = [*keys, version]
     valid = df.filter(F.col(sign).isin(1, -1))
@@ -107,15 +139,12 @@ def merge_versioned_collapse(df: DataFrame, keys: Sequence[str], sign: str, vers
                      - F.count(F.when(F.col(sign) == -1, 1))).alias("_k"))
                .filter(F.col("_k") > 0))
     rest = [c for c in df.columns if c not in group and c != sign]
+    ranking = [*order, *[c for c in rest if c not in order]]
     values = (valid.filter(F.col(sign) == 1).groupBy(*group, *rest)
-              .agg(F.count(F.lit(1)).alias("_n")))
-    newest_first = Window.partitionBy(*group).orderBy(
-        *[F.col(c).desc() for c in order],
-        *[F.col(c).desc() for c in rest if c not in order]).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    picked = (values.join(balance, group)
-              .withColumn("_before", F.sum("_n").over(newest_first) - F.col("_n"))
-              .withColumn("_take", F.least(F.col("_n"), F.col("_k") - F.col("_before")))
+              .agg(F.count(F.lit(1)).alias("_n"))
+              .join(balance, group, "left_semi"))
+    ranked = count_before(values, group, ranking, "_n").join(balance, group)
+    picked = (ranked.withColumn("_take", F.least(F.col("_n"), F.col("_k") - F.col("_before")))
               .filter(F.col("_take") > 0))
     return (picked.select(*[F.col(c) for c in df.columns if c != sign],
                           F.explode(F.sequence(F.lit(1), F.col("_take"))).alias("_copy"))

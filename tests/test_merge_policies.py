@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedload.operators.merge import (merge_aggregates, merge_collapse, merge_latest, merge_sum,
                                       merge_versioned_collapse)
@@ -104,3 +105,22 @@ def test_merge_versioned_collapse(spark, rows):
             for x in plus[len(plus) - (p - m):]:
                 want[(k, v, x)] += 1
     assert got == want
+
+
+def test_count_before_is_exact_for_a_hot_group(spark):
+    from feedload.operators.merge import count_before
+    # Group 0 holds most distinct values, so it spans several range partitions.
+    rows = [(0, v, 1 + v % 3) for v in range(1500)] + [(g, v, 2) for g in range(1, 30)
+                                                       for v in range(5)]
+    values = spark.createDataFrame(rows, "g bigint, v bigint, n bigint")
+    got = {(r["g"], r["v"]): r["_before"]
+           for r in count_before(values, ["g"], ["v"], "n").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        total = 0
+        for _, v, n in sorted((r for r in rows if r[0] == g), key=lambda r: -r[1]):
+            want[(g, v)] = total
+            total += n
+    assert got == want
+    assert values.repartitionByRange(8, "g", F.col("v").desc()).where("g = 0").select(
+        F.spark_partition_id()).distinct().count() > 1
