@@ -170,3 +170,29 @@ def test_unknown_mode_is_refused_before_any_write(spark, env):
         load_feed(store, spec, scenario.LOAD_TS)
     assert not store.exists("gp_tb_tmp3")
     assert store.read(STAGING).count() == 134
+
+
+def test_import_resumes_after_a_stop_following_registration(spark, env):
+    store = _store(spark, env)
+    # The first run stopped right after registering (and consuming) the manifests.
+    assert register_manifests(store, scenario.LOAD_TS) == 4
+    assert store.read(STAGING).filter(F.col("wf_name") == CONTROL_FEED).count() == 0
+    resumed = reconcile.resume_state(store.read(STAGING), store.read(LEDGER)).collect()
+    assert {r["action"] for r in resumed} == {"resume"}
+    report = run_exchange(store, scenario.specs(spark), scenario.spec_table(spark),
+                          scenario.LOAD_TS, gates="enforce")
+    status = {r["wf_name"]: r["status"] for r in report.collect()}
+    assert status == {"tb_tmp1": "loaded", "tb_tmp2": "loaded", "tb_tmp3": "loaded",
+                      "tb_tmp4": "unrouted"}
+    assert store.read("gp_tb_tmp1").count() == 21
+    assert store.read(LEDGER).count() == 31
+    assert store.read(STAGING).count() == 27
+
+
+def test_batches_without_any_manifest_are_held(spark, env):
+    store = open_store(spark, tempfile.mkdtemp(prefix="scenario-", dir="/tmp"),
+                       data_rows(env), scenario.empty_ledger(spark))
+    report = run_exchange(store, scenario.specs(spark), scenario.spec_table(spark),
+                          scenario.LOAD_TS, gates="enforce")
+    assert {r["status"] for r in report.collect()} == {"held: batches without manifests"}
+    assert store.read(STAGING).count() == 117
