@@ -123,13 +123,12 @@ def check_query(df: DataFrame) -> DataFrame:
 
     An empty query result gives one row of NULLs that fails.
     """
-    first = df.limit(1)
     ok = F.lit(True)
     for field in df.schema.fields:
         ok = ok & truthy(F.col(field.name), field.dataType)
-    marker = df.sparkSession.range(1).select(F.lit(1).alias("_one"))
-    joined = marker.join(first.withColumn("_one", F.lit(1)), "_one", "left").drop("_one")
-    return joined.select(*df.columns, F.coalesce(ok, F.lit(False)).alias("is_ok"))
+    # An aggregate always gives one row: the first row's values, or NULLs.
+    first = df.limit(1).agg(*[F.first(c).alias(c) for c in df.columns])
+    return first.select(*df.columns, F.coalesce(ok, F.lit(False)).alias("is_ok"))
 
 
 def check_value(value: Column, pass_value: Column, tolerance: float | None = None) -> Column:
@@ -157,11 +156,12 @@ def check_interval(df: DataFrame, date_col: Column, metric: Column, threshold: f
     either side gives NULL ratio and, with ``ignore_zero``, a pass.
     """
     daily = df.groupBy(date_col.alias("_day")).agg(metric.alias("_v"))
-    latest = daily.agg(F.max("_day").alias("cur_date"))
-    both = daily.crossJoin(F.broadcast(latest)).agg(
-        F.first("cur_date").alias("cur_date"),
-        F.sum(F.when(F.col("_day") == F.col("cur_date"), F.col("_v"))).alias("_cur"),
-        F.sum(F.when(F.col("_day") == F.date_add(F.col("cur_date"), days_back), F.col("_v")))
+    latest = daily.agg(F.max("_day")).first()[0]
+    cur_day = F.lit(latest).cast("date")
+    both = daily.agg(
+        cur_day.alias("cur_date"),
+        F.sum(F.when(F.col("_day") == cur_day, F.col("_v"))).alias("_cur"),
+        F.sum(F.when(F.col("_day") == F.date_add(cur_day, days_back), F.col("_v")))
         .alias("_ref"))
     cur = F.coalesce(F.col("_cur"), F.lit(0)).cast("bigint")
     ref = F.coalesce(F.col("_ref"), F.lit(0)).cast("bigint")
@@ -230,16 +230,16 @@ def check_constraints(df: DataFrame, not_null: Sequence[str],
     counts = df.agg(*[(F.count(F.lit(1)) - F.count(c)).alias(f"n{i}")
                       for i, c in enumerate(not_null)],
                     F.count(F.when(any_null, 1)).alias("key_null"))
-    dupes = (df.groupBy(*primary_key).agg(F.count(F.lit(1)).alias("_n"))
-             .agg(F.count(F.when(F.col("_n") > 1, 1)).alias("key_duplicate")))
     rows = [F.struct(F.lit("not_null").alias("kind"), F.lit(c).alias("columns"),
                      F.col(f"n{i}").cast("bigint").alias("violations"))
             for i, c in enumerate(not_null)]
     rows.append(F.struct(F.lit("key_null").alias("kind"), F.lit(key_name).alias("columns"),
                          F.col("key_null").cast("bigint").alias("violations")))
-    rows.append(F.struct(F.lit("key_duplicate").alias("kind"), F.lit(key_name).alias("columns"),
-                         F.col("key_duplicate").cast("bigint").alias("violations")))
-    return counts.crossJoin(dupes).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    per_key = df.groupBy(*primary_key).agg(F.count(F.lit(1)).alias("_n"))
+    dupes = per_key.agg(F.lit("key_duplicate").alias("kind"), F.lit(key_name).alias("columns"),
+                        F.count(F.when(F.col("_n") > 1, 1)).cast("bigint").alias("violations"))
+    return (counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+            .unionByName(dupes))
 
 
 def run_sql(spark: SparkSession, statements: Sequence[str], params: Mapping | None = None,

@@ -119,26 +119,24 @@ def seal_batches(env: DataFrame, sent_ts, elapsed: str = "0") -> DataFrame:
     return env.select(*ENVELOPE_COLUMNS).unionByName(manifests)
 
 
-def next_batch_id(ledger: DataFrame, offset: int = 1) -> DataFrame:
-    """One-row frame: the greatest ledger batch id plus ``offset`` (1 when empty)."""
-    return ledger.agg((F.coalesce(F.max("wf_id"), F.lit(0)) + F.lit(offset))
-                      .cast("bigint").alias("first_id"))
+def next_batch_id(ledger: DataFrame, offset: int = 1) -> int:
+    """The greatest ledger batch id plus ``offset`` (``offset`` when the ledger is empty)."""
+    latest = ledger.agg(F.max("wf_id")).first()[0]
+    return int(latest or 0) + offset
 
 
-def renumber_batches(df: DataFrame, first: DataFrame, column: str = "wf_id") -> DataFrame:
+def renumber_batches(df: DataFrame, first: int, column: str = "wf_id") -> DataFrame:
     """Map the distinct batch ids of ``df``, ascending, to first, first+1, ...
 
     Ranks come from a distributed sort of the distinct ids (zipWithIndex), so
-    no single task has to hold all of them.  ``first`` is a one-row frame.
+    no single task has to hold all of them; the mapping (one row per batch)
+    is joined back.
     """
     spark = df.sparkSession
     ids = df.select(column).distinct().orderBy(column)
-    ranked = spark.createDataFrame(
-        ids.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1])),
-        f"{column} bigint, rank_ bigint")
-    mapping = (ranked.crossJoin(F.broadcast(first))
-               .select(F.col(column).alias("old_id_"),
-                       (F.col("first_id") + F.col("rank_")).alias("new_id_")))
+    mapping = spark.createDataFrame(
+        ids.rdd.zipWithIndex().map(lambda pair: (pair[0][0], first + pair[1])),
+        "old_id_ bigint, new_id_ bigint")
     return (df.join(mapping, df[column] == mapping["old_id_"])
             .withColumn(column, F.col("new_id_")).drop("old_id_", "new_id_"))
 

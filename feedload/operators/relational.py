@@ -91,3 +91,55 @@ def add_as_text(a: pd.Series, b: pd.Series) -> pd.Series:
     """Row-wise a + b rendered as decimal text; NULL when either side is NULL."""
     total = a.astype("Int64") + b.astype("Int64")
     return total.astype("string").astype(object).where(total.notna(), None)
+
+
+def sample_rows(df: DataFrame, fraction: float, seed: int = 42,
+                key: str | None = None) -> DataFrame:
+    """A seeded sample: Bernoulli per row, or by ``key`` independent of partitioning."""
+    if key is not None:
+        return hash_sample(df, key, fraction, seed)
+    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def left_join_defaults(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left equi-join where unmatched right columns take their type's default.
+
+    Numbers become 0, text '' and booleans false, so comparisons against an
+    unmatched row give a definite verdict instead of NULL.
+    """
+    joined = left.join(right, list(on), "left")
+    defaults = {}
+    for field in right.schema.fields:
+        if field.name in on:
+            continue
+        name = field.dataType.typeName()
+        if name in ("string",):
+            defaults[field.name] = F.coalesce(F.col(field.name), F.lit(""))
+        elif name == "boolean":
+            defaults[field.name] = F.coalesce(F.col(field.name), F.lit(False))
+        elif name in ("byte", "short", "integer", "long", "float", "double", "decimal"):
+            defaults[field.name] = F.coalesce(F.col(field.name),
+                                              F.lit(0).cast(field.dataType))
+    return joined.withColumns(defaults) if defaults else joined
+
+
+def cross_join_series(df: DataFrame, n: int) -> DataFrame:
+    """Each row paired with the integers 0 to n-1 (column ``number``).
+
+    Generated per row with ``explode(sequence(...))``: no join, and the
+    output grows only with the rows and ``n``.
+    """
+    if n <= 0:
+        return df.withColumn("number", F.lit(None).cast("bigint")).limit(0)
+    return df.withColumn("number", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                        F.lit(n - 1).cast("bigint"))))
+
+
+def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
+             schema: str) -> DataFrame:
+    """Map each row to a new row with a pandas function over Arrow batches.
+
+    For mappings a column expression cannot state; ``fn`` takes and returns
+    a pandas DataFrame (one batch at a time, never a whole partition).
+    """
+    return df.mapInPandas(lambda batches: (fn(batch) for batch in batches), schema)

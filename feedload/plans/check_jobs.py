@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from feedload import CONTROL_FEED, DECLARED
 from feedload.operators import checks
-from feedload.operators.envelope import control_rows, data_rows, with_manifest
+from feedload.functions.json import json_field, parse_doc
+from feedload.operators.envelope import control_rows, data_rows
 from feedload.plans.context import POSTINGS_FEED, table
 
 # Thresholds of the postings column checks.
@@ -62,13 +63,14 @@ def check_query(spark: SparkSession, folder: str, enforce: bool = False) -> Data
 
 def check_value(spark: SparkSession, folder: str, tolerance: float = 0.01) -> DataFrame:
     """Staged gl_postings rows against the total their manifests declare."""
-    env = table(spark, folder, "exchange")
-    value = (env.filter(F.col("wf_name") == F.lit(POSTINGS_FEED))
-             .agg(F.count(F.lit(1)).alias("value")))
-    declared = (with_manifest(control_rows(env), "default", "m_wf_name", "m_cnt")
-                .filter(F.col("m_wf_name") == F.lit(POSTINGS_FEED))
-                .agg(F.sum("m_cnt").cast("bigint").alias("pass_value")))
-    both = value.crossJoin(declared)
+    env = table(spark, folder, "exchange").filter(
+        F.col("wf_name").isin(POSTINGS_FEED, CONTROL_FEED))
+    control = F.col("wf_name") == F.lit(CONTROL_FEED)
+    doc = F.when(control, parse_doc("wf_data"))
+    names_feed = control & (json_field(doc, "wf_name", "string") == F.lit(POSTINGS_FEED))
+    both = env.agg(F.count(F.when(~control, 1)).alias("value"),
+                   F.sum(F.when(names_feed, json_field(doc, "cnt", "long"))).cast("bigint")
+                   .alias("pass_value"))
     return both.select("value", "pass_value",
                        checks.check_value(F.col("value"), F.col("pass_value"), tolerance)
                        .alias("is_ok"))

@@ -84,3 +84,18 @@ def test_union_pivot_unpivot(spark):
         [(1, 1, 1), (2, 0, 0), (None, 0, 1)], key=str)
     long = unpivot(wide, ["d"], ["F", "M"], "g", "n")
     assert long.count() == 6 and long.filter(F.col("n") == 0).count() == 3
+
+
+def test_relational_helpers(spark):
+    from feedload.operators.relational import (cross_join_series, left_join_defaults,
+                                               map_rows, sample_rows)
+    people = spark.createDataFrame([(1, 10), (2, 20), (3, None)], "id bigint, salary int")
+    assert map_rows(people, lambda b: b.assign(total=b["id"] + b["salary"].fillna(0))[
+        ["id", "total"]], "id bigint, total double").count() == 3
+    assert cross_join_series(people, 4).count() == 12
+    extra = spark.createDataFrame([(1, "x", 5, True)], "id bigint, t string, n int, b boolean")
+    joined = {r["id"]: tuple(r) for r in left_join_defaults(people, extra, ["id"]).collect()}
+    assert joined[2] == (2, 20, "", 0, False)
+    assert sample_rows(people, 1.0).count() == 3
+    keyed = sample_rows(people, 0.5, key="id")
+    assert spark_rows(keyed) == spark_rows(sample_rows(people.repartition(3), 0.5, key="id"))
