@@ -35,10 +35,15 @@ def merge_latest(df: DataFrame, keys: Sequence[Column | str],
             .select("_best._row.*"))
 
 
-def merge_sum(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Summing merge: sum the measures per key and drop keys whose sums are all 0."""
+def merge_sum(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
+              carry: Sequence[str] = ()) -> DataFrame:
+    """Summing merge: sum the measures per key and drop keys whose sums are all 0.
+
+    ``carry`` columns (neither key nor measure) keep their greatest value.
+    """
     sums = df.groupBy(*keys).agg(*[F.sum(m).cast(df.schema[m].dataType).alias(m)
-                                   for m in measures])
+                                   for m in measures],
+                                 *[F.max(c).alias(c) for c in carry])
     all_zero = None
     for m in measures:
         cond = F.coalesce(F.col(m), F.lit(0)) == 0
@@ -46,12 +51,12 @@ def merge_sum(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Da
     return sums.filter(~all_zero)
 
 
-def merge_aggregates(df: DataFrame, keys: Sequence[str],
-                     states: dict[str, str]) -> DataFrame:
+def merge_aggregates(df: DataFrame, keys: Sequence[str], states: dict[str, str],
+                     carry: Sequence[str] = ()) -> DataFrame:
     """Aggregating merge: combine partial states per key.
 
     ``states`` maps a column to its state kind: ``sum``, ``count`` (both
-    added up), ``min`` or ``max``.
+    added up), ``min`` or ``max``.  ``carry`` columns keep their greatest value.
     """
     combine = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
     aggs = []
@@ -59,7 +64,7 @@ def merge_aggregates(df: DataFrame, keys: Sequence[str],
         if kind not in combine:
             raise ValueError(f"unknown aggregate state {kind!r}")
         aggs.append(combine[kind](col).cast(df.schema[col].dataType).alias(col))
-    return df.groupBy(*keys).agg(*aggs)
+    return df.groupBy(*keys).agg(*aggs, *[F.max(c).alias(c) for c in carry])
 
 
 def average_of(sum_col: str, count_col: str) -> Column:

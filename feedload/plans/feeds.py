@@ -15,8 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedload import CONTROL_FEED
-from feedload.functions.json import SPARK_TYPES, json_field, parse_doc
+from feedload.functions.json import SPARK_TYPES
 from feedload.operators.merge import (merge_aggregates, merge_collapse, merge_latest,
                                       merge_sum, merge_versioned_collapse)
 
@@ -75,14 +74,15 @@ class FeedSpec:
             return lambda df: merge_latest(df, keys, self.merge_order())
         if self.merge_policy == "summing":
             measures = [n for n, t in self.fields if t in ("long", "int") and n not in keys]
-            return lambda df: _with_envelope_max(df, keys, merge_sum(
-                df.select(*keys, *measures), keys, measures))
+            return lambda df: merge_sum(df, keys, measures, _carried(df, keys, measures)
+                                        ).select(*df.columns)
         if self.merge_policy == "aggregating":
+            # Partial states by name: min_* and max_* combine by min and max, others add up.
             states = {n: ("min" if n.startswith("min_") else "max" if n.startswith("max_")
                           else "sum") for n, t in self.fields
                       if t in ("long", "int") and n not in keys}
-            return lambda df: _with_envelope_max(df, keys, merge_aggregates(
-                df.select(*keys, *states), keys, states))
+            return lambda df: merge_aggregates(df, keys, states, _carried(df, keys, states)
+                                               ).select(*df.columns)
         if self.merge_policy == "collapsing":
             order = [self.version_col or "wf_id",
                      *[c for c in others if c != self.sign_col]]
@@ -93,11 +93,9 @@ class FeedSpec:
         raise ValueError(f"unknown merge policy {self.merge_policy!r}")
 
 
-def _with_envelope_max(df: DataFrame, keys: list[str], merged: DataFrame) -> DataFrame:
-    """Give a merged aggregate back the target layout; envelope columns take their max."""
-    env = df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in ("insert_time", "wf_key", "wf_id")
-                                  if c in df.columns and c not in keys])
-    return merged.join(env, keys).select(*df.columns)
+def _carried(df: DataFrame, keys, measures) -> list[str]:
+    """Columns a summing or aggregating merge neither groups nor combines: kept as max."""
+    return [c for c in df.columns if c not in keys and c not in measures]
 
 
 def _versioned(df, keys, sign, version, order):
@@ -172,12 +170,3 @@ def target_schemas(specs: DataFrame) -> DataFrame:
         names.alias("n"), types.alias("t"))).alias("pos", "c"))
             .select("feed", "target", (F.col("pos") + 1).cast("int").alias("position"),
                     F.col("c.n").alias("column_name"), F.col("c.t").alias("spark_type")))
-
-
-def control_feed_spec(specs: dict[str, FeedSpec]) -> FeedSpec | None:
-    return specs.get(CONTROL_FEED)
-
-
-def manifest_key(col: str = "wf_data"):
-    """The slice key named inside a manifest payload ('' when absent)."""
-    return json_field(parse_doc(col), "wf_key", "string")

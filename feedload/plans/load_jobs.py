@@ -18,8 +18,7 @@ from feedload import CONTROL_FEED
 from feedload.plans.context import (POSTINGS_COLUMNS, POSTINGS_FEED, POSTINGS_ORDER,
                                     next_load_time, table)
 from feedload.plans.feeds import FeedSpec, read_specs
-from feedload.plans.loader import (load_feed, merged_state, open_store, replay_batches,
-                                   run_exchange as run_import)
+from feedload.plans.loader import load_feed, open_store, replay_batches, run_exchange as run_import
 from feedload.session import new_run_dir
 from feedload.sources.store import TableStore
 
@@ -153,4 +152,4 @@ def run_exchange(spark: SparkSession, folder: str) -> DataFrame:
 __all__ = ["load_postings_upsert", "load_append", "load_truncate", "load_replace_partitions",
            "load_delete_insert", "load_audit_append", "load_cost_centers_truncate",
            "load_timesheets_replace", "load_payroll_delete", "payroll_batch_replay",
-           "run_exchange", "merged_state"]
+           "run_exchange"]

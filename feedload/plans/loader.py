@@ -26,7 +26,7 @@ from feedload.operators.loads import load_delete_insert, reject_empty_keys
 from feedload.operators.unpack import unpack_payload
 from feedload.plans.feeds import MODES, POLICIES, FeedSpec
 from feedload.sources.store import TableStore
-from feedload.sources.tables import LAYOUTS, ddl
+from feedload.sources.tables import ddl
 
 STAGING = "staging"
 LEDGER = "ledger"
@@ -359,4 +359,4 @@ def with_gates(spec: FeedSpec, check_in: bool | None = None,
 
 
 __all__ = ["LoadRefused", "LoadResult", "open_store", "load_feed", "register_manifests",
-           "run_exchange", "replay_batches", "with_gates", "merged_state", "LAYOUTS"]
+           "run_exchange", "replay_batches", "with_gates", "merged_state"]
