@@ -44,7 +44,7 @@ def hash_sample(df: DataFrame, key: str, fraction: float, seed: int = 42) -> Dat
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
     h = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    return df.filter(h < F.lit(int(fraction * 2 ** 32)))
+    return df.filter(h.cast("double") < F.lit(float(fraction) * 2 ** 32))
 
 
 def anti_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
