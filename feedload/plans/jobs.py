@@ -1,8 +1,10 @@
-"""Catalogue of the runnable jobs, by name, for the command line and the tests."""
+"""Catalogue of the runnable jobs, by name, for the command line, the bench and the tests."""
 
 from __future__ import annotations
 
-from feedload.plans import exchange_jobs, merge_jobs
+from feedload.plans import (check_jobs, exchange_jobs, io_jobs, load_jobs, merge_jobs,
+                            staff_jobs)
+from feedload.streaming import jobs as streaming_jobs
 
 JOBS = {
     "build_manifest": exchange_jobs.build_manifest,
@@ -33,11 +35,6 @@ JOBS = {
     "latency_rollup": merge_jobs.latency_rollup,
     "stock_positions": merge_jobs.stock_positions,
     "current_balances": merge_jobs.current_balances,
-}
-
-from feedload.plans import check_jobs, staff_jobs  # noqa: E402
-
-JOBS.update({
     "check_columns": check_jobs.check_columns,
     "check_table": check_jobs.check_table,
     "check_query": check_jobs.check_query,
@@ -61,11 +58,6 @@ JOBS.update({
     "department_gender_unpivot": staff_jobs.department_gender_unpivot,
     "salary_plus_age_udf": staff_jobs.salary_plus_age_udf,
     "id_plus_salary_map": staff_jobs.id_plus_salary_map,
-})
-
-from feedload.plans import load_jobs  # noqa: E402
-
-JOBS.update({
     "load_postings_upsert": load_jobs.load_postings_upsert,
     "load_append": load_jobs.load_append,
     "load_truncate": load_jobs.load_truncate,
@@ -77,24 +69,13 @@ JOBS.update({
     "load_payroll_delete": load_jobs.load_payroll_delete,
     "payroll_batch_replay": load_jobs.payroll_batch_replay,
     "run_exchange": load_jobs.run_exchange,
-})
-
-from feedload.plans import io_jobs  # noqa: E402
-
-JOBS.update({
     "csv_round_trip": io_jobs.csv_round_trip,
     "export_aggregate": io_jobs.export_aggregate,
     "export_staging_by_feed": io_jobs.export_staging_by_feed,
     "read_feed_partition": io_jobs.read_feed_partition,
     "repeatable_reload": io_jobs.repeatable_reload,
-})
-
-from feedload.streaming import jobs as streaming_jobs  # noqa: E402
-
-JOBS.update({
     "stream_slice_status": streaming_jobs.stream_slice_status,
     "exchange_stream": streaming_jobs.exchange_stream,
-})
-
-JOBS["check_batches_by_slice"] = exchange_jobs.check_batches_by_slice
-JOBS["batch_readiness"] = exchange_jobs.batch_readiness
+    "check_batches_by_slice": exchange_jobs.check_batches_by_slice,
+    "batch_readiness": exchange_jobs.batch_readiness,
+}

@@ -196,3 +196,28 @@ def test_batches_without_any_manifest_are_held(spark, env):
                           scenario.LOAD_TS, gates="enforce")
     assert {r["status"] for r in report.collect()} == {"held: batches without manifests"}
     assert store.read(STAGING).count() == 117
+
+
+def test_batch_ids_start_at_one_on_an_empty_ledger(spark):
+    from feedload.operators.envelope import next_batch_id, renumber_batches
+    assert next_batch_id(scenario.empty_ledger(spark)) == 1
+    rows = spark.createDataFrame([(7, "a"), (3, "b"), (7, "c")], "wf_id bigint, v string")
+    got = sorted(tuple(r) for r in renumber_batches(rows, 1).select("v", "wf_id").collect())
+    assert got == [("a", 2), ("b", 1), ("c", 2)]
+
+
+def test_output_check_sums_declared_counts_over_slices(spark):
+    from feedload.operators.ledger import check_output
+    stamp = scenario.LOAD_TS
+    merged = spark.createDataFrame(
+        [(stamp, 1, "k1", 9), (stamp, 2, "k1", 9), (stamp, 3, "k2", 9), (stamp, 4, "k1", 8)],
+        "insert_time timestamp_ntz, id bigint, wf_key string, wf_id bigint")
+    # Made-up ledger declarations: two slices of batch 9, one declared twice alike.
+    ledger = spark.createDataFrame([
+        (stamp, "GP_OUT", "f", 2, 0, '{"wf_key":"k1"}', "s", 9),
+        (stamp, "GP_OUT", "f", 2, 0, '{"wf_key":"k1"}', "s", 9),
+        (stamp, "GP_OUT", "f", 1, 0, '{"wf_key":"k2"}', "s", 9),
+        (stamp, "GP_OUT", "g", 5, 0, '{"wf_key":"k2"}', "s", 9)], scenario.ddl("ledger"))
+    row = check_output(merged, ledger, "f", stamp).first()
+    assert (row["wf_id"], row["key_cnt"], row["row_cnt"], row["chk_cnt"], row["is_ok"]) == \
+        (9, 2, 3, 3, True)
