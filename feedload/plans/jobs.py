@@ -67,6 +67,8 @@ JOBS = {
     "load_cost_centers_truncate": load_jobs.load_cost_centers_truncate,
     "load_timesheets_replace": load_jobs.load_timesheets_replace,
     "load_payroll_delete": load_jobs.load_payroll_delete,
+    "load_fx_rates_replace": load_jobs.load_fx_rates_replace,
+    "load_leave_requests_delete": load_jobs.load_leave_requests_delete,
     "payroll_batch_replay": load_jobs.payroll_batch_replay,
     "run_exchange": load_jobs.run_exchange,
     "csv_round_trip": io_jobs.csv_round_trip,

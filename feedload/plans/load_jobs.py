@@ -128,6 +128,16 @@ def load_payroll_delete(spark: SparkSession, folder: str) -> DataFrame:
     return _feed_load(spark, folder, "payroll_lines")
 
 
+def load_fx_rates_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """The fx_rates feed loaded by slice replacement; rows with an empty slice key are refused."""
+    return _feed_load(spark, folder, "fx_rates")
+
+
+def load_leave_requests_delete(spark: SparkSession, folder: str) -> DataFrame:
+    """The leave_requests feed loaded by delete-and-insert; its spec has no output check."""
+    return _feed_load(spark, folder, "leave_requests")
+
+
 def payroll_batch_replay(spark: SparkSession, folder: str) -> DataFrame:
     """payroll_lines batches loaded one at a time in batch order by delete-and-insert."""
     spec = _specs(spark, folder)["payroll_lines"]
@@ -151,5 +161,6 @@ def run_exchange(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = ["load_postings_upsert", "load_append", "load_truncate", "load_replace_partitions",
            "load_delete_insert", "load_audit_append", "load_cost_centers_truncate",
-           "load_timesheets_replace", "load_payroll_delete", "payroll_batch_replay",
+           "load_timesheets_replace", "load_payroll_delete", "load_fx_rates_replace",
+           "load_leave_requests_delete", "payroll_batch_replay",
            "run_exchange"]
