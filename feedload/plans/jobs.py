@@ -69,6 +69,11 @@ JOBS = {
     "load_payroll_delete": load_jobs.load_payroll_delete,
     "load_fx_rates_replace": load_jobs.load_fx_rates_replace,
     "load_leave_requests_delete": load_jobs.load_leave_requests_delete,
+    "load_employees_upsert": load_jobs.load_employees_upsert,
+    "load_page_counters_compact": load_jobs.load_page_counters_compact,
+    "load_latency_compact": load_jobs.load_latency_compact,
+    "load_stock_compact": load_jobs.load_stock_compact,
+    "load_balances_compact": load_jobs.load_balances_compact,
     "payroll_batch_replay": load_jobs.payroll_batch_replay,
     "run_exchange": load_jobs.run_exchange,
     "csv_round_trip": io_jobs.csv_round_trip,

@@ -138,6 +138,39 @@ def load_leave_requests_delete(spark: SparkSession, folder: str) -> DataFrame:
     return _feed_load(spark, folder, "leave_requests")
 
 
+def _compacted(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """Load a compacting feed into its new target and read the merged state."""
+    spec = _specs(spark, folder)[feed]
+    store = _store(spark, folder, f"load_{feed}", feeds=[feed])
+    result = load_feed(store, spec, _load_time(spark, folder), gates="report")
+    return result.state.select(*spec.columns)
+
+
+def load_employees_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """hr_employees compacted by replace-by-version: newest batch per employee id."""
+    return _compacted(spark, folder, "hr_employees")
+
+
+def load_page_counters_compact(spark: SparkSession, folder: str) -> DataFrame:
+    """page_counters compacted by summing per page and day."""
+    return _compacted(spark, folder, "page_counters")
+
+
+def load_latency_compact(spark: SparkSession, folder: str) -> DataFrame:
+    """latency_states compacted by combining partial aggregates per service and day."""
+    return _compacted(spark, folder, "latency_states")
+
+
+def load_stock_compact(spark: SparkSession, folder: str) -> DataFrame:
+    """stock_moves compacted by collapsing +1 and -1 rows per SKU and warehouse."""
+    return _compacted(spark, folder, "stock_moves")
+
+
+def load_balances_compact(spark: SparkSession, folder: str) -> DataFrame:
+    """account_balances compacted by versioned collapsing per account and version."""
+    return _compacted(spark, folder, "account_balances")
+
+
 def payroll_batch_replay(spark: SparkSession, folder: str) -> DataFrame:
     """payroll_lines batches loaded one at a time in batch order by delete-and-insert."""
     spec = _specs(spark, folder)["payroll_lines"]
@@ -162,5 +195,7 @@ def run_exchange(spark: SparkSession, folder: str) -> DataFrame:
 __all__ = ["load_postings_upsert", "load_append", "load_truncate", "load_replace_partitions",
            "load_delete_insert", "load_audit_append", "load_cost_centers_truncate",
            "load_timesheets_replace", "load_payroll_delete", "load_fx_rates_replace",
-           "load_leave_requests_delete", "payroll_batch_replay",
+           "load_leave_requests_delete", "load_employees_upsert",
+           "load_page_counters_compact", "load_latency_compact", "load_stock_compact",
+           "load_balances_compact", "payroll_batch_replay",
            "run_exchange"]
