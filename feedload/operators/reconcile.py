@@ -69,10 +69,15 @@ def check_input(env: DataFrame, ledger: DataFrame | None = None,
         rows = rows.filter(F.col("wf_name") == F.lit(feed))
         decl = decl.filter(F.col("wf_name") == F.lit(feed))
     staged = rows.groupBy(*SLICE).agg(F.count(F.lit(1)).alias("wf_cnt"))
-    joined = staged.join(decl, SLICE, "left")
+    return compare_counts(staged, decl)
+
+
+def compare_counts(staged: DataFrame, decl: DataFrame) -> DataFrame:
+    """Staged counts per slice (``wf_cnt``) against distinct declared counts (``cnt``)."""
+    joined = staged.join(decl.select(*SLICE, "cnt"), SLICE, "left")
     chk = F.coalesce(F.col("cnt"), F.lit(0)).cast("bigint")
     return joined.select((F.col("wf_cnt") == chk).alias("is_ok"), "wf_id", "wf_name", "wf_key",
-                         "wf_cnt", chk.alias("chk_cnt"))
+                         F.col("wf_cnt").cast("bigint").alias("wf_cnt"), chk.alias("chk_cnt"))
 
 
 def check_input_lengths(env: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ sink's commit log makes a replayed micro-batch write nothing twice).  After
 each trigger (``availableNow``: drain what has arrived, one run at a time)
 batch jobs read the committed log:
 
-* ``SliceMonitor`` recomputes every slice's staged count against its
-  declared count;
+* ``SliceMonitor`` keeps every slice's staged count in streaming state and
+  compares it with its declared count;
 * ``StreamLoader`` loads each batch of a feed whose manifest and declared
   rows have all arrived, audits it and records it as consumed, so the
   staging seen by later triggers no longer holds it.
@@ -20,11 +20,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from feedload import CONTROL_FEED
 from feedload.operators import reconcile
+from feedload.operators.envelope import data_rows, slice_declarations
 from feedload.plans.feeds import FeedSpec
 from feedload.plans.loader import LEDGER, LoadResult, load_feed
 from feedload.sources.store import TableStore
@@ -33,6 +37,28 @@ from feedload.sources.tables import ddl
 CONSUMED = "consumed_batches"
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder (through the Hadoop file system of the path)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def envelope_stream(spark: SparkSession, inbox: str,
+                    files_per_trigger: int | None = None) -> DataFrame:
+    """Envelope rows of the Parquet files arriving in ``inbox`` (or one file) as a stream."""
+    reader = spark.readStream.schema(ddl("exchange"))
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    source = inbox
+    if not is_directory(spark, inbox):
+        # A single file streams as the one matching file of its folder.
+        source, name = inbox.rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(source)
+
+
 class StagingLog:
     """The exactly-once staging log fed by a streaming query from an inbox."""
 
@@ -46,15 +72,7 @@ class StagingLog:
 
     def trigger(self) -> int:
         """Drain what has arrived in the inbox; return the number of rows appended."""
-        reader = self.spark.readStream.schema(ddl("exchange"))
-        if self.files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_trigger)
-        source = self.inbox
-        if not self._is_dir():
-            # A single file streams as the one matching file of its folder.
-            source, name = self.inbox.rsplit("/", 1)
-            reader = reader.option("pathGlobFilter", name)
-        query = (reader.parquet(source)
+        query = (envelope_stream(self.spark, self.inbox, self.files_per_trigger)
                  .writeStream.format("parquet")
                  .option("checkpointLocation", self.checkpoint)
                  .partitionBy("wf_name")
@@ -66,12 +84,6 @@ class StagingLog:
             raise RuntimeError(f"staging stream failed: {exc}")
         return sum(p.get("numInputRows", 0) for p in query.recentProgress)
 
-    def _is_dir(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.inbox)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
-
     def rows(self) -> DataFrame:
         """Committed staging rows (only files the sink's commit log lists)."""
         try:
@@ -89,23 +101,86 @@ def complete_batches(staged: DataFrame, ledger: DataFrame, feed: str) -> DataFra
     return ready.filter((F.col("wf_name") == F.lit(feed)) & F.col("complete")).select("wf_id")
 
 
-class SliceMonitor:
-    """Slice verdicts kept up to date as envelope rows stream in."""
+def _running_counts(key, batches, state):
+    """Per-slice state: rows seen so far; emits the slice's new total once per micro-batch."""
+    total = state.get[0] if state.exists else 0
+    for batch in batches:
+        total += len(batch)
+    state.update((total,))
+    yield pd.DataFrame({"wf_id": [key[0]], "wf_name": [key[1]], "wf_key": [key[2]],
+                        "wf_cnt": [total]})
 
-    def __init__(self, log: StagingLog, ledger: DataFrame):
-        self.log = log
+
+class SliceMonitor:
+    """Slice verdicts kept up to date, micro-batch by micro-batch, as envelope rows stream in.
+
+    Two streaming queries read the inbox.  One keeps each slice's staged row
+    count in streaming state and appends the new totals of the slices a
+    micro-batch touched to a counts log; the other appends the declarations
+    of arriving manifest rows to a declarations log.  The state store and the
+    sinks' commit logs are checkpointed, so a restart neither loses nor
+    counts a row twice.  The verdict joins each slice's latest total with
+    the declarations and the ledger's declared rows.
+    """
+
+    def __init__(self, spark: SparkSession, inbox: str, root: str, ledger: DataFrame,
+                 files_per_trigger: int | None = None):
+        self.spark = spark
+        self.inbox = inbox
+        self.root = root
         self.ledger = ledger
+        self.files_per_trigger = files_per_trigger
+        self.counts_path = f"{root}/slice_counts"
+        self.declared_path = f"{root}/declared_slices"
+
+    def trigger(self) -> int:
+        """Drain what has arrived; return the number of envelope rows read."""
+        rows = envelope_stream(self.spark, self.inbox, self.files_per_trigger)
+        counts = (data_rows(rows).groupBy(*reconcile.SLICE)
+                  .applyInPandasWithState(
+                      _running_counts, "wf_id bigint, wf_name string, wf_key string, wf_cnt bigint",
+                      "wf_cnt bigint", "append", GroupStateTimeout.NoTimeout))
+        declared = slice_declarations(rows)
+        queries = [
+            counts.writeStream.format("parquet")
+            .option("checkpointLocation", f"{self.root}/_checkpoints/slice_counts")
+            .trigger(availableNow=True).start(self.counts_path),
+            declared.writeStream.format("parquet")
+            .option("checkpointLocation", f"{self.root}/_checkpoints/declared_slices")
+            .trigger(availableNow=True).start(self.declared_path),
+        ]
+        for query in queries:
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise RuntimeError(f"slice monitor stream failed: {query.exception()}")
+        return sum(p.get("numInputRows", 0) for p in queries[1].recentProgress)
+
+    def _read(self, path: str, schema: str) -> DataFrame:
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except Exception as err:  # nothing committed yet
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return self.spark.createDataFrame([], schema)
+            raise
 
     def status(self) -> DataFrame:
-        """Per staged slice and distinct declared count: staged rows against declared."""
-        return reconcile.check_input(self.log.rows(), self.ledger)
+        """Per staged slice and distinct declared count: latest staged total against declared."""
+        counts = (self._read(self.counts_path,
+                             "wf_id bigint, wf_name string, wf_key string, wf_cnt bigint")
+                  .groupBy(*reconcile.SLICE).agg(F.max("wf_cnt").alias("wf_cnt")))
+        streamed = self._read(self.declared_path,
+                              "wf_id bigint, wf_name string, wf_key string, cnt bigint")
+        declared = streamed.unionByName(
+            slice_declarations(self.spark.createDataFrame([], ddl("exchange")), self.ledger)
+        ).distinct()
+        return reconcile.compare_counts(counts, declared)
 
     def run(self, max_triggers: int | None = None) -> DataFrame:
-        """Trigger until the inbox is drained; the verdicts are recomputed after each."""
+        """Trigger until the inbox is drained; the verdicts reflect every micro-batch."""
         n = 0
         while max_triggers is None or n < max_triggers:
             n += 1
-            if self.log.trigger() == 0:
+            if self.trigger() == 0:
                 break
         return self.status()
 

@@ -19,9 +19,9 @@ from feedload.streaming.ingest import SliceMonitor, StagingLog, StreamLoader
 def stream_slice_status(spark: SparkSession, folder: str,
                         files_per_trigger: int | None = 1) -> DataFrame:
     """Slice verdicts after the exchange table has streamed in and drained."""
-    log = StagingLog(spark, table_path(folder, "exchange"), new_run_dir(spark, "slice_status"),
-                     files_per_trigger)
-    return SliceMonitor(log, table(spark, folder, "ledger")).run()
+    monitor = SliceMonitor(spark, table_path(folder, "exchange"), new_run_dir(spark, "slice_status"),
+                           table(spark, folder, "ledger"), files_per_trigger)
+    return monitor.run()
 
 
 def exchange_stream(spark: SparkSession, folder: str,

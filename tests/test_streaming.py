@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import scenario
 from compare import spark_rows
 from feedload.operators import reconcile
+from feedload.operators.envelope import data_rows
 from feedload.plans.loader import LEDGER
 from feedload.sources.store import TableStore
 from feedload.sources.tables import ddl
@@ -37,16 +38,16 @@ def test_monitor_survives_restart_without_double_counting(spark):
     inbox = f"{root}/inbox"
     parts = arrivals(env)
     drop_file(parts[0], inbox, "a")
-    first = SliceMonitor(StagingLog(spark, inbox, root, 1), scenario.empty_ledger(spark))
+    first = SliceMonitor(spark, inbox, root, scenario.empty_ledger(spark), 1)
     early = first.run()
     assert not all(r["is_ok"] for r in early.collect())  # batch 3 is partly there
 
     drop_file(parts[1], inbox, "b")
     drop_file(parts[2], inbox, "c")
-    # A new monitor on the same folders is a restart: it resumes from the checkpoint.
-    restarted = SliceMonitor(StagingLog(spark, inbox, root, 1), scenario.empty_ledger(spark))
+    # A new monitor on the same folders is a restart: it resumes from the checkpoints.
+    restarted = SliceMonitor(spark, inbox, root, scenario.empty_ledger(spark), 1)
     final = restarted.run()
-    assert restarted.log.rows().count() == env.count()
+    assert final.agg(F.sum("wf_cnt")).first()[0] == data_rows(env).count()
     assert spark_rows(final) == spark_rows(reconcile.check_input(env))
     assert all(r["is_ok"] for r in final.collect())
 
