@@ -25,14 +25,19 @@ def merge_latest(df: DataFrame, keys: Sequence[Column | str],
 
     ``order`` lists the version first, then the tie-breaks; all compare
     descending (greatest wins) and NULL is lowest.  Keys may be expressions.
-    Implemented as ``max(struct(order..., row))`` per key, a partial
-    aggregate, so hot keys are combined before the shuffle.
+    Implemented as ``max(struct(order..., rest of row))`` per key, a
+    partial aggregate, so hot keys are combined before the shuffle.
     """
     key_cols = [c.alias(f"_k{i}") for i, c in enumerate(_cols(keys))]
+    # Columns named in the order are carried once, as order fields; the rest of
+    # the row follows them, so the aggregation buffer holds each value once.
+    slots = {c: i for i, c in enumerate(order) if isinstance(c, str)}
+    rest = [c for c in df.columns if c not in slots]
     rank = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(_cols(order))],
-                    F.struct(*[F.col(c) for c in df.columns]).alias("_row"))
-    return (df.groupBy(*key_cols).agg(F.max(rank).alias("_best"))
-            .select("_best._row.*"))
+                    F.struct(*[F.col(c) for c in rest]).alias("_rest"))
+    picked = df.groupBy(*key_cols).agg(F.max(rank).alias("_best"))
+    return picked.select(*[(F.col(f"_best._o{slots[c]}") if c in slots
+                            else F.col(f"_best._rest.{c}")).alias(c) for c in df.columns])
 
 
 def merge_sum(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
