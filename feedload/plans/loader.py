@@ -187,7 +187,9 @@ def load_feed(store: TableStore, spec: FeedSpec, load_ts: dt.datetime, gates: st
             output_ok = _output_gate(merged_state(spec, store.read(target)), ledger, feed,
                                      load_ts, gates)
 
-    state = merged_state(spec, store.read(target))
+    # A compaction published the merged state itself, so the stored rows are read
+    # as they are; other modes store rows that need no merge.
+    state = store.read(target)
     loaded = state.filter(F.col("insert_time") == F.lit(load_ts).cast("timestamp_ntz"))
     audit_plan = ledger_ops.audit_rows(loaded.select(*spec.columns), feed, load_ts, elapsed,
                                        spec.columns)
