@@ -1,4 +1,4 @@
-"""Export and reload jobs: CSV round trip, aggregated export, feed folders, reference reload.
+"""Export and reload jobs: CSV round trip, aggregated export, feed folders, lookup reload.
 
 Each job writes under a fresh folder of the session's shared checkpoint
 folder and returns what it reads back.
@@ -66,7 +66,7 @@ def read_feed_partition(spark: SparkSession, folder: str, feed: str = EXPORT_FEE
                           wf_name=feed)
 
 
-# Literal rows of the reference reload: ids 31 to 40 named 'Reserve <id>'.
+# Literal rows of the lookup reload: ids 31 to 40 named 'Reserve <id>'.
 RESERVE_ROWS = [(i, f"Reserve {i}") for i in range(31, 41)]
 
 
@@ -77,7 +77,7 @@ def reload_departments(store: TableStore) -> None:
 
 
 def repeatable_reload(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
-    """Reference-table reload run ``runs`` times; the table is the same after each."""
+    """Lookup-table reload run ``runs`` times; the table is the same after each."""
     store = TableStore(spark, new_run_dir(spark, "repeatable_reload"))
     store.create("departments", ddl("departments"))
     store.append("departments", table(spark, folder, "departments"))

@@ -1,4 +1,4 @@
-"""JDBC source and sink for relational databases (PostgreSQL, ClickHouse, ...).
+"""JDBC source and sink for relational databases.
 
 Reads are partitioned on a numeric column so that each executor reads one
 range; writes overwrite the table and pass table-creation options through.

@@ -36,7 +36,7 @@ PAYLOADS = [
 ]
 
 
-def reference(text: str, name: str, ftype: str):
+def python_reader(text: str, name: str, ftype: str):
     """Read one field the way the loader documents it, in plain Python."""
     try:
         doc = json.loads(text)
@@ -82,13 +82,13 @@ def payloads(spark):
 
 
 @pytest.mark.parametrize("on_missing", ["default", "null"])
-def test_fields_match_reference_reader(payloads, on_missing):
+def test_fields_match_python_reader(payloads, on_missing):
     doc = parse_doc("wf_data")
     parsed = payloads.select("k", "wf_data", *[
         json_field(doc, name, ftype, on_missing).alias(name) for name, ftype in FIELDS])
     for row in parsed.collect():
         for name, ftype in FIELDS:
-            want = reference(row["wf_data"], name, ftype)
+            want = python_reader(row["wf_data"], name, ftype)
             if want is None and on_missing == "default":
                 want = DEFAULTS[ftype]
             assert row[name] == want, (row["wf_data"], name)
