@@ -7,7 +7,6 @@ import json
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedload.functions.json import json_field, parse_doc
 from feedload.operators.unpack import payload_defects, unpack_payload
@@ -132,4 +131,3 @@ def test_parse_counts_bytes_not_characters(spark):
     from feedload.functions.text import byte_length
     df = spark.createDataFrame([("é",), ("日本",), ("a",)], "s string")
     assert [r[0] for r in df.select(byte_length("s")).collect()] == [2, 6, 1]
-    assert F is not None
