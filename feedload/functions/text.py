@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,17 +11,43 @@ from pyspark.sql import types as T
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal from a datetime or its text, whatever the session zone.
+
+    The value is written as wall-clock text and cast, so no time zone is
+    applied on the way (a plain datetime literal would pass through one).
+    """
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if isinstance(value, dt.datetime):
+        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    elif isinstance(value, dt.date):
+        value = value.isoformat()
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def byte_length(col: Column | str) -> Column:
     """UTF-8 byte length as a 64-bit integer."""
     return F.octet_length(F.col(col) if isinstance(col, str) else col).cast("bigint")
 
 
+def ntz_text(col: Column) -> Column:
+    """A ``timestamp_ntz`` as 'YYYY-MM-DD HH:MM:SS' text, without any time zone.
+
+    Casting to text keeps the wall clock as stored; ``date_format`` would pass
+    the value through the session zone, which moves times inside a DST gap.
+    """
+    return F.substring(col.cast("timestamp_ntz").cast("string"), 1, 19)
+
+
 def render(col: Column, dtype: T.DataType) -> Column:
     """A value as plain text: numbers in decimal, timestamps to the second."""
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(dtype, T.TimestampNTZType):
+        return ntz_text(col)
+    if isinstance(dtype, T.TimestampType):
         return F.date_format(col, TIMESTAMP_FORMAT)
     if isinstance(dtype, T.DateType):
-        return F.date_format(col, "yyyy-MM-dd")
+        return col.cast("string")
     if isinstance(dtype, T.StringType):
         return col
     return col.cast("string")

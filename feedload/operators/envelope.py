@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedload import CONTROL_FEED, DECLARED
 from feedload.functions.json import json_field, parse_doc
-from feedload.functions.text import TIMESTAMP_FORMAT, byte_length, json_object, render
+from feedload.functions.text import byte_length, json_object, ntz_literal, ntz_text, render
 
 ENVELOPE_COLUMNS = ["wf_id", "wf_name", "wf_key", "wf_data"]
 
@@ -102,8 +102,7 @@ def seal_batches(env: DataFrame, sent_ts, elapsed: str = "0") -> DataFrame:
     manifest rows of the batch including itself, and its lengths roll up the
     slices.  Control rows carry the seal time as their ``wf_key``.
     """
-    sent = F.lit(sent_ts).cast("timestamp_ntz") if not isinstance(sent_ts, Column) else sent_ts
-    sent_text = F.date_format(sent, TIMESTAMP_FORMAT)
+    sent_text = ntz_text(ntz_literal(sent_ts))
     slices = build_manifest(env)
     batches = (slices.groupBy("wf_id")
                .agg((F.count(F.lit(1)) + 1).alias("cnt"),

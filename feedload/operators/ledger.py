@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from feedload import AUDITED, CONTROL_FEED, DECLARED
 from feedload.functions.json import json_field, parse_doc
-from feedload.functions.text import TIMESTAMP_FORMAT, byte_length, json_string_object, row_text
+from feedload.functions.text import (byte_length, json_string_object, ntz_literal, ntz_text,
+                                     row_text)
 from feedload.operators.envelope import control_rows, with_manifest
 from feedload.operators.merge import merge_latest
 
@@ -20,7 +21,7 @@ RECEIPT_FEED = "_CH_EXCHANGE"
 
 
 def _ts(value) -> Column:
-    return value if isinstance(value, Column) else F.lit(value).cast("timestamp_ntz")
+    return value if isinstance(value, Column) else ntz_literal(value)
 
 
 def manifest_ledger_rows(env: DataFrame, load_ts) -> DataFrame:
@@ -116,7 +117,7 @@ def archive_manifest(env: DataFrame, load_ts, elapsed: str = "0",
         ("time", F.lit(elapsed)), ("source", F.lit(source)), ("type", F.lit(AUDITED)))
     receipt_rows = receipts.select(
         _ts(load_ts).alias("insert_time"), "wf_id", F.lit(RECEIPT_FEED).alias("wf_name"),
-        F.date_format(_ts(load_ts), TIMESTAMP_FORMAT).alias("wf_key"), payload.alias("wf_data"))
+        ntz_text(_ts(load_ts)).alias("wf_key"), payload.alias("wf_data"))
     return archived.unionByName(receipt_rows)
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedload.functions.text import ntz_literal
 from feedload.functions.json import (DATE_TEXT, INTEGER_TEXT, SPARK_TYPES, TIMESTAMP_TEXT,
                                      field_problem, is_object, json_field, parse_doc)
 
@@ -26,7 +27,7 @@ def unpack_payload(env: DataFrame, feed: str, fields: Sequence[tuple[str, str]],
     doc = F.col("_doc")
     typed = [json_field(doc, name, ftype, on_missing).cast(SPARK_TYPES[ftype]).alias(name)
              for name, ftype in fields]
-    head = [] if load_ts is None else [F.lit(load_ts).cast("timestamp_ntz").alias("insert_time")]
+    head = [] if load_ts is None else [ntz_literal(load_ts).alias("insert_time")]
     out = rows.select(*head, *typed, F.col("wf_key"), F.col("wf_id"))
     return out.distinct() if distinct else out
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedload.functions.text import ntz_literal
 from feedload import CONTROL_FEED
 from feedload.operators import envelope, ledger as ledger_ops, reconcile
 from feedload.operators.merge import merge_latest
@@ -142,7 +143,7 @@ def archive_manifest(spark: SparkSession, folder: str, load_ts=None, elapsed: st
                                                         load_ts, elapsed, source))
     store.drop_partitions(STAGING, store.partitions(STAGING, wf_name=CONTROL_FEED))
     archived = store.read("archive")
-    return archived.filter(F.col("insert_time") == F.lit(load_ts).cast("timestamp_ntz"))
+    return archived.filter(F.col("insert_time") == ntz_literal(load_ts))
 
 
 def consume_feed(spark: SparkSession, folder: str, feed: str = POSTINGS_FEED,
@@ -204,7 +205,7 @@ def audit_load(spark: SparkSession, folder: str, load_ts=None, elapsed: str = "0
     """Audit rows of one load of the postings target, per batch and slice."""
     postings = table(spark, folder, "postings")
     load_ts = load_ts or latest_load_time(postings)
-    loaded = merge_postings(postings).filter(F.col("insert_time") == F.lit(load_ts))
+    loaded = merge_postings(postings).filter(F.col("insert_time") == ntz_literal(load_ts))
     return ledger_ops.audit_rows(loaded, POSTINGS_FEED, load_ts, elapsed, POSTINGS_COLUMNS)
 
 

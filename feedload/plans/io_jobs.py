@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedload.functions.text import ntz_literal
 from feedload import CONTROL_FEED
 from feedload.plans.context import next_load_time, table
 from feedload.session import new_run_dir
@@ -30,7 +31,7 @@ def aggregate_export(export: DataFrame, load_ts) -> DataFrame:
     """Total d per (a, b, c) with row counts; NULL is a group value of its own."""
     return (export.groupBy("a", "b", "c")
             .agg(F.count(F.lit(1)).alias("rows"), F.sum("d").alias("d_sum"))
-            .withColumn("insert_time", F.lit(load_ts).cast("timestamp_ntz")))
+            .withColumn("insert_time", ntz_literal(load_ts)))
 
 
 def export_aggregate(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:

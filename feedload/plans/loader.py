@@ -19,6 +19,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedload.functions.text import ntz_literal
 from feedload import AUDITED, CONTROL_FEED, DECLARED
 from feedload.operators import ledger as ledger_ops, reconcile
 from feedload.operators.envelope import control_rows
@@ -190,7 +191,7 @@ def load_feed(store: TableStore, spec: FeedSpec, load_ts: dt.datetime, gates: st
     # A compaction published the merged state itself, so the stored rows are read
     # as they are; other modes store rows that need no merge.
     state = store.read(target)
-    loaded = state.filter(F.col("insert_time") == F.lit(load_ts).cast("timestamp_ntz"))
+    loaded = state.filter(F.col("insert_time") == ntz_literal(load_ts))
     audit_plan = ledger_ops.audit_rows(loaded.select(*spec.columns), feed, load_ts, elapsed,
                                        spec.columns)
     # One audit row per loaded (batch, slice): small, so it is computed once
@@ -242,7 +243,7 @@ def register_manifests(store: TableStore, load_ts: dt.datetime, gates: str = "en
     newest = batches[-1]
     registered = merged.filter((F.col("type") == F.lit(DECLARED))
                                & (F.col("wf_id") == F.lit(newest))
-                               & (F.col("insert_time") == F.lit(load_ts).cast("timestamp_ntz")))
+                               & (F.col("insert_time") == ntz_literal(load_ts)))
     report = registered.agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.when(F.col("wf_name") == F.lit(CONTROL_FEED), F.col("cnt"))).alias("declared"))
