@@ -10,7 +10,7 @@ from feedload.plans.oracle import ORACLE_SQL
 
 NAMES = ["unpack_postings", "check_output", "audit_load", "load_summary", "register_manifest",
          "archive_manifest", "seal_postings", "export_aggregate", "late_slices",
-         "check_interval"]
+         "check_interval", "csv_round_trip", "load_append"]
 
 
 @pytest.mark.parametrize("name", NAMES)
