@@ -23,3 +23,20 @@ def test_job_ignores_session_zone(spark, tiny, name):
         spark.conf.set("spark.sql.session.timeZone", before)
     want = sql_rows(tiny, ORACLE_SQL[name])
     assert got == want, diff(got, want)
+
+
+def test_wall_clock_survives_a_daylight_saving_gap(spark):
+    import datetime as dt
+
+    from feedload.functions.text import ntz_literal, ntz_text
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on this day does not exist in New York; stored wall-clock time must stay.
+        row = spark.range(1).select(
+            ntz_literal(dt.datetime(2024, 3, 10, 2, 30, 5)).alias("t"),
+            ntz_text(ntz_literal("2024-03-10 02:30:05")).alias("s")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row["t"] == dt.datetime(2024, 3, 10, 2, 30, 5)
+    assert row["s"] == "2024-03-10 02:30:05"
