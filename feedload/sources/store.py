@@ -65,7 +65,10 @@ class TableStore:
         self.root = root.rstrip("/")
         self.database = database or f"feedload_{uuid.uuid4().hex[:10]}"
         self._partitioning: dict[str, list[str]] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        # The database folder lives beside its tables in the shared root, not in
+        # the driver's working directory.
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
+                  f"LOCATION {_quote(self.root + '/_database')}")
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
