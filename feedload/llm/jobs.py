@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedload.llm import decontamination, mixing, simhash, token_files, toxicity
+from feedload.llm import (decontamination, language, mixing, neighbours, pitman_yor,
+                          repeated_lines, simhash, token_files, toxicity, warc)
 from feedload.session import new_run_dir
 from feedload.sources.tables import read_table
 
@@ -15,6 +17,7 @@ from feedload.sources.tables import read_table
 MIX = {"weights": (3, 1, 2), "total": 1.5, "most": 2.0}
 SHINGLE_WORDS, MAX_BITS = 3, 2
 TOXIC_FROM = 0.3
+RUN_WORDS = 50
 END_ID = 1
 
 
@@ -106,3 +109,40 @@ def mix_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def write_corpus(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Write the documents as token-id files; returns what the files hold."""
     return _token_ids(spark, docs)
+
+
+def identify_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, from a model that a quarter of them took no part in."""
+    docs = read_table(spark, folder, "documents")
+    found = language.identify(F.col("text"), language.train(docs.filter(_part(4) != 2)), spark)
+    return docs.select("doc_id", (_part(4) == 2).alias("held_out"), found.alias("r")).select(
+        "doc_id", "held_out", F.col("r.lang").alias("lang_pred"), "r.score")
+
+
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable a language model finds every document, one in seven of them unseen."""
+    docs = read_table(spark, folder, "documents")
+    model = pitman_yor.PitmanYor(docs.filter(_part(7) != 2))
+    return model.score(docs).select(
+        "doc_id", (_part(7) == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one, among all."""
+    return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), "vec_id % 50 = 0")
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, read them back, and list the records found."""
+    path = new_run_dir(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), path,
+                        f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}")
+    return warc.read_chunks(spark, path, with_data=False).filter("last").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without runs of lines, 50 words or more, that an earlier document has."""
+    return repeated_lines.drop_repeated_runs(
+        read_table(spark, folder, "documents").select("doc_id", "text"), RUN_WORDS)
