@@ -102,6 +102,9 @@ class ArchiveReader:
         self.buffer += piece
         while True:
             if self.left is None:
+                # A payload that ends with a line break can leave one after a file's last record.
+                while self.buffer[:2] == b"\r\n":
+                    del self.buffer[:2]
                 head, found, _ = bytes(self.buffer).partition(b"\r\n\r\n")
                 if not found:
                     return
