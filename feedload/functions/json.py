@@ -40,16 +40,27 @@ def default_value(ftype: str) -> Column:
     """The loader default of a field type as a column."""
     return F.expr(DEFAULTS[ftype])
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 def parse_doc(text: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """Parse JSON text into a VARIANT; NULL when the text is not one valid document.
+
+    The parser stops at the end of the first document, so the text is parsed as
+    the only element of an array: whatever follows the document then breaks it.
+    Only a text with a closing bracket could end that array itself; such a text
+    must also parse as a member of an object.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull() & (
+        ~F.contains(text, F.lit("]"))
+        | F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}"))).isNotNull())
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def is_object(doc: Column) -> Column:

@@ -242,6 +242,10 @@ def check_constraints(df: DataFrame, not_null: Sequence[str],
             .unionByName(dupes))
 
 
+def _temporary_views(spark: SparkSession) -> set[str]:
+    return {r["viewName"] for r in spark.sql("SHOW VIEWS").collect() if r["isTemporary"]}
+
+
 def run_sql(spark: SparkSession, statements: Sequence[str], params: Mapping | None = None,
             tables: Mapping[str, DataFrame] | None = None, conf: Mapping[str, str] | None = None
             ) -> DataFrame:
@@ -250,7 +254,8 @@ def run_sql(spark: SparkSession, statements: Sequence[str], params: Mapping | No
     ``params`` bind ``:name`` markers.  ``tables`` are caller-supplied
     DataFrames registered as temporary views under their names for the run
     (each statement is analysed while they exist, so the returned DataFrame
-    keeps working afterwards).  ``conf`` applies for the run only.
+    keeps working afterwards); views that the statements create go too.
+    ``conf`` applies for the run only, so with it the result is computed at once.
     """
     if not statements:
         raise ValueError("no statements")
@@ -258,7 +263,7 @@ def run_sql(spark: SparkSession, statements: Sequence[str], params: Mapping | No
     for key, value in (conf or {}).items():
         previous[key] = spark.conf.get(key, None)
         spark.conf.set(key, value)
-    registered = []
+    registered, before = [], _temporary_views(spark)
     try:
         for name, frame in (tables or {}).items():
             frame.createOrReplaceTempView(name)
@@ -267,9 +272,9 @@ def run_sql(spark: SparkSession, statements: Sequence[str], params: Mapping | No
         for text in statements:
             used = {k: v for k, v in (params or {}).items() if f":{k}" in text}
             result = spark.sql(text, args=used or None)
-        return result
+        return result.checkpoint() if conf else result
     finally:
-        for name in registered:
+        for name in {*registered, *(_temporary_views(spark) - before)}:
             spark.catalog.dropTempView(name)
         for key, value in previous.items():
             if value is None:

@@ -126,10 +126,10 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_sql(spark: SparkSession, folder: str) -> DataFrame:
-    """A caller's SQL script: staged rows per feed and batch against the loaded target.
+    """A caller's SQL script: staged rows per feed and batch against declared and loaded ones.
 
     The first statement defines a view with a bound parameter; the second
-    joins it with a caller-supplied lookup of loaded rows per batch.
+    joins it with the ledger and a caller-supplied lookup of loaded rows per batch.
     """
     env, postings = table(spark, folder, "exchange"), table(spark, folder, "postings")
     loaded = postings.groupBy("wf_id").agg(F.count(F.lit(1)).alias("loaded_rows"))
@@ -137,9 +137,14 @@ def run_sql(spark: SparkSession, folder: str) -> DataFrame:
         "CREATE OR REPLACE TEMPORARY VIEW staged_batches AS "
         "SELECT wf_name, wf_id, count(*) AS staged_rows FROM staging "
         "WHERE wf_name <> :control GROUP BY wf_name, wf_id",
-        "SELECT s.wf_name, s.wf_id, s.staged_rows, "
+        "SELECT s.wf_name, s.wf_id, s.staged_rows, d.declared_rows, "
         "CASE WHEN s.wf_name = :feed THEN l.loaded_rows END AS loaded_rows "
-        "FROM staged_batches s LEFT JOIN loaded_batches l ON s.wf_id = l.wf_id",
+        "FROM staged_batches s LEFT JOIN loaded_batches l ON s.wf_id = l.wf_id "
+        "LEFT JOIN (SELECT wf_name, wf_id, sum(cnt) AS declared_rows FROM (SELECT DISTINCT "
+        "wf_name, wf_id, wf_data, cnt FROM ledger WHERE type = :declared) "
+        "GROUP BY wf_name, wf_id) d ON s.wf_name = d.wf_name AND s.wf_id = d.wf_id",
     ]
-    return checks.run_sql(spark, statements, {"control": CONTROL_FEED, "feed": POSTINGS_FEED},
-                          {"staging": env, "loaded_batches": loaded})
+    return checks.run_sql(
+        spark, statements,
+        {"control": CONTROL_FEED, "feed": POSTINGS_FEED, "declared": DECLARED},
+        {"staging": env, "loaded_batches": loaded, "ledger": table(spark, folder, "ledger")})

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedload.functions.text import ntz_literal
-from feedload import CONTROL_FEED
+from feedload import AUDITED, CONTROL_FEED
 from feedload.operators import envelope, ledger as ledger_ops, reconcile
 from feedload.operators.merge import merge_latest
 from feedload.operators.unpack import payload_defects as find_defects, unpack_payload
@@ -21,9 +21,11 @@ from feedload.plans.context import (POSTINGS_COLUMNS, POSTINGS_FEED, POSTINGS_FI
 from feedload.functions.json import SPARK_TYPES
 from feedload.operators.envelope import control_rows
 from feedload.plans.feeds import read_specs, spec_problems, target_schemas as layouts
-from feedload.plans.loader import STAGING, open_store, staged_batches
+from feedload.plans.loader import (LEDGER, STAGING, open_store, register_manifests,
+                                   staged_batches)
 from feedload.session import new_run_dir
 from feedload.sources.store import TableStore
+from feedload.sources.tables import ddl
 
 
 def build_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,10 +121,18 @@ def _identifier(name: str) -> bool:
 
 
 def register_manifest(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
-    """The ledger's next state after registering the staged manifests."""
+    """Register the staged manifests in the ledger and return its next state, merged.
+
+    The newest batch's manifest rows are counted against its batch manifest, and
+    the registered control rows leave staging.  Only those rows are staged here.
+    """
     env, ledger = table(spark, folder, "exchange"), table(spark, folder, "ledger")
     load_ts = load_ts or next_load_time(ledger)
-    return ledger_ops.register_manifest(env, ledger, load_ts)[1]
+    store = open_store(spark, new_run_dir(spark, "register_manifest"), control_rows(env), ledger)
+    register_manifests(store, load_ts, gates="report")
+    own_audit = ((F.col("type") == F.lit(AUDITED)) & (F.col("wf_name") == F.lit(CONTROL_FEED))
+                 & (F.col("insert_time") == ntz_literal(load_ts)))
+    return ledger_ops.merge_ledger(store.read(LEDGER).filter(~own_audit))
 
 
 ARCHIVE_DDL = "insert_time timestamp_ntz, wf_id bigint, wf_name string, wf_key string, wf_data string"
@@ -137,7 +147,7 @@ def archive_manifest(spark: SparkSession, folder: str, load_ts=None, elapsed: st
     """
     env, ledger = table(spark, folder, "exchange"), table(spark, folder, "ledger")
     load_ts = load_ts or next_load_time(ledger)
-    store = open_store(spark, new_run_dir(spark, "archive_manifest"), env, ledger)
+    store = open_store(spark, new_run_dir(spark, "archive_manifest"), control_rows(env), ledger)
     store.create("archive", ARCHIVE_DDL)
     store.append("archive", ledger_ops.archive_manifest(control_rows(store.read(STAGING)),
                                                         load_ts, elapsed, source))
@@ -202,11 +212,15 @@ def check_output(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
 
 
 def audit_load(spark: SparkSession, folder: str, load_ts=None, elapsed: str = "0") -> DataFrame:
-    """Audit rows of one load of the postings target, per batch and slice."""
+    """Audit one load of the postings target: rows per batch and slice, appended to a ledger."""
     postings = table(spark, folder, "postings")
     load_ts = load_ts or latest_load_time(postings)
     loaded = merge_postings(postings).filter(F.col("insert_time") == ntz_literal(load_ts))
-    return ledger_ops.audit_rows(loaded, POSTINGS_FEED, load_ts, elapsed, POSTINGS_COLUMNS)
+    store = TableStore(spark, new_run_dir(spark, "audit_load"))
+    store.create(LEDGER, ddl("ledger"))
+    store.append(LEDGER, ledger_ops.audit_rows(loaded, POSTINGS_FEED, load_ts, elapsed,
+                                               POSTINGS_COLUMNS))
+    return store.read(LEDGER)
 
 
 def load_summary(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:

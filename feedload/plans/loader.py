@@ -1,20 +1,19 @@
 """The loader: one feed end to end, and the whole import as one restartable run.
 
-Writes happen in a fixed order, target first, then ledger, then staging,
-so a stopped run can be repeated: the modes that rewrite (truncate,
-delete-and-insert, compaction) are replays of the same state, appends and
-additive merges skip batches the target already holds, and a batch that is
-already audited is only consumed.
+Every load is recorded before its first visible write: its time, the staged
+batches it takes and the version it publishes.  A load that finds an unfinished
+record of its feed completes that load first, step by step (target, ledger,
+staging), so a stopped run can simply be repeated in every mode.  The output
+check runs before the target changes, so a refused load leaves no trace.
 """
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +25,14 @@ from feedload.operators.envelope import control_rows
 from feedload.operators.loads import load_delete_insert, reject_empty_keys
 from feedload.operators.unpack import unpack_payload
 from feedload.plans.feeds import MODES, POLICIES, FeedSpec
-from feedload.sources.store import TableStore
+from feedload.sources.store import ARRIVAL, TableStore
 from feedload.sources.tables import ddl
 
 STAGING = "staging"
 LEDGER = "ledger"
+LOADS = "loads"
+LOADS_DDL = ("feed string, load_ts timestamp_ntz, batches array<bigint>, arrivals array<string>, "
+             "location string, finished boolean")
 GATE_MODES = ("enforce", "report", "off")
 
 
@@ -51,7 +53,17 @@ class LoadResult:
     input_failures: int | None = None
     output_ok: bool | None = None
     rejected: int = 0
-    skipped_batches: list[int] = field(default_factory=list)
+
+
+@dataclass
+class LoadRecord:
+    """What a load set out to do, kept until it is finished."""
+
+    feed: str
+    load_ts: dt.datetime
+    batches: list[int]
+    arrivals: list[str] | None
+    location: str | None = None
 
 
 def open_store(spark: SparkSession, root: str, staging: DataFrame, ledger: DataFrame,
@@ -105,111 +117,162 @@ def merged_state(spec: FeedSpec, rows: DataFrame) -> DataFrame:
 
 def staged_batches(store: TableStore, feed: str) -> list[int]:
     """Batch ids of a feed in staging, from the catalog's partition list (no scan)."""
-    return sorted(int(p["wf_id"]) for p in store.partitions(STAGING, wf_name=feed))
+    return sorted({int(p["wf_id"]) for p in store.partitions(STAGING, wf_name=feed)})
+
+
+def _note(store: TableStore, record: LoadRecord, finished: bool) -> None:
+    store.insert_rows(LOADS, [(record.feed, record.load_ts, record.batches, record.arrivals,
+                               record.location, finished)], LOADS_DDL)
+
+
+def _unfinished(store: TableStore, feed: str) -> LoadRecord | None:
+    """The feed's load that began but never finished, if there is one."""
+    rows = store.read(LOADS).filter(F.col("feed") == F.lit(feed)).groupBy("load_ts").agg(
+        F.bool_or("finished").alias("over"), F.count_if(~F.col("finished")).alias("begun"),
+        F.count_if("finished").alias("ended"), F.max_by(
+            F.struct("batches", "arrivals", "location"), ~F.col("finished")).alias("r"))
+    last = rows.filter(F.col("begun") > F.col("ended")).orderBy(F.desc("load_ts")).first()
+    if last is None:
+        return None
+    return LoadRecord(feed, last["load_ts"], last["r"]["batches"], last["r"]["arrivals"],
+                      last["r"]["location"])
 
 
 def load_feed(store: TableStore, spec: FeedSpec, load_ts: dt.datetime, gates: str = "enforce",
               elapsed: str = "0", batches: list[int] | None = None,
-              skip_loaded: bool = False, staging: DataFrame | None = None,
+              staging: DataFrame | None = None,
               consume: Callable[[str, list[int]], None] | None = None,
               lock: threading.Lock | None = None) -> LoadResult:
-    """Load one feed by its spec: check, create, write, check, audit, consume, summarise.
-
-    ``gates`` is 'enforce' (a failing input or output check stops the load;
-    the input check before any write, the output check before a rewritten
-    state is published), 'report' (checks run and are counted only) or
-    'off'.  The spec's own check flags switch each gate off.  With
-    ``skip_loaded``, appends and additive merges leave out batches the
-    target already holds, so a replay after a stop adds nothing twice;
-    without it an append adds every incoming row again.  ``staging`` and
-    ``consume`` replace the store's staging table and partition drop, for
-    loaders whose staging is an append-only log.  ``lock`` serialises the
-    writes to the shared ledger and staging when feeds load concurrently.
+    """Load one feed by its spec: check, create, write, audit, consume, summarise.
+
+    ``gates`` is 'enforce' (a failing input or output check stops the load
+    before the target changes), 'report' (checks run and are counted only) or
+    'off'.  The spec's own check flags switch each gate off.  If an earlier load
+    of the feed was stopped, it is completed first, under its own load time; what
+    else is staged then loads under ``load_ts``.  ``staging`` and ``consume``
+    replace the store's staging table and partition drop, for loaders whose
+    staging is an append-only log.  ``lock`` serialises the writes to shared
+    tables when feeds load concurrently.
     """
     if gates not in GATE_MODES:
         raise ValueError(f"gates must be one of {GATE_MODES}")
     _check_spec(spec)
-    spark = store.spark
-    feed = spec.feed
-    if batches is not None:
-        batches = sorted(batches)
-    elif staging is None:
-        batches = staged_batches(store, feed)
-    else:
-        batches = sorted(r[0] for r in staging.filter(F.col("wf_name") == F.lit(feed))
-                         .select("wf_id").distinct().collect())
-    staging = store.read(STAGING) if staging is None else staging
-    feed_rows = staging.filter((F.col("wf_name") == F.lit(feed)) & F.col("wf_id").isin(*batches))
-    ledger = store.read(LEDGER)
+    lock = lock or threading.Lock()
+    source = _Source(staging, consume)
+    with lock:
+        store.create(LOADS, LOADS_DDL)
+        stopped = _unfinished(store, spec.feed)
+    if stopped:
+        done = _load(store, spec, stopped, gates, elapsed, source, lock, resumed=True)
+        left = source.pending(store, spec.feed, batches)
+        if not spec.consume or not left.batches:
+            return done
+    record = source.pending(store, spec.feed, batches)
+    record.load_ts = load_ts
+    return _load(store, spec, record, gates, elapsed, source, lock, resumed=False)
 
-    input_failures = None
-    if spec.check_in:
-        declared = staging.filter(F.col("wf_name") == F.lit(CONTROL_FEED))
-        report = reconcile.check_input(feed_rows.unionByName(declared), ledger, feed)
-        input_failures = _gate(report, gates, f"{feed}: input check")
-
-    store.create(spec.target, spec.schema_ddl(),
-                 partition_by=["wf_key"] if spec.mode == "drop" else ())
-    incoming = unpack_payload(feed_rows, feed, spec.fields, load_ts)
-
-    skipped: list[int] = []
-    additive = spec.mode is None or spec.merge_policy in ("summing", "aggregating")
-    if skip_loaded and additive and batches:
-        held = {r[0] for r in store.read(spec.target).filter(F.col("wf_id").isin(*batches))
-                .select("wf_id").distinct().collect()}
-        skipped = sorted(held)
-        if skipped:
-            incoming = incoming.filter(~F.col("wf_id").isin(*skipped))
-
-    rejected = 0
-    output_ok = None
-    target = spec.target
-    if spec.mode in ("truncate", "delete", "optimize"):
-        stored = store.read(target)
-        if spec.mode == "truncate":
-            candidate = incoming
-        elif spec.mode == "delete":
-            candidate = load_delete_insert(stored, incoming, list(spec.key_cols))
+
+@dataclass
+class _Source:
+    """Where a feed's staged rows come from, and how they are taken away."""
+
+    staging: DataFrame | None
+    consume: Callable[[str, list[int]], None] | None
+
+    def pending(self, store: TableStore, feed: str, batches: list[int] | None) -> LoadRecord:
+        """The staged batches of a feed, or those of ``batches``, as they are now."""
+        if self.staging is not None:
+            found = batches if batches is not None else [
+                r[0] for r in self.staging.filter(F.col("wf_name") == F.lit(feed))
+                .select("wf_id").distinct().collect()]
+            return LoadRecord(feed, dt.datetime.min, sorted(found), None)
+        parts = [p for p in store.partitions(STAGING, wf_name=feed)
+                 if batches is None or int(p["wf_id"]) in batches]
+        return LoadRecord(feed, dt.datetime.min, sorted({int(p["wf_id"]) for p in parts}),
+                          sorted({p[ARRIVAL] for p in parts}))
+
+    def rows(self, store: TableStore, record: LoadRecord) -> DataFrame:
+        """The record's rows: later arrivals of the same batches are not among them."""
+        staging = self.staging if self.staging is not None else store.read(
+            STAGING, record.arrivals)
+        return staging.filter((F.col("wf_name") == F.lit(record.feed))
+                              & F.col("wf_id").isin(*record.batches))
+
+    def remove(self, store: TableStore, record: LoadRecord) -> None:
+        if self.consume is not None:
+            self.consume(record.feed, record.batches)
+        else:
+            store.drop_partitions(STAGING, [{"wf_name": record.feed, "wf_id": b, ARRIVAL: a}
+                                            for b in record.batches for a in record.arrivals])
+
+
+def _load(store: TableStore, spec: FeedSpec, record: LoadRecord, gates: str, elapsed: str,
+          source: _Source, lock: threading.Lock, resumed: bool) -> LoadResult:
+    """Carry a recorded load through; every step is left out or repeated safely if ``resumed``."""
+    feed, target, load_ts = spec.feed, spec.target, record.load_ts
+    ledger = store.read(LEDGER)
+    this_load = F.col("insert_time") == ntz_literal(load_ts)
+    versioned = spec.mode in ("truncate", "delete", "optimize")
+    store.create(target, spec.schema_ddl(),
+                 partition_by=spec.key_cols[:1] if spec.mode == "drop" else ())
+    input_failures, output_ok, rejected = None, None, 0
+    written = resumed and (
+        store.location(target).endswith(record.location.split(":")[-1]) if versioned
+        else spec.mode is None and not store.read(target).filter(this_load).isEmpty())
+    if not written:
+        feed_rows = source.rows(store, record)
+        if spec.check_in:
+            staging = source.staging if source.staging is not None else store.read(STAGING)
+            declared = staging.filter(F.col("wf_name") == F.lit(CONTROL_FEED))
+            report = reconcile.check_input(feed_rows.unionByName(declared), ledger, feed)
+            input_failures = _gate(report, gates, f"{feed}: input check")
+        incoming = unpack_payload(feed_rows, feed, spec.fields, load_ts)
+        if versioned:
+            stored = store.read(target)
+            if spec.mode == "truncate":
+                candidate = incoming
+            elif spec.mode == "delete":
+                candidate = load_delete_insert(stored, incoming, list(spec.key_cols))
+            else:
+                candidate = merged_state(spec, stored.unionByName(incoming.select(*stored.columns)))
+            record.location = store.stage(target, candidate)
+            loaded = store.read_staged(target, record.location)
         else:
-            candidate = merged_state(spec, stored.unionByName(incoming.select(*stored.columns)))
-        location = store.stage(target, candidate)
-        staged_state = store.read_staged(target, location)
+            loaded = incoming = store.checkpoint(incoming, feed)
         if spec.check_out:
-            output_ok = _output_gate(staged_state, ledger, feed, load_ts, gates)
-        store.publish(target, location)
-    else:
-        if spec.mode == "drop":
+            output_ok = _output_gate(loaded, ledger, feed, load_ts, gates)
+        with lock:
+            _note(store, record, finished=False)
+        if versioned:
+            store.publish(target, record.location)
+        elif spec.mode == "drop":
             accepted, bad = reject_empty_keys(incoming, spec.key_cols[0])
             rejected = bad.count()
+            if rejected:
+                # Rows that belong to no slice are kept aside, under the target's name.
+                store.create_like(f"{target}_rejected", incoming)
+                store.append(f"{target}_rejected", bad)
             store.replace_partitions(target, accepted)
         else:
             store.append(target, incoming)
-        if spec.check_out:
-            output_ok = _output_gate(merged_state(spec, store.read(target)), ledger, feed,
-                                     load_ts, gates)
 
     # A compaction published the merged state itself, so the stored rows are read
     # as they are; other modes store rows that need no merge.
     state = store.read(target)
-    loaded = state.filter(F.col("insert_time") == ntz_literal(load_ts))
-    audit_plan = ledger_ops.audit_rows(loaded.select(*spec.columns), feed, load_ts, elapsed,
-                                       spec.columns)
-    # One audit row per loaded (batch, slice): small, so it is computed once
-    # and kept, instead of re-merging the target for every later use.
-    audit = spark.createDataFrame(audit_plan.collect(), audit_plan.schema)
-    with lock or contextlib.nullcontext():
-        store.append(LEDGER, audit)
-        if spec.consume and batches:
-            if consume is not None:
-                consume(feed, batches)
-            else:
-                store.drop_partitions(STAGING, [{"wf_name": feed, "wf_id": b}
-                                                for b in batches])
+    own_audit = this_load & (F.col("type") == F.lit(AUDITED)) & (F.col("wf_name") == F.lit(feed))
+    with lock:
+        if not resumed or store.read(LEDGER).filter(own_audit).isEmpty():
+            store.append(LEDGER, ledger_ops.audit_rows(
+                state.filter(this_load).select(*spec.columns), feed, load_ts, elapsed,
+                spec.columns))
+        if spec.consume and record.batches:
+            source.remove(store, record)
+        _note(store, record, finished=True)
     return LoadResult(feed=feed, target=target, mode=spec.mode, load_ts=load_ts,
-                      batches=batches, state=state,
-                      summary=ledger_ops.load_summary(state, load_ts), audit=audit,
-                      input_failures=input_failures, output_ok=output_ok, rejected=rejected,
-                      skipped_batches=skipped)
+                      batches=record.batches, state=state,
+                      summary=ledger_ops.load_summary(state, load_ts),
+                      audit=store.read(LEDGER).filter(own_audit),
+                      input_failures=input_failures, output_ok=output_ok, rejected=rejected)
 
 
 def _output_gate(state: DataFrame, ledger: DataFrame, feed: str, load_ts, gates: str):
@@ -232,11 +295,11 @@ def register_manifests(store: TableStore, load_ts: dt.datetime, gates: str = "en
     newest registered batch must have as many declared rows as its batch
     manifest counts.  Returns the number of batches registered.
     """
-    staging = store.read(STAGING)
-    control = control_rows(staging)
-    batches = sorted(r[0] for r in control.select("wf_id").distinct().collect())
+    parts = store.partitions(STAGING, wf_name=CONTROL_FEED)
+    batches = sorted({int(p["wf_id"]) for p in parts})
     if not batches:
         return 0
+    control = control_rows(store.read(STAGING, {p[ARRIVAL] for p in parts}))
     new_rows = store.checkpoint(ledger_ops.manifest_ledger_rows(control, load_ts), "manifests")
     store.append(LEDGER, new_rows)
     merged = ledger_ops.merge_ledger(store.read(LEDGER))
@@ -251,7 +314,7 @@ def register_manifests(store: TableStore, load_ts: dt.datetime, gates: str = "en
     _gate(report, gates, "manifest registration")
     store.append(LEDGER, ledger_ops.audit_rows(new_rows, CONTROL_FEED, load_ts, elapsed,
                                                ledger_ops.LEDGER_COLUMNS))
-    store.drop_partitions(STAGING, [{"wf_name": CONTROL_FEED, "wf_id": b} for b in batches])
+    store.drop_partitions(STAGING, parts)
     return len(batches)
 
 
@@ -262,9 +325,10 @@ def run_exchange(store: TableStore, specs: dict[str, FeedSpec], spec_table: Data
 
     Before any write, specs are validated: with ``on_spec_problem='stop'``
     a routed feed with a problem stops the run, with ``'skip'`` only that
-    feed is refused.  When staging has no control rows (a resumed run) and
-    the ledger already declares every staged batch, the batch check is
-    skipped and declarations come from the ledger.  Up to ``parallelism``
+    feed is refused.  When staging has no control rows (a resumed run), the
+    batch check is skipped and declarations come from the ledger.  A batch with
+    no manifest in either place is held: it stays in staging, and the rest of
+    its feeds loads.  Up to ``parallelism``
     feeds load at a time.  Returns one report row per staged data feed.
     """
     spark = store.spark
@@ -280,14 +344,11 @@ def run_exchange(store: TableStore, specs: dict[str, FeedSpec], spec_table: Data
                                 + ",".join(sorted(bad_routed)), 0, None, None)
                                for f, (routed, mode) in sorted(routes.items())])
 
-    resume = reconcile.resume_state(staging, store.read(LEDGER))
-    has_control = resume.filter(F.col("has_control")).limit(1).count() > 0
-    if has_control:
+    resume = reconcile.resume_state(staging, store.read(LEDGER)).collect()
+    held = {r["wf_id"] for r in resume if r["action"] == "hold"}
+    if any(r["has_control"] for r in resume):
         _gate(reconcile.check_batches(staging), gates, "batch check", allow_empty=False)
         register_manifests(store, load_ts, gates)
-    elif resume.filter(F.col("action") == F.lit("hold")).limit(1).count() > 0:
-        return _report(spark, [(f, routed, mode, "held: batches without manifests", 0, None, None)
-                               for f, (routed, mode) in sorted(routes.items())])
 
     lock = threading.Lock()
 
@@ -297,9 +358,11 @@ def run_exchange(store: TableStore, specs: dict[str, FeedSpec], spec_table: Data
         if feed_name in problems:
             return (feed_name, True, mode, "refused: " + ",".join(problems[feed_name]), 0,
                     None, None)
+        ready = [b for b in staged_batches(store, feed_name) if b not in held]
+        if not ready:
+            return (feed_name, True, mode, "held: batches without manifests", 0, None, None)
         try:
-            result = load_feed(store, specs[feed_name], load_ts, gates, skip_loaded=True,
-                               lock=lock)
+            result = load_feed(store, specs[feed_name], load_ts, gates, batches=ready, lock=lock)
         except LoadRefused as err:
             return (feed_name, True, mode, f"refused: {err}", 0, None, None)
         loaded = result.audit.agg(F.sum("cnt")).first()[0] or 0
@@ -348,18 +411,10 @@ def replay_batches(store: TableStore, spec: FeedSpec, first_load_ts: dt.datetime
             continue
         if stop_after is not None and len(results) >= stop_after:
             break
-        results.append(load_feed(store, spec, load_ts, gates, batches=[batch],
-                                 skip_loaded=True))
+        results.append(load_feed(store, spec, load_ts, gates, batches=[batch]))
         load_ts = load_ts + step
     return results
 
 
-def with_gates(spec: FeedSpec, check_in: bool | None = None,
-               check_out: bool | None = None) -> FeedSpec:
-    """A copy of a spec with its input or output check switched."""
-    return replace(spec, check_in=spec.check_in if check_in is None else check_in,
-                   check_out=spec.check_out if check_out is None else check_out)
-
-
 __all__ = ["LoadRefused", "LoadResult", "open_store", "load_feed", "register_manifests",
-           "run_exchange", "replay_batches", "with_gates", "merged_state"]
+           "run_exchange", "replay_batches", "merged_state"]

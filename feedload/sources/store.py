@@ -10,8 +10,8 @@ reader of the current state may still need:
                         (``ALTER TABLE ... SET LOCATION``).  A stop midway
                         leaves the old state readable; older versions stay on
                         storage for recovery.
-* ``replace_partitions`` dynamic partition overwrite: only partitions present
-                        in the new rows are rewritten.
+* ``replace_partitions`` adds the new rows as partitions of their own, then
+                        takes the ones they replace out of the catalog.
 * ``drop_partitions``   removes partitions from the table (catalog metadata);
                         their files are left where they are.
 
@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,24 +40,18 @@ def _unescape(text: str) -> str:
     return unquote(text)
 
 
-@contextmanager
-def scoped_conf(spark: SparkSession, settings: Mapping[str, str]):
-    """Apply session settings for the duration of a block."""
-    previous = {k: spark.conf.get(k, None) for k in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+# Last partition column of every partitioned table: names the write that added the rows.
+ARRIVAL = "_arrival"
 
 
 class TableStore:
-    """Named tables of one catalog database rooted at a shared folder."""
+    """Named tables of one catalog database rooted at a shared folder.
+
+    Every write to a partitioned table adds partitions of its own, told apart by
+    a hidden column.  A partition that was dropped therefore never shows its old
+    files again, and rows that arrive while a reader works stay apart from those
+    it has read.
+    """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
@@ -99,7 +92,9 @@ class TableStore:
                 parts.append(piece + (f" COMMENT {_quote(note)}" if note else ""))
             cols = ", ".join(parts)
         location = f"{self.root}/{table}/base" if partition_by else self._new_location(table)
-        partitioned = (f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})"
+        if partition_by:
+            cols += f", `{ARRIVAL}` string"
+        partitioned = (f" PARTITIONED BY ({', '.join(f'`{c}`' for c in [*partition_by, ARRIVAL])})"
                        if partition_by else "")
         self.spark.sql(f"CREATE TABLE {self.name(table)} ({cols}) USING parquet{partitioned} "
                        f"LOCATION {_quote(location)}")
@@ -109,8 +104,21 @@ class TableStore:
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
         self.create(table, ddl, partition_by)
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.name(table))
+    def read(self, table: str, arrivals: Iterable[str] | None = None) -> DataFrame:
+        """A table's rows, or those that some writes added.
+
+        Partition texts are never null; Spark stores an empty one as null, which
+        is read back as empty.
+        """
+        df = self.spark.table(self.name(table))
+        parts = self.partition_columns(table)
+        if not parts:
+            return df
+        if arrivals is not None:
+            df = df.filter(F.col(ARRIVAL).isin(*arrivals))
+        return df.select(*[
+            F.coalesce(F.col(c), F.lit("")).alias(c) if c in parts and t == "string" else F.col(c)
+            for c, t in df.dtypes if c != ARRIVAL])
 
     def columns(self, table: str) -> list[str]:
         return self.read(table).columns
@@ -120,7 +128,7 @@ class TableStore:
         if table not in self._partitioning:
             self._partitioning[table] = [
                 c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}")
-                if c.isPartition]
+                if c.isPartition and c.name != ARRIVAL]
         return self._partitioning[table]
 
     def _ordered(self, table: str, df: DataFrame) -> DataFrame:
@@ -137,9 +145,13 @@ class TableStore:
         parts = self.partition_columns(table)
         return out.hint("rebalance", *parts) if parts else out
 
-    def append(self, table: str, df: DataFrame) -> None:
-        """Add rows (matched to the table's columns by name)."""
-        self._ordered(table, df).write.insertInto(self.name(table))
+    def append(self, table: str, df: DataFrame) -> str:
+        """Add rows (matched to the table's columns by name); returns the name of this write."""
+        arrival, rows = uuid.uuid4().hex[:12], self._ordered(table, df)
+        if self.partition_columns(table):
+            rows = rows.withColumn(ARRIVAL, F.lit(arrival))
+        rows.write.insertInto(self.name(table))
+        return arrival
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Make ``df`` the table's whole content, atomically for readers.
@@ -170,9 +182,22 @@ class TableStore:
         self.spark.catalog.refreshTable(self.name(table))
 
     def replace_partitions(self, table: str, df: DataFrame) -> None:
-        """Overwrite only the partitions that ``df`` has rows for."""
-        with scoped_conf(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-            self._ordered(table, df).write.insertInto(self.name(table), overwrite=True)
+        """Put ``df`` in the place of all partitions that it has rows for.
+
+        The new rows are written first and the old partitions then leave the
+        catalog, so no session setting is touched and writes to other tables may
+        go on at the same time.  Repeating a stopped call completes it.
+        """
+        arrival, keys = self.append(table, df), self.partition_columns(table)
+        listed = self.partitions(table)
+        new = {tuple(p[k] for k in keys) for p in listed if p[ARRIVAL] == arrival}
+        self.drop_partitions(table, [p for p in listed if p[ARRIVAL] != arrival
+                                     and tuple(p[k] for k in keys) in new])
+
+    def location(self, table: str) -> str:
+        """The folder that an unpartitioned table's current version lies in."""
+        rows = self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)}")
+        return rows.filter(F.col("col_name") == "Location").first()["data_type"]
 
     def partitions(self, table: str, **values) -> list[dict[str, str]]:
         """Partition values from the catalog (no data is read), optionally filtered."""
@@ -188,8 +213,15 @@ class TableStore:
         return out
 
     def drop_partitions(self, table: str, specs: Iterable[Mapping[str, object]]) -> None:
-        """Remove partitions, each given as {column: value}; missing ones are ignored."""
+        """Remove partitions, each given as {column: value}; missing ones are ignored.
+
+        Specs that don't name a write remove what all writes have added.
+        """
         specs = list(specs)
+        if specs and ARRIVAL not in specs[0]:
+            keys = list(specs[0])
+            wanted = {tuple(str(s[k]) for k in keys) for s in specs}
+            specs = [p for p in self.partitions(table) if tuple(p[k] for k in keys) in wanted]
         for start in range(0, len(specs), 200):
             chunk = specs[start:start + 200]
             parts = ", ".join("PARTITION (" + ", ".join(f"`{k}` = {_quote(v)}"

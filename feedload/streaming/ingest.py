@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from feedload import CONTROL_FEED
+from feedload.functions.text import ntz_literal
 from feedload.operators import reconcile
 from feedload.operators.envelope import data_rows, slice_declarations
 from feedload.plans.feeds import FeedSpec
@@ -192,28 +193,38 @@ class StreamLoader:
         self.log = log
         self.store = store
         self.spec = spec
-        store.create(CONSUMED, "wf_name string, wf_id bigint, consumed_at timestamp_ntz")
+        store.create(CONSUMED, 
+                     "wf_name string, wf_id bigint, wf_key string, consumed_at timestamp_ntz")
 
     def staging(self) -> DataFrame:
-        """The staging log without the batches already loaded and consumed."""
-        consumed = self.store.read(CONSUMED).select("wf_name", "wf_id")
-        return self.log.rows().join(consumed, ["wf_name", "wf_id"], "left_anti")
+        """The staging log without the slices already loaded and consumed."""
+        slices = ["wf_name", "wf_id", "wf_key"]
+        return self.log.rows().join(self.store.read(CONSUMED).select(*slices), slices, "left_anti")
 
-    def _consume(self, load_ts: dt.datetime):
+    def _consume(self, staged: DataFrame, load_ts: dt.datetime):
         def record(feed: str, batches: list[int]) -> None:
-            self.store.insert_rows(CONSUMED, [(feed, b, load_ts) for b in batches])
+            slices = staged.filter((F.col("wf_name") == F.lit(feed)) & F.col("wf_id").isin(*batches))
+            self.store.append(CONSUMED, slices.select("wf_name", "wf_id", "wf_key").distinct()
+                              .withColumn("consumed_at", ntz_literal(load_ts)))
         return record
 
     def load_ready(self, load_ts: dt.datetime, gates: str = "off") -> LoadResult | None:
-        """Load every complete batch of the feed staged so far; None when there is none."""
-        staged = self.staging()
-        ready = sorted(r[0] for r in complete_batches(
-            staged.filter(F.col("wf_name").isin(self.spec.feed, CONTROL_FEED)),
-            self.store.read(LEDGER), self.spec.feed).collect())
+        """Load what complete batches of the feed have to load; None when there is nothing.
+
+        A batch counts with all its slices, loaded ones too.  When a further
+        slice and its manifest row arrive later, the batch is complete again
+        and that slice loads.
+        """
+        staged, own = self.staging(), F.col("wf_name") == F.lit(self.spec.feed)
+        complete = complete_batches(
+            self.log.rows().filter(own | (F.col("wf_name") == F.lit(CONTROL_FEED))),
+            self.store.read(LEDGER), self.spec.feed)
+        waiting = staged.filter(own).select("wf_id").distinct()
+        ready = sorted(r[0] for r in complete.join(waiting, "wf_id").select("wf_id").collect())
         if not ready:
             return None
         return load_feed(self.store, self.spec, load_ts, gates, batches=ready, staging=staged,
-                         consume=self._consume(load_ts))
+                         consume=self._consume(staged, load_ts))
 
     def run(self, first_load_ts: dt.datetime, step: dt.timedelta = dt.timedelta(seconds=1),
             gates: str = "off", max_triggers: int | None = None) -> list[LoadResult]:

@@ -1,8 +1,7 @@
-"""A small exchange built from its own rows: four batches of four feeds.
+"""A small exchange made up for the tests: three batches of four feeds of a weather service.
 
-Each slice holds nine rows, n = 0..8; in batch k the numeric field is n * k.
-Feed tb_tmp1 is upserted by id, tb_tmp2 replaces slices by partition,
-tb_tmp3 deletes and inserts slices, and tb_tmp4 has no spec.
+``sensors`` is upserted by id, ``readings`` replaces slices by partition,
+``tariffs`` deletes and inserts slices, and ``remarks`` has no spec.
 """
 
 from __future__ import annotations
@@ -16,40 +15,42 @@ from feedload.operators.envelope import pack_envelope, seal_batches
 from feedload.plans.feeds import read_specs
 from feedload.sources.tables import ddl
 
-DAY = dt.date(2024, 1, 1)
-STAMP = "2024-01-01 10:00:00"
-SEAL_TS = dt.datetime(2024, 1, 1, 12, 0, 0)
-LOAD_TS = dt.datetime(2024, 1, 1, 13, 0, 0)
-
-# (feed, [(batch, day offset of its slice key)], id is numeric)
-FEEDS = [
-    ("tb_tmp1", [(1, 1), (2, 2), (3, 3), (4, 4)], True),
-    ("tb_tmp2", [(1, 1), (2, 2), (3, 4)], False),
-    ("tb_tmp3", [(1, 1), (2, 2), (3, 3)], True),
-    ("tb_tmp4", [(1, 4), (2, 5), (3, 6)], True),
-]
+SEAL_TS = dt.datetime(2031, 5, 20, 6, 30, 0)
+LOAD_TS = dt.datetime(2031, 5, 20, 7, 0, 0)
+
+# Per feed, what each (batch, slice) holds: the numbers of its rows.
+FEEDS = {
+    "sensors": {(11, "2031-05-02"): range(100, 106), (12, "2031-05-03"): range(103, 108),
+                (14, "2031-05-07"): range(107, 111)},
+    "readings": {(11, "2031-05-02"): range(1, 8), (12, "2031-05-06"): range(40, 43)},
+    "tariffs": {(11, "2031-05-01"): range(5), (14, "2031-05-04"): range(20, 22)},
+    "remarks": {(12, "2031-05-03"): range(3)},
+}
+DATA_ROWS = sum(len(rows) for slices in FEEDS.values() for rows in slices.values())
+SLICES = sum(len(slices) for slices in FEEDS.values())
+BATCHES = (11, 12, 14)
+
+
+def rows_of(feed: str, batch: int | None = None) -> int:
+    return sum(len(rows) for (b, _), rows in FEEDS[feed].items() if batch in (None, b))
 
 
-def key(offset: int) -> str:
-    return (DAY + dt.timedelta(days=offset)).isoformat()
+def feeds_in(batch: int) -> int:
+    return sum(any(b == batch for b, _ in slices) for slices in FEEDS.values())
 
 
 def data_envelope(spark: SparkSession) -> DataFrame:
-    """The unsealed data rows of all four feeds."""
-    frames = []
-    for feed, batches, numeric in FEEDS:
-        rows = [(k, key(off), n * k) for k, off in batches for n in range(9)]
-        df = spark.createDataFrame(rows, "k bigint, slice string, num int")
-        if numeric:
-            typed = df.select("k", "slice", F.col("num").alias("id"), F.lit(STAMP).alias("value"))
-        else:
-            typed = df.select("k", "slice",
-                              F.lit(STAMP).cast("timestamp_ntz").alias("id"),
-                              F.col("num").alias("value"))
-        frames.append(pack_envelope(typed, feed, "k", "slice", ["id", "value"]))
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
+    """The unsealed data rows of all feeds."""
+    out = None
+    for feed, slices in FEEDS.items():
+        rows = [(batch, key, n) for (batch, key), numbers in slices.items() for n in numbers]
+        df = spark.createDataFrame(rows, "batch bigint, slice string, num int")
+        fields = (["taken_at", "degrees"] if feed == "readings" else ["num", "label"])
+        df = df.select("batch", "slice", "num", F.concat(F.lit("no. "), "num").alias("label"),
+                       F.lit("2031-05-19 23:15:00").cast("timestamp_ntz").alias("taken_at"),
+                       F.col("num").alias("degrees"))
+        packed = pack_envelope(df, feed, "batch", "slice", fields)
+        out = packed if out is None else out.unionByName(packed)
     return out
 
 
@@ -58,16 +59,12 @@ def sealed(spark: SparkSession) -> DataFrame:
 
 
 SPEC_ROWS = [
-    ("tb_tmp1", "gp_tb_tmp1", "optimize", ["id"], "replacing", "wf_id", None,
-     ["id", "value"], ["int", "string"], True, True, True),
-    ("tb_tmp2", "gp_tb_tmp2", "drop", ["wf_key"], None, None, None,
-     ["id", "value"], ["timestamp", "int"], True, True, True),
-    ("tb_tmp3", "gp_tb_tmp3", "delete", ["wf_key"], None, None, None,
-     ["id", "value"], ["int", "string"], True, True, True),
-    ("_gp_exchange", "gp__gp_exchange", "optimize",
-     ["wf_id", "wf_name", "wf_key", "type", "manifest_wf_key"], "replacing", "insert_time", None,
-     ["type", "wf_name", "cnt", "sum_len", "wf_data"], ["string", "string", "long", "long",
-                                                        "string"], False, True, True),
+    ("sensors", "sensor_list", "optimize", ["num"], "replacing", "wf_id", None,
+     ["num", "label"], ["int", "string"], True, True, True),
+    ("readings", "reading_log", "drop", ["wf_key"], None, None, None,
+     ["taken_at", "degrees"], ["timestamp", "int"], True, True, True),
+    ("tariffs", "tariff_list", "delete", ["wf_key"], None, None, None,
+     ["num", "label"], ["int", "string"], True, True, True),
 ]
 
 

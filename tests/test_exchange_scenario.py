@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,51 +23,52 @@ def env(spark):
 
 
 def test_sealed_envelope_counts(env):
-    assert env.count() == 134
-    assert data_rows(env).count() == 117
+    assert data_rows(env).count() == scenario.DATA_ROWS
     manifests = with_manifest(control_rows(env), "default", "m_wf_name")
-    assert manifests.filter(F.col("m_wf_name") != CONTROL_FEED).count() == 13
-    assert manifests.filter(F.col("m_wf_name") == CONTROL_FEED).count() == 4
+    assert manifests.filter(F.col("m_wf_name") != CONTROL_FEED).count() == scenario.SLICES
+    assert manifests.filter(F.col("m_wf_name") == CONTROL_FEED).count() == len(scenario.BATCHES)
 
 
 def test_batch_check_passes(env):
     rows = {r["wf_id"]: r for r in reconcile.check_batches(env).collect()}
-    assert [rows[k]["wf_cnt"] for k in (1, 2, 3, 4)] == [5, 5, 5, 2]
-    assert [rows[k]["chk_cnt"] for k in (1, 2, 3, 4)] == [5, 5, 5, 2]
-    assert [rows[k]["chk_row"] for k in (1, 2, 3, 4)] == [41, 41, 41, 11]
-    assert all(r["is_ok"] for r in rows.values())
+    assert set(rows) == set(scenario.BATCHES)
+    for batch, row in rows.items():
+        feeds = scenario.feeds_in(batch) + 1
+        assert row["is_ok"] and row["wf_cnt"] == row["chk_cnt"] == feeds
+        assert row["chk_row"] == feeds + sum(scenario.rows_of(f, batch) for f in scenario.FEEDS)
 
 
-def test_input_check_passes_with_nine_rows(env):
+def test_input_check_passes(env):
     rows = reconcile.check_input(env).collect()
-    assert len(rows) == 13
-    assert all(r["is_ok"] and r["wf_cnt"] == 9 for r in rows)
+    assert {(r["wf_name"], r["wf_id"]): r["wf_cnt"] for r in rows if r["is_ok"]} == {
+        (feed, batch): len(numbers) for feed, slices in scenario.FEEDS.items()
+        for (batch, _), numbers in slices.items()}
 
 
 def test_removed_row_fails_input_check_only(env):
-    victim = F.col("wf_data") == '{"id":4,"value":"2024-01-01 10:00:00"}'
-    damaged = env.filter(~((F.col("wf_name") == "tb_tmp1") & (F.col("wf_id") == 1) & victim))
+    victim = F.col("wf_data") == '{"num":102,"label":"no. 102"}'
+    damaged = env.filter(~((F.col("wf_name") == "sensors") & victim))
     assert all(r["is_ok"] for r in reconcile.check_batches(damaged).collect())
     bad = [r for r in reconcile.check_input(damaged).collect() if not r["is_ok"]]
     assert [(r["wf_id"], r["wf_name"], r["wf_cnt"], r["chk_cnt"]) for r in bad] == [
-        (1, "tb_tmp1", 8, 9)]
+        (11, "sensors", 5, 6)]
 
 
 def test_removed_feed_fails_batch_check(env):
-    damaged = env.filter(~((F.col("wf_name") == "tb_tmp3") & (F.col("wf_id") == 2)))
+    damaged = env.filter(~((F.col("wf_name") == "readings") & (F.col("wf_id") == 12)))
     verdicts = {r["wf_id"]: r["is_ok"] for r in reconcile.check_batches(damaged).collect()}
-    assert verdicts == {1: True, 2: False, 3: True, 4: True}
+    assert verdicts == {11: True, 12: False, 14: True}
     slices = {(r["wf_id"], r["wf_name"]) for r in reconcile.check_input(damaged).collect()}
-    assert (2, "tb_tmp3") not in slices
+    assert (12, "readings") not in slices
 
 
 def test_removed_manifest_row_gives_zero_declared(env):
     manifests = with_manifest(env, "default", "m_wf_name")
-    damaged = manifests.filter(~((F.col("wf_name") == CONTROL_FEED) & (F.col("wf_id") == 3)
-                                 & (F.col("m_wf_name") == "tb_tmp2"))).drop("m_wf_name")
+    damaged = manifests.filter(~((F.col("wf_name") == CONTROL_FEED) & (F.col("wf_id") == 14)
+                                 & (F.col("m_wf_name") == "tariffs"))).drop("m_wf_name")
     assert all(r["is_ok"] for r in reconcile.check_batches(damaged).collect())
     bad = [r for r in reconcile.check_input(damaged).collect() if not r["is_ok"]]
-    assert [(r["wf_id"], r["wf_name"], r["chk_cnt"]) for r in bad] == [(3, "tb_tmp2", 0)]
+    assert [(r["wf_id"], r["wf_name"], r["chk_cnt"]) for r in bad] == [(14, "tariffs", 0)]
 
 
 def test_no_control_rows_gives_empty_batch_report(env):
@@ -78,24 +80,24 @@ def test_no_control_rows_gives_empty_batch_report(env):
 
 def test_doubled_batch_manifest_fails(env):
     manifests = with_manifest(env, "default", "m_wf_name")
-    batch_row = manifests.filter((F.col("wf_name") == CONTROL_FEED) & (F.col("wf_id") == 1)
+    batch_row = manifests.filter((F.col("wf_name") == CONTROL_FEED) & (F.col("wf_id") == 11)
                                  & (F.col("m_wf_name") == CONTROL_FEED)).drop("m_wf_name")
     rows = {r["wf_id"]: r for r in reconcile.check_batches(env.unionByName(batch_row)).collect()}
-    assert rows[1]["wf_cnt"] == 10 and not rows[1]["is_ok"]
+    assert rows[11]["wf_cnt"] == 8 and not rows[11]["is_ok"]
 
 
 def test_two_slices_of_one_feed(spark, env):
-    extra = env.filter((F.col("wf_name") == "tb_tmp1") & (F.col("wf_id") == 4)).withColumn(
-        "wf_key", F.lit("2023-12-01"))
+    extra = env.filter((F.col("wf_name") == "sensors") & (F.col("wf_id") == 14)).withColumn(
+        "wf_key", F.lit("2031-04-11"))
     extra_sealed = env.unionByName(extra)
-    # The batch manifest of batch 4 now declares three manifest rows.
-    fixed = (extra_sealed.filter(~((F.col("wf_name") == CONTROL_FEED) & (F.col("wf_id") == 4)))
+    # The batch manifest of batch 14 now declares one manifest row more.
+    fixed = (extra_sealed.filter(~((F.col("wf_name") == CONTROL_FEED) & (F.col("wf_id") == 14)))
              .unionByName(scenario.seal_batches(
-                 data_rows(extra_sealed).filter(F.col("wf_id") == 4), scenario.SEAL_TS)
+                 data_rows(extra_sealed).filter(F.col("wf_id") == 14), scenario.SEAL_TS)
                  .filter(F.col("wf_name") == CONTROL_FEED)))
     by_feed = {r["wf_id"]: r["is_ok"] for r in reconcile.check_batches(fixed).collect()}
     by_slice = {r["wf_id"]: r["is_ok"] for r in reconcile.check_batches(fixed, "slice").collect()}
-    assert by_feed[4] is False and by_slice[4] is True
+    assert by_feed[14] is False and by_slice[14] is True
 
 
 def _store(spark, env):
@@ -103,43 +105,43 @@ def _store(spark, env):
                       scenario.empty_ledger(spark))
 
 
-def test_full_import_with_enforced_gates(spark, env):
-    store = _store(spark, env)
+LOADED = {"sensors": "loaded", "readings": "loaded", "tariffs": "loaded", "remarks": "unrouted"}
+
+
+def run(spark, store):
     report = run_exchange(store, scenario.specs(spark), scenario.spec_table(spark),
                           scenario.LOAD_TS, gates="enforce")
-    status = {r["wf_name"]: r["status"] for r in report.collect()}
-    assert status == {"tb_tmp1": "loaded", "tb_tmp2": "loaded", "tb_tmp3": "loaded",
-                      "tb_tmp4": "unrouted"}
-
-    upserted = store.read("gp_tb_tmp1").groupBy("id").agg(F.max("wf_id").alias("wf_id"))
-    merged = {(r["wf_id"], r["id"]) for r in upserted.collect()}
-    expected = ({(1, i) for i in (1, 5, 7)} | {(2, i) for i in (2, 10, 14)}
-                | {(3, i) for i in (3, 6, 9, 15, 18, 21)} | {(4, 4 * n) for n in range(9)})
-    assert merged == expected
-    assert store.read("gp_tb_tmp1").count() == 21
-    assert store.read("gp_tb_tmp2").count() == 27
-    assert store.read("gp_tb_tmp3").count() == 27
-
-    ledger = store.read(LEDGER)
-    assert ledger.count() == 31
-    counts = {(r["type"], r["wf_name"]): r["count"]
-              for r in ledger.groupBy("type", "wf_name").count().collect()}
-    assert sum(v for (t, _), v in counts.items() if t == "GP_OUT") == 17
-    assert counts[("CH_IN", CONTROL_FEED)] == 4
-    assert counts[("CH_IN", "tb_tmp1")] == 4
-    assert counts[("CH_IN", "tb_tmp2")] == 3
-    assert counts[("CH_IN", "tb_tmp3")] == 3
-
-    left = store.read(STAGING)
-    assert left.count() == 27
-    assert {r[0] for r in left.select("wf_name").distinct().collect()} == {"tb_tmp4"}
+    return {r["wf_name"]: r["status"] for r in report.collect()}
+
+
+def assert_imported(store):
+    """Every feed is loaded once, audited per slice and gone from staging."""
+    newest = {}
+    for (batch, _), numbers in sorted(scenario.FEEDS["sensors"].items()):
+        newest.update(dict.fromkeys(numbers, batch))
+    stored = store.read("sensor_list").select("num", "wf_id").collect()
+    assert sorted(map(tuple, stored)) == sorted(newest.items())
+    assert store.read("reading_log").count() == scenario.rows_of("readings")
+    assert store.read("tariff_list").count() == scenario.rows_of("tariffs")
+    counts = Counter((r["type"], r["wf_name"]) for r in store.read(LEDGER).collect())
+    assert sum(n for (kind, _), n in counts.items() if kind == "GP_OUT") == (
+        scenario.SLICES + len(scenario.BATCHES))
+    for feed in ("sensors", "readings", "tariffs"):
+        assert counts["CH_IN", feed] == len(scenario.FEEDS[feed])
+    assert {r[0] for r in store.read(STAGING).select("wf_name").collect()} == {"remarks"}
+
+
+def test_full_import_with_enforced_gates(spark, env):
+    store = _store(spark, env)
+    assert run(spark, store) == LOADED
+    assert_imported(store)
 
 
 def test_reloads_are_idempotent(spark, env):
     store = _store(spark, env)
-    assert register_manifests(store, scenario.LOAD_TS) == 4
+    assert register_manifests(store, scenario.LOAD_TS) == len(scenario.BATCHES)
     specs = scenario.specs(spark)
-    for feed in ("tb_tmp1", "tb_tmp2", "tb_tmp3"):
+    for feed in ("sensors", "readings", "tariffs"):
         spec = dataclasses.replace(specs[feed], consume=False)
         load_feed(store, spec, scenario.LOAD_TS, gates="enforce")
         first = sorted(store.read(spec.target).collect())
@@ -147,55 +149,101 @@ def test_reloads_are_idempotent(spark, env):
         assert sorted(store.read(spec.target).collect()) == first
 
 
-def test_duplicate_in_newest_batch_fails_output_check_before_publishing(spark):
+class Stopped(Exception):
+    """Stands for a run that ends midway."""
+
+
+@pytest.mark.parametrize("step", ["audit", "consume"])
+@pytest.mark.parametrize("mode", [None, "truncate", "drop", "delete", "optimize"])
+def test_a_stopped_load_is_completed_by_the_next(spark, env, monkeypatch, mode, step):
+    spec = dataclasses.replace(
+        scenario.specs(spark)["sensors"], mode=mode,
+        key_cols=("wf_key",) if mode in ("drop", "delete") else ("num",))
+    results = []
+    for stop in (False, True):
+        store = _store(spark, env)
+        register_manifests(store, scenario.LOAD_TS)
+        if stop:
+            with monkeypatch.context() as patch:
+                if step == "audit":
+                    patch.setattr("feedload.operators.ledger.audit_rows", _stop)
+                else:
+                    patch.setattr(store, "drop_partitions", _half(store.drop_partitions))
+                with pytest.raises(Stopped):
+                    load_feed(store, spec, scenario.LOAD_TS, gates="off")
+        load_feed(store, spec, scenario.LOAD_TS.replace(hour=9) if stop else scenario.LOAD_TS,
+                  gates="off")
+        own = F.col("wf_name") == "sensors"
+        results.append([Counter(store.read(t).drop("insert_time").collect()) for t in (
+            spec.target,)] + [store.read(LEDGER).filter(own & (F.col("type") == "CH_IN")).count(),
+                              store.read(STAGING).filter(own).count()])
+    assert results[0] == results[1]
+
+
+def _stop(*_args, **_options):
+    raise Stopped
+
+
+def _half(drop):
+    def half(table, specs):
+        drop(table, specs[:1])
+        raise Stopped
+    return half
+
+
+def test_a_refused_append_leaves_no_row_and_is_refused_again(spark):
     data = scenario.data_envelope(spark)
-    dup = data.filter((F.col("wf_name") == "tb_tmp1") & (F.col("wf_id") == 4)).limit(1)
-    env = scenario.seal_batches(data.unionByName(dup), scenario.SEAL_TS)
-    assert all(r["is_ok"] for r in reconcile.check_input(env, feed="tb_tmp1").collect())
-    store = _store(spark, env)
+    double = data.filter((F.col("wf_name") == "sensors") & (F.col("wf_id") == 14)).limit(1)
+    store = _store(spark, scenario.seal_batches(data.unionByName(double), scenario.SEAL_TS))
     register_manifests(store, scenario.LOAD_TS)
-    spec = scenario.specs(spark)["tb_tmp1"]
-    with pytest.raises(LoadRefused, match=r"output check failed: \[Row\(is_ok=False, wf_id=4, "
-                                          r"key_cnt=1, row_cnt=9, chk_cnt=10\)\]"):
-        load_feed(store, spec, scenario.LOAD_TS, gates="enforce")
-    assert store.read("gp_tb_tmp1").count() == 0
-    assert store.read(LEDGER).filter(F.col("wf_name") == "tb_tmp1").filter(
-        F.col("type") == "CH_IN").count() == 0
+    spec = dataclasses.replace(scenario.specs(spark)["sensors"], mode=None)
+    for _ in range(2):
+        with pytest.raises(LoadRefused, match="output check failed"):
+            load_feed(store, spec, scenario.LOAD_TS, gates="enforce")
+        assert store.read(spec.target).count() == 0
+
+
+def test_a_batch_sent_again_after_its_load_shows_only_its_new_rows(spark, env):
+    store = _store(spark, env)
+    again = env.filter((F.col("wf_name") == "tariffs") & (F.col("wf_id") == 14)).limit(1)
+    assert run(spark, store) == LOADED
+    store.append(STAGING, again)
+    assert store.read(STAGING).filter(F.col("wf_name") == "tariffs").count() == 1
+
+
+def test_rows_without_a_slice_are_kept_aside(spark, env):
+    lost = env.filter((F.col("wf_name") == "readings") & (F.col("wf_id") == 12))
+    store = _store(spark, env.unionByName(lost.withColumn("wf_key", F.lit(""))))
+    result = load_feed(store, scenario.specs(spark)["readings"], scenario.LOAD_TS, gates="off")
+    assert result.rejected == store.read("reading_log_rejected").count() == 3
+    assert store.read("reading_log").count() == scenario.rows_of("readings")
 
 
 def test_unknown_mode_is_refused_before_any_write(spark, env):
     store = _store(spark, env)
-    spec = dataclasses.replace(scenario.specs(spark)["tb_tmp3"], mode="merge")
+    spec = dataclasses.replace(scenario.specs(spark)["tariffs"], mode="merge")
     with pytest.raises(LoadRefused, match="unknown load mode"):
         load_feed(store, spec, scenario.LOAD_TS)
-    assert not store.exists("gp_tb_tmp3")
-    assert store.read(STAGING).count() == 134
+    assert not store.exists("tariff_list")
+    assert store.read(STAGING).count() == env.count()
 
 
 def test_import_resumes_after_a_stop_following_registration(spark, env):
     store = _store(spark, env)
     # The first run stopped right after registering (and consuming) the manifests.
-    assert register_manifests(store, scenario.LOAD_TS) == 4
+    assert register_manifests(store, scenario.LOAD_TS) == len(scenario.BATCHES)
     assert store.read(STAGING).filter(F.col("wf_name") == CONTROL_FEED).count() == 0
     resumed = reconcile.resume_state(store.read(STAGING), store.read(LEDGER)).collect()
     assert {r["action"] for r in resumed} == {"resume"}
-    report = run_exchange(store, scenario.specs(spark), scenario.spec_table(spark),
-                          scenario.LOAD_TS, gates="enforce")
-    status = {r["wf_name"]: r["status"] for r in report.collect()}
-    assert status == {"tb_tmp1": "loaded", "tb_tmp2": "loaded", "tb_tmp3": "loaded",
-                      "tb_tmp4": "unrouted"}
-    assert store.read("gp_tb_tmp1").count() == 21
-    assert store.read(LEDGER).count() == 31
-    assert store.read(STAGING).count() == 27
+    assert run(spark, store) == LOADED
+    assert_imported(store)
 
 
-def test_batches_without_any_manifest_are_held(spark, env):
-    store = open_store(spark, tempfile.mkdtemp(prefix="scenario-", dir="/tmp"),
-                       data_rows(env), scenario.empty_ledger(spark))
-    report = run_exchange(store, scenario.specs(spark), scenario.spec_table(spark),
-                          scenario.LOAD_TS, gates="enforce")
-    assert {r["status"] for r in report.collect()} == {"held: batches without manifests"}
-    assert store.read(STAGING).count() == 117
+def test_only_batches_without_any_manifest_are_held(spark, env):
+    store = _store(spark, env.filter((F.col("wf_name") != CONTROL_FEED) | (F.col("wf_id") != 14)))
+    assert run(spark, store) == LOADED
+    left = store.read(STAGING).filter(F.col("wf_name") != "remarks")
+    assert {(r["wf_name"], r["wf_id"]) for r in left.collect()} == {("sensors", 14), ("tariffs", 14)}
 
 
 def test_batch_ids_start_at_one_on_an_empty_ledger(spark):

@@ -131,3 +131,15 @@ def test_parse_counts_bytes_not_characters(spark):
     from feedload.functions.text import byte_length
     df = spark.createDataFrame([("é",), ("日本",), ("a",)], "s string")
     assert [r[0] for r in df.select(byte_length("s")).collect()] == [2, 6, 1]
+
+
+def test_a_document_must_be_alone_and_numbers_whole(spark):
+    from feedload.functions.json import json_field, parse_doc
+
+    # Made-up damaged payloads: text or brackets after the object, and a number with a line end.
+    texts = ['{"a":1} trailing', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1}}',
+             '{"a":1}], [{"a":2}', '{"a":"12\\n"}', None, "", ' {"a":[1,2]} ', '{"a":7}']
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = rows.orderBy("i").select(parse_doc("t").isNotNull(), json_field(parse_doc("t"), "a", "int"))
+    assert [tuple(r) for r in got.collect()] == [(False, 0)] * 6 + [
+        (True, 0), (False, 0), (False, 0), (True, 0), (True, 7)]

@@ -19,11 +19,11 @@ from feedload.streaming.ingest import CONSUMED, SliceMonitor, StagingLog, Stream
 
 
 def arrivals(env):
-    """Three arrival files: batches 1-2 and part of batch 3, the rest of 3, then batch 4."""
-    first = (F.col("wf_id") <= 2) | ((F.col("wf_id") == 3) & (F.col("wf_name") == "tb_tmp1")
-                                     & F.col("wf_data").rlike('"id":[0-9]*[02468],'))
-    second = (F.col("wf_id") == 3) & ~first
-    third = F.col("wf_id") == 4
+    """Three arrival files: batch 11 and part of batch 12, the rest of 12, then batch 14."""
+    first = (F.col("wf_id") == 11) | ((F.col("wf_id") == 12) & (F.col("wf_name") == "sensors")
+                                      & F.col("wf_data").rlike('"num":10[35],'))
+    second = (F.col("wf_id") == 12) & ~first
+    third = F.col("wf_id") == 14
     return [env.filter(cond) for cond in (first, second, third)]
 
 
@@ -40,7 +40,7 @@ def test_monitor_survives_restart_without_double_counting(spark):
     drop_file(parts[0], inbox, "a")
     first = SliceMonitor(spark, inbox, root, scenario.empty_ledger(spark), 1)
     early = first.run()
-    assert not all(r["is_ok"] for r in early.collect())  # batch 3 is partly there
+    assert not all(r["is_ok"] for r in early.collect())  # batch 12 is partly there
 
     drop_file(parts[1], inbox, "b")
     drop_file(parts[2], inbox, "c")
@@ -59,23 +59,40 @@ def test_loader_loads_complete_batches_once(spark):
     parts = arrivals(env)
     store = TableStore(spark, root)
     store.create(LEDGER, ddl("ledger"))
-    spec = scenario.specs(spark)["tb_tmp1"]
+    spec = scenario.specs(spark)["sensors"]
 
     drop_file(parts[0], inbox, "a")
     loader = StreamLoader(StagingLog(spark, inbox, root, 1), store, spec)
     loader.run(scenario.LOAD_TS)
     loaded = sorted(r[0] for r in store.read(CONSUMED).select("wf_id").collect())
-    assert loaded == [1, 2]
+    assert loaded == [11]
 
     drop_file(parts[1], inbox, "b")
     drop_file(parts[2], inbox, "c")
     restarted = StreamLoader(StagingLog(spark, inbox, root, 1), store, spec)
     restarted.run(scenario.LOAD_TS.replace(hour=14))
     consumed = Counter(r[0] for r in store.read(CONSUMED).select("wf_id").collect())
-    assert consumed == {1: 1, 2: 1, 3: 1, 4: 1}
+    assert consumed == {11: 1, 12: 1, 14: 1}
     audits = Counter(r["wf_id"] for r in store.read(LEDGER).filter(
-        (F.col("type") == "CH_IN") & (F.col("wf_name") == "tb_tmp1")).collect())
-    assert audits == {1: 1, 2: 1, 3: 1, 4: 1}
+        (F.col("type") == "CH_IN") & (F.col("wf_name") == "sensors")).collect())
+    assert audits == {11: 1, 12: 1, 14: 1}
     merged = spec.policy()(store.read(spec.target))
-    assert merged.count() == 21
-    assert restarted.staging().filter(F.col("wf_name") == "tb_tmp1").count() == 0
+    assert merged.count() == 11
+    assert restarted.staging().filter(F.col("wf_name") == "sensors").count() == 0
+
+
+def test_a_slice_that_arrives_after_its_batch_was_loaded_loads_too(spark):
+    env = scenario.sealed(spark)
+    own = env.filter((F.col("wf_name") == "sensors") & (F.col("wf_id") == 11))
+    parts = [scenario.seal_batches(own.withColumn("wf_key", F.lit(key)).filter(rows), scenario.SEAL_TS)
+             for key, rows in (("2031-05-02", F.col("wf_data").rlike('10[012]"')),
+                               ("2031-05-09", F.col("wf_data").rlike('10[345]"')))]
+    root = tempfile.mkdtemp(prefix="late-", dir="/tmp")
+    store = TableStore(spark, root)
+    store.create(LEDGER, ddl("ledger"))
+    spec = scenario.specs(spark)["sensors"]
+    for hour, (name, part) in enumerate(zip("ab", parts, strict=True), 14):
+        drop_file(part, f"{root}/inbox", name)
+        StreamLoader(StagingLog(spark, f"{root}/inbox", root, 1), store, spec).run(
+            scenario.LOAD_TS.replace(hour=hour))
+    assert sorted(r["num"] for r in store.read(spec.target).collect()) == list(range(100, 106))
