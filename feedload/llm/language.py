@@ -79,6 +79,18 @@ def chain(emit: np.ndarray, first: np.ndarray, moves: np.ndarray) -> tuple[np.nd
     return chance, step * (ahead[inner - 1].T @ to)
 
 
+def _bucket(name: str) -> int:
+    return zlib.crc32(name.encode("utf-8", "replace")) % BUCKETS
+
+
+class _Grams(dict):
+    """Buckets of letter n-grams: there are few, and every new word has many."""
+
+    def __missing__(self, gram: str) -> int:
+        self[gram] = found = _bucket(f"_{gram}")
+        return found
+
+
 class LanguageModel:
     """Feature weights, transitions and the lexicon, with a cache of words already seen."""
 
@@ -87,15 +99,16 @@ class LanguageModel:
         self.weights = np.zeros((BUCKETS, len(languages)), np.float32)
         self.moves = np.zeros((len(languages), len(languages)))
         self._index: dict[str, int] = {}
+        self._grams = _Grams()
         self._known = np.zeros((0, len(languages)), np.float32)
 
     def features(self, word: str) -> list[int]:
         """Hashed affixes, letter n-grams and the languages whose lexicon has the word."""
         edged = f"<{word}>"
         names = [edged[:n] for n in (2, 3, 4)] + [f"-{edged[-n:]}" for n in (2, 3, 4)]
-        names += [f"_{word[i:i + n]}" for n in (1, 2, 3) for i in range(len(word) - n + 1)]
         names += [f"={i}" for i in self.lexicon.get(word, (-1,))]
-        return [zlib.crc32(n.encode("utf-8", "replace")) % BUCKETS for n in names]
+        grams = [word[i:i + n] for n in (1, 2, 3) for i in range(len(word) - n + 1)]
+        return [*map(_bucket, names), *map(self._grams.__getitem__, grams)]
 
     def emissions(self, words: list[str]) -> np.ndarray:
         """Log potentials of words; features are worked out once per word and process."""
@@ -103,6 +116,7 @@ class LanguageModel:
         if (at < 0).any():
             if len(self._index) > 500_000:
                 self._index, self._known = {}, self._known[:0]
+                self._grams.clear()
             new = [w for w in dict.fromkeys(words) if w not in self._index]
             found = [self.features(w) for w in new]
             starts = np.cumsum([0, *map(len, found[:-1])])
