@@ -259,12 +259,11 @@ def run_sql(spark: SparkSession, statements: Sequence[str], params: Mapping | No
     """
     if not statements:
         raise ValueError("no statements")
-    previous = {}
-    for key, value in (conf or {}).items():
-        previous[key] = spark.conf.get(key, None)
-        spark.conf.set(key, value)
-    registered, before = [], _temporary_views(spark)
+    previous, registered, before = {}, [], _temporary_views(spark)
     try:
+        for key, value in (conf or {}).items():
+            previous[key] = spark.conf.get(key, None)
+            spark.conf.set(key, value)
         for name, frame in (tables or {}).items():
             frame.createOrReplaceTempView(name)
             registered.append(name)

@@ -44,7 +44,7 @@ def load_delete_insert(target: DataFrame, rows: DataFrame,
 
 def reject_empty_keys(rows: DataFrame, key: str = "wf_key") -> tuple[DataFrame, DataFrame]:
     """Split incoming rows into (accepted, rejected) on an empty or NULL slice key."""
-    empty = F.coalesce(F.col(key) == F.lit(""), F.lit(True))
+    empty = F.coalesce(F.col(key).cast("string") == F.lit(""), F.lit(True))
     return rows.filter(~empty), rows.filter(empty)
 
 

@@ -40,15 +40,24 @@ def merge_latest(df: DataFrame, keys: Sequence[Column | str],
                             else F.col(f"_best._rest.{c}")).alias(c) for c in df.columns])
 
 
+def _combine(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
+             carry: Sequence[str]) -> DataFrame:
+    """Aggregate per key; ``carry`` columns come together from the row greatest in them."""
+    carried = [F.max(F.struct(*carry)).alias("_carry")] if carry else []
+    merged = df.groupBy(*keys).agg(*aggs, *carried)
+    return merged.select(*[c for c in merged.columns if c != "_carry"],
+                         *[F.col(f"_carry.{c}") for c in carry])
+
+
 def merge_sum(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
               carry: Sequence[str] = ()) -> DataFrame:
     """Summing merge: sum the measures per key and drop keys whose sums are all 0.
 
-    ``carry`` columns (neither key nor measure) keep their greatest value.
+    ``carry`` columns (neither key nor measure) come from the row that is
+    greatest in them, compared in the order given.
     """
-    sums = df.groupBy(*keys).agg(*[F.sum(m).cast(df.schema[m].dataType).alias(m)
-                                   for m in measures],
-                                 *[F.max(c).alias(c) for c in carry])
+    sums = _combine(df, keys, [F.sum(m).cast(df.schema[m].dataType).alias(m) for m in measures],
+                    carry)
     all_zero = None
     for m in measures:
         cond = F.coalesce(F.col(m), F.lit(0)) == 0
@@ -61,7 +70,7 @@ def merge_aggregates(df: DataFrame, keys: Sequence[str], states: dict[str, str],
     """Aggregating merge: combine partial states per key.
 
     ``states`` maps a column to its state kind: ``sum``, ``count`` (both
-    added up), ``min`` or ``max``.  ``carry`` columns keep their greatest value.
+    added up), ``min`` or ``max``.  ``carry`` is as in ``merge_sum``.
     """
     combine = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
     aggs = []
@@ -69,7 +78,7 @@ def merge_aggregates(df: DataFrame, keys: Sequence[str], states: dict[str, str],
         if kind not in combine:
             raise ValueError(f"unknown aggregate state {kind!r}")
         aggs.append(combine[kind](col).cast(df.schema[col].dataType).alias(col))
-    return df.groupBy(*keys).agg(*aggs, *[F.max(c).alias(c) for c in carry])
+    return _combine(df, keys, aggs, carry)
 
 
 def average_of(sum_col: str, count_col: str) -> Column:
@@ -161,6 +170,25 @@ def merge_versioned_collapse(df: DataFrame, keys: Sequence[str], sign: str, vers
             .drop("_copy"))
 
 
+def version_history(df: DataFrame, keys: Sequence[str], version: str, time: str,
+                    order: Sequence[str]) -> DataFrame:
+    """Every row that a replace-by-version read has shown, with the span in which it did.
+
+    Adds ``valid_from`` (the row's ``time``) and ``valid_to`` (when another row
+    took its place, NULL while it is current).  ``order`` is that of
+    ``merge_latest``: ``version``, then ``time``, then tie-breaks.  Rows stored at
+    the same time are merged first, so a key's window holds one row per load.
+    """
+    stored = merge_latest(df, [*keys, time], order)
+    loads = Window.partitionBy(*keys).orderBy(time)
+    newest = F.max(version).over(loads.rowsBetween(Window.unboundedPreceding, -1))
+    shown = (stored.withColumn("_newest", newest)
+             .filter(F.col("_newest").isNull() | (F.col(version) >= F.col("_newest")))
+             .drop("_newest"))
+    return (shown.withColumn("valid_from", F.col(time))
+            .withColumn("valid_to", F.lead(time).over(loads)))
+
+
 def dedupe_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key, the one smallest in ``order`` (deterministic)."""
     smallest = F.min(F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(_cols(order))],

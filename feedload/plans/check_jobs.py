@@ -125,6 +125,18 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
                                     ["posting_id", "wf_id"])
 
 
+def run_sql_settings(spark: SparkSession, folder: str,
+                     settings: dict[str, str] | None = None) -> DataFrame:
+    """The ledger's volume per local day and row type, in the time zone given as a setting."""
+    statement = """
+        SELECT to_date(convert_timezone(:stored_in, current_timezone(), insert_time)) AS day,
+               type, count(*) AS rows, sum(cnt) AS cnt
+        FROM ledger GROUP BY ALL"""
+    settings = settings or {"spark.sql.session.timeZone": "America/New_York"}
+    return checks.run_sql(spark, [statement], {"stored_in": "UTC"},
+                          {"ledger": table(spark, folder, "ledger")}, settings)
+
+
 def run_sql(spark: SparkSession, folder: str) -> DataFrame:
     """A caller's SQL script: staged rows per feed and batch against declared and loaded ones.
 

@@ -14,6 +14,8 @@ POSTINGS_FIELDS = (("posting_id", "long"), ("account_id", "long"), ("amount_cent
                    ("currency", "string"), ("posted_at", "timestamp"), ("memo", "string"))
 EMPLOYEE_FIELDS = (("emp_id", "long"), ("full_name", "string"), ("dept_code", "string"),
                    ("grade", "int"), ("hired_on", "date"))
+PAYROLL_FIELDS = (("emp_id", "long"), ("period", "string"), ("pay_code", "string"),
+                  ("amount_cents", "long"))
 PAGE_COUNTER_FIELDS = (("page", "string"), ("day", "date"), ("hits", "long"), ("bytes", "long"))
 LATENCY_FIELDS = (("service", "string"), ("day", "date"), ("sum_ms", "long"), ("cnt", "long"),
                   ("min_ms", "long"), ("max_ms", "long"))

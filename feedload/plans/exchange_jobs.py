@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedload.functions.text import ntz_literal
 from feedload import AUDITED, CONTROL_FEED
 from feedload.operators import envelope, ledger as ledger_ops, reconcile
-from feedload.operators.merge import merge_latest
+from feedload.operators.merge import merge_latest, version_history
 from feedload.operators.unpack import payload_defects as find_defects, unpack_payload
 from feedload.plans.context import (POSTINGS_COLUMNS, POSTINGS_FEED, POSTINGS_FIELDS,
                                     POSTINGS_ORDER, latest_load_time, next_load_time, table)
@@ -204,6 +204,13 @@ def current_postings(spark: SparkSession, folder: str) -> DataFrame:
     return merge_postings(table(spark, folder, "postings"))
 
 
+def posting_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of a posting that was ever current, with the time span in which it was."""
+    history = version_history(table(spark, folder, "postings").select(*POSTINGS_COLUMNS),
+                              ["posting_id"], "wf_id", "insert_time", POSTINGS_ORDER)
+    return history.select(*POSTINGS_COLUMNS[1:], "valid_from", "valid_to")
+
+
 def check_output(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """The newest loaded batch's merged row count against its declared count."""
     postings, ledger = table(spark, folder, "postings"), table(spark, folder, "ledger")

@@ -94,8 +94,10 @@ class FeedSpec:
 
 
 def _carried(df: DataFrame, keys, measures) -> list[str]:
-    """Columns a summing or aggregating merge neither groups nor combines: kept as max."""
-    return [c for c in df.columns if c not in keys and c not in measures]
+    """Columns that a summing or aggregating merge neither groups nor combines, newest load first."""
+    first = ["insert_time", "wf_id", "wf_key"]
+    rest = [c for c in df.columns if c not in keys and c not in measures]
+    return [c for c in first if c in rest] + [c for c in rest if c not in first]
 
 
 def _versioned(df, keys, sign, version, order):

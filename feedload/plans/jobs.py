@@ -27,10 +27,12 @@ JOBS = {
     "seal_postings": exchange_jobs.seal_postings,
     "unpack_postings": exchange_jobs.unpack_postings,
     "current_postings": exchange_jobs.current_postings,
+    "posting_history": exchange_jobs.posting_history,
     "check_output": exchange_jobs.check_output,
     "audit_load": exchange_jobs.audit_load,
     "load_summary": exchange_jobs.load_summary,
     "current_employees": merge_jobs.current_employees,
+    "payroll_by_department": merge_jobs.payroll_by_department,
     "page_counter_totals": merge_jobs.page_counter_totals,
     "latency_rollup": merge_jobs.latency_rollup,
     "stock_positions": merge_jobs.stock_positions,
@@ -45,6 +47,7 @@ JOBS = {
     "check_ready": check_jobs.check_ready,
     "check_constraints": check_jobs.check_constraints,
     "run_sql": check_jobs.run_sql,
+    "run_sql_settings": check_jobs.run_sql_settings,
     "staff_age_flag": staff_jobs.staff_age_flag,
     "staff_filter": staff_jobs.staff_filter,
     "staff_team_parts": staff_jobs.staff_team_parts,
@@ -62,6 +65,7 @@ JOBS = {
     "load_append": load_jobs.load_append,
     "load_truncate": load_jobs.load_truncate,
     "load_replace_partitions": load_jobs.load_replace_partitions,
+    "load_replace_batches": load_jobs.load_replace_batches,
     "load_delete_insert": load_jobs.load_delete_insert,
     "load_audit_append": load_jobs.load_audit_append,
     "load_cost_centers_truncate": load_jobs.load_cost_centers_truncate,

@@ -10,17 +10,19 @@ returned rows are those of the load with the gates open.
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedload import CONTROL_FEED
-from feedload.plans.context import (POSTINGS_COLUMNS, POSTINGS_FEED, POSTINGS_ORDER,
-                                    next_load_time, table)
+from feedload.plans.context import (POSTINGS_COLUMNS, POSTINGS_FEED, POSTINGS_FIELDS,
+                                    POSTINGS_ORDER, next_load_time, table)
 from feedload.plans.feeds import FeedSpec, read_specs
 from feedload.plans.loader import load_feed, open_store, replay_batches, run_exchange as run_import
 from feedload.session import new_run_dir
 from feedload.sources.store import TableStore
+from feedload.sources.tables import ddl
 
 POSTINGS_TARGET = "gp_gl_postings"
 
@@ -95,6 +97,18 @@ def load_replace_partitions(spark: SparkSession, folder: str) -> DataFrame:
                           merge_policy=None, key_cols=("wf_key",))
 
 
+def load_replace_batches(spark: SparkSession, folder: str,
+                         load_ts: dt.datetime = dt.datetime(2025, 3, 1)) -> DataFrame:
+    """Arriving gl_postings batches put in the place of the same batches of the postings target."""
+    spec = FeedSpec(POSTINGS_FEED, POSTINGS_TARGET, "drop", ("wf_id",), fields=POSTINGS_FIELDS)
+    arrived = table(spark, folder, "inbox").filter(F.col("wf_name") == F.lit(POSTINGS_FEED))
+    store = open_store(spark, new_run_dir(spark, "load_replace_batches"), arrived,
+                       spark.createDataFrame([], ddl("ledger")),
+                       {POSTINGS_TARGET: (table(spark, folder, "postings"), ["wf_id"])})
+    load_feed(store, spec, load_ts, gates="off")
+    return _target(store, spec)
+
+
 def load_delete_insert(spark: SparkSession, folder: str) -> DataFrame:
     """Delete-and-insert load of gl_postings on the slice key, without partitions."""
     return _postings_load(spark, folder, "load_delete_insert", mode="delete", merge_policy=None,
@@ -193,7 +207,7 @@ def run_exchange(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = ["load_postings_upsert", "load_append", "load_truncate", "load_replace_partitions",
-           "load_delete_insert", "load_audit_append", "load_cost_centers_truncate",
+           "load_replace_batches", "load_delete_insert", "load_audit_append", "load_cost_centers_truncate",
            "load_timesheets_replace", "load_payroll_delete", "load_fx_rates_replace",
            "load_leave_requests_delete", "load_employees_upsert",
            "load_page_counters_compact", "load_latency_compact", "load_stock_compact",

@@ -14,6 +14,7 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,18 +43,24 @@ class LoadRefused(RuntimeError):
 
 @dataclass
 class LoadResult:
-    feed: str
-    target: str
-    mode: str | None
+    store: TableStore
+    spec: FeedSpec
     load_ts: dt.datetime
     batches: list[int]
-    state: DataFrame
-    summary: DataFrame
     audit: DataFrame
     input_failures: int | None = None
     output_ok: bool | None = None
     rejected: int = 0
 
+    @cached_property
+    def state(self) -> DataFrame:
+        """The whole target as read after the load; merged only when asked for."""
+        return read_target(self.store, self.spec)
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return ledger_ops.load_summary(self.state, self.load_ts)
+
 
 @dataclass
 class LoadRecord:
@@ -115,6 +122,35 @@ def merged_state(spec: FeedSpec, rows: DataFrame) -> DataFrame:
     return spec.policy()(rows) if spec.mode == "optimize" else rows
 
 
+def read_target(store: TableStore, spec: FeedSpec) -> DataFrame:
+    return merged_state(spec, store.read(spec.target))
+
+
+def rows_of_load(spec: FeedSpec, rows: DataFrame, load_ts: dt.datetime) -> DataFrame:
+    """One load's rows as the merged target shows them.
+
+    ``rows`` are the target's stored rows.  Only keys that the load brought can
+    show its rows, so no others are merged.
+    """
+    this_load = F.col("insert_time") == ntz_literal(load_ts)
+    if spec.mode == "optimize":
+        keys = list(spec.key_cols)
+        brought = rows.filter(this_load).select(*keys).distinct()
+        rows = merged_state(spec, rows.join(brought, keys, "left_semi") if keys else rows)
+    return rows.filter(this_load)
+
+
+def compact_target(store: TableStore, spec: FeedSpec) -> None:
+    """Fold the stored rows of a merging target, to which loads only add.
+
+    Reads give the same as before.  Collapsing targets stay as they are: a row
+    whose counterpart hasn't come may still meet it in a later load.  Run it
+    while the feed doesn't load.
+    """
+    if spec.merge_policy in ("replacing", "summing", "aggregating"):
+        store.replace(spec.target, read_target(store, spec))
+
+
 def staged_batches(store: TableStore, feed: str) -> list[int]:
     """Batch ids of a feed in staging, from the catalog's partition list (no scan)."""
     return sorted({int(p["wf_id"]) for p in store.partitions(STAGING, wf_name=feed)})
@@ -212,13 +248,13 @@ def _load(store: TableStore, spec: FeedSpec, record: LoadRecord, gates: str, ela
     feed, target, load_ts = spec.feed, spec.target, record.load_ts
     ledger = store.read(LEDGER)
     this_load = F.col("insert_time") == ntz_literal(load_ts)
-    versioned = spec.mode in ("truncate", "delete", "optimize")
+    versioned = spec.mode in ("truncate", "delete")
     store.create(target, spec.schema_ddl(),
                  partition_by=spec.key_cols[:1] if spec.mode == "drop" else ())
-    input_failures, output_ok, rejected = None, None, 0
+    input_failures, output_ok, rejected, merged = None, None, 0, None
     written = resumed and (
         store.location(target).endswith(record.location.split(":")[-1]) if versioned
-        else spec.mode is None and not store.read(target).filter(this_load).isEmpty())
+        else spec.mode != "drop" and not store.read(target).filter(this_load).isEmpty())
     if not written:
         feed_rows = source.rows(store, record)
         if spec.check_in:
@@ -229,16 +265,15 @@ def _load(store: TableStore, spec: FeedSpec, record: LoadRecord, gates: str, ela
         incoming = unpack_payload(feed_rows, feed, spec.fields, load_ts)
         if versioned:
             stored = store.read(target)
-            if spec.mode == "truncate":
-                candidate = incoming
-            elif spec.mode == "delete":
-                candidate = load_delete_insert(stored, incoming, list(spec.key_cols))
-            else:
-                candidate = merged_state(spec, stored.unionByName(incoming.select(*stored.columns)))
+            candidate = (incoming if spec.mode == "truncate"
+                         else load_delete_insert(stored, incoming, list(spec.key_cols)))
             record.location = store.stage(target, candidate)
             loaded = store.read_staged(target, record.location)
         else:
             loaded = incoming = store.checkpoint(incoming, feed)
+        if spec.mode == "optimize":
+            loaded = merged = store.checkpoint(
+                rows_of_load(spec, store.read(target).unionByName(incoming), load_ts), feed)
         if spec.check_out:
             output_ok = _output_gate(loaded, ledger, feed, load_ts, gates)
         with lock:
@@ -256,21 +291,17 @@ def _load(store: TableStore, spec: FeedSpec, record: LoadRecord, gates: str, ela
         else:
             store.append(target, incoming)
 
-    # A compaction published the merged state itself, so the stored rows are read
-    # as they are; other modes store rows that need no merge.
-    state = store.read(target)
+    if merged is None:
+        merged = rows_of_load(spec, store.read(target), load_ts)
     own_audit = this_load & (F.col("type") == F.lit(AUDITED)) & (F.col("wf_name") == F.lit(feed))
     with lock:
         if not resumed or store.read(LEDGER).filter(own_audit).isEmpty():
             store.append(LEDGER, ledger_ops.audit_rows(
-                state.filter(this_load).select(*spec.columns), feed, load_ts, elapsed,
-                spec.columns))
+                merged.select(*spec.columns), feed, load_ts, elapsed, spec.columns))
         if spec.consume and record.batches:
             source.remove(store, record)
         _note(store, record, finished=True)
-    return LoadResult(feed=feed, target=target, mode=spec.mode, load_ts=load_ts,
-                      batches=record.batches, state=state,
-                      summary=ledger_ops.load_summary(state, load_ts),
+    return LoadResult(store, spec, load_ts, record.batches,
                       audit=store.read(LEDGER).filter(own_audit),
                       input_failures=input_failures, output_ok=output_ok, rejected=rejected)
 
@@ -417,4 +448,4 @@ def replay_batches(store: TableStore, spec: FeedSpec, first_load_ts: dt.datetime
 
 
 __all__ = ["LoadRefused", "LoadResult", "open_store", "load_feed", "register_manifests",
-           "run_exchange", "replay_batches", "merged_state"]
+           "run_exchange", "replay_batches", "merged_state", "read_target", "compact_target"]

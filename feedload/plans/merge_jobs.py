@@ -14,7 +14,7 @@ from feedload.operators.merge import (average_of, merge_aggregates, merge_collap
                                       merge_latest, merge_sum, merge_versioned_collapse)
 from feedload.operators.unpack import unpack_payload
 from feedload.plans.context import (BALANCE_FIELDS, EMPLOYEE_FIELDS, LATENCY_FIELDS,
-                                    PAGE_COUNTER_FIELDS, STOCK_FIELDS, table)
+                                    PAGE_COUNTER_FIELDS, PAYROLL_FIELDS, STOCK_FIELDS, table)
 
 
 def _feed(spark: SparkSession, folder: str, feed: str, fields) -> DataFrame:
@@ -28,6 +28,21 @@ def current_employees(spark: SparkSession, folder: str) -> DataFrame:
                         ["wf_id", "full_name", "dept_code", "grade", "hired_on", "wf_key"])
 
 
+def payroll_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    """People paid, lines and amount per period and the employees' current department.
+
+    Employee id 0 stands for an unreadable one and belongs to no department.
+    Lines are summed per employee before the join, so it moves one row for each.
+    """
+    paid = (_feed(spark, folder, "payroll_lines", PAYROLL_FIELDS).groupBy("period", "emp_id")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount_cents").alias("amount_cents")))
+    employees = current_employees(spark, folder).filter("emp_id <> 0")
+    return (paid.join(employees.select("emp_id", "dept_code"), "emp_id", "left")
+            .groupBy("period", "dept_code")
+            .agg(F.sum("lines").alias("lines"), F.count_if(F.col("emp_id") != 0).alias("employees"),
+                 F.sum("amount_cents").alias("amount_cents")))
+
+
 def page_counter_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Hits and bytes summed per page and day; all-zero keys dropped."""
     rows = _feed(spark, folder, "page_counters", PAGE_COUNTER_FIELDS)

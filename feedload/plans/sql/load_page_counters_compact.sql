@@ -1,4 +1,4 @@
--- page_counters target after summing compaction; other columns keep their greatest value.
+-- page_counters target after summing compaction; batch and slice are those of the newest row.
 WITH src AS (
     SELECT wf_key, wf_id, CASE WHEN json_valid(wf_data) THEN wf_data END AS j FROM exchange WHERE wf_name = 'page_counters'),
 rows AS (
@@ -10,6 +10,6 @@ rows AS (
            wf_key, wf_id
     FROM src)
 SELECT max(insert_time) AS insert_time, page, day, CAST(sum(hits) AS BIGINT) AS hits,
-       CAST(sum(bytes) AS BIGINT) AS bytes, max(wf_key) AS wf_key, max(wf_id) AS wf_id
+       CAST(sum(bytes) AS BIGINT) AS bytes, struct_extract(max({'id': wf_id, 'k': wf_key}), 'k') AS wf_key, max(wf_id) AS wf_id
 FROM rows GROUP BY page, day
 HAVING NOT (sum(hits) = 0 AND sum(bytes) = 0)

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 LAYOUTS: dict[str, list[tuple[str, str]]] = {
     "exchange": [("wf_id", "bigint"), ("wf_name", "string"), ("wf_key", "string"),
                  ("wf_data", "string")],
+    "inbox": [("file_id", "bigint"), ("wf_id", "bigint"), ("wf_name", "string"),
+              ("wf_key", "string"), ("wf_data", "string")],
     "ledger": [("insert_time", "timestamp_ntz"), ("type", "string"), ("wf_name", "string"),
                ("cnt", "bigint"), ("sum_len", "bigint"), ("wf_data", "string"),
                ("wf_key", "string"), ("wf_id", "bigint")],

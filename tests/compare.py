@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["exchange", "ledger", "postings", "feed_specs", "staff", "departments",
+TABLES = ["exchange", "inbox", "ledger", "postings", "feed_specs", "staff", "departments",
           "tabular_export"]
 
 

@@ -14,7 +14,7 @@ from feedload import CONTROL_FEED
 from feedload.operators import checks, reconcile
 from feedload.operators.envelope import control_rows, data_rows, with_manifest
 from feedload.plans.loader import (LEDGER, STAGING, LoadRefused, load_feed, open_store,
-                                   register_manifests, run_exchange)
+                                   read_target, register_manifests, run_exchange)
 
 
 @pytest.fixture(scope="module")
@@ -114,12 +114,12 @@ def run(spark, store):
     return {r["wf_name"]: r["status"] for r in report.collect()}
 
 
-def assert_imported(store):
+def assert_imported(spark, store):
     """Every feed is loaded once, audited per slice and gone from staging."""
     newest = {}
     for (batch, _), numbers in sorted(scenario.FEEDS["sensors"].items()):
         newest.update(dict.fromkeys(numbers, batch))
-    stored = store.read("sensor_list").select("num", "wf_id").collect()
+    stored = read_target(store, scenario.specs(spark)["sensors"]).select("num", "wf_id").collect()
     assert sorted(map(tuple, stored)) == sorted(newest.items())
     assert store.read("reading_log").count() == scenario.rows_of("readings")
     assert store.read("tariff_list").count() == scenario.rows_of("tariffs")
@@ -134,7 +134,7 @@ def assert_imported(store):
 def test_full_import_with_enforced_gates(spark, env):
     store = _store(spark, env)
     assert run(spark, store) == LOADED
-    assert_imported(store)
+    assert_imported(spark, store)
 
 
 def test_reloads_are_idempotent(spark, env):
@@ -144,9 +144,9 @@ def test_reloads_are_idempotent(spark, env):
     for feed in ("sensors", "readings", "tariffs"):
         spec = dataclasses.replace(specs[feed], consume=False)
         load_feed(store, spec, scenario.LOAD_TS, gates="enforce")
-        first = sorted(store.read(spec.target).collect())
+        first = sorted(read_target(store, spec).collect())
         load_feed(store, spec, scenario.LOAD_TS, gates="enforce")
-        assert sorted(store.read(spec.target).collect()) == first
+        assert sorted(read_target(store, spec).collect()) == first
 
 
 class Stopped(Exception):
@@ -236,7 +236,7 @@ def test_import_resumes_after_a_stop_following_registration(spark, env):
     resumed = reconcile.resume_state(store.read(STAGING), store.read(LEDGER)).collect()
     assert {r["action"] for r in resumed} == {"resume"}
     assert run(spark, store) == LOADED
-    assert_imported(store)
+    assert_imported(spark, store)
 
 
 def test_only_batches_without_any_manifest_are_held(spark, env):
