@@ -42,9 +42,11 @@ def load_delete_insert(target: DataFrame, rows: DataFrame,
     return kept.unionByName(rows.select(*target.columns))
 
 
-def reject_empty_keys(rows: DataFrame, key: str = "wf_key") -> tuple[DataFrame, DataFrame]:
+def reject_empty_keys(rows: DataFrame,
+                      key: Column | str = "wf_key") -> tuple[DataFrame, DataFrame]:
     """Split incoming rows into (accepted, rejected) on an empty or NULL slice key."""
-    empty = F.coalesce(F.col(key).cast("string") == F.lit(""), F.lit(True))
+    key = F.col(key) if isinstance(key, str) else key
+    empty = F.coalesce(key.cast("string") == F.lit(""), F.lit(True))
     return rows.filter(~empty), rows.filter(empty)
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from feedload.plans import (check_jobs, exchange_jobs, io_jobs, load_jobs, merge_jobs,
-                            staff_jobs)
+from feedload.plans import (check_jobs, exchange_jobs, import_jobs, io_jobs, load_jobs,
+                            merge_jobs, staff_jobs)
 from feedload.streaming import jobs as streaming_jobs
 
 JOBS = {
@@ -80,6 +80,9 @@ JOBS = {
     "load_balances_compact": load_jobs.load_balances_compact,
     "payroll_batch_replay": load_jobs.payroll_batch_replay,
     "run_exchange": load_jobs.run_exchange,
+    "load_org_units_refused": import_jobs.load_org_units_refused,
+    "feed_load_report": import_jobs.feed_load_report,
+    "transfer_tables": import_jobs.transfer_tables,
     "csv_round_trip": io_jobs.csv_round_trip,
     "export_aggregate": io_jobs.export_aggregate,
     "export_staging_by_feed": io_jobs.export_staging_by_feed,

@@ -193,6 +193,16 @@ def payroll_batch_replay(spark: SparkSession, folder: str) -> DataFrame:
     return _target(store, spec)
 
 
+def import_all(spark: SparkSession, folder: str, purpose: str
+               ) -> tuple[TableStore, dict[str, FeedSpec], dt.datetime, DataFrame]:
+    """Import all feeds into a fresh store; returns it, the specs, the load time and the report."""
+    specs, load_ts = _specs(spark, folder), _load_time(spark, folder)
+    store = _store(spark, folder, purpose, postings_partitions=[])
+    report = run_import(store, specs, table(spark, folder, "feed_specs"), load_ts,
+                        gates="report", on_spec_problem="skip")
+    return store, specs, load_ts, report
+
+
 def run_exchange(spark: SparkSession, folder: str) -> DataFrame:
     """The whole import over staging, ledger and the postings target: one row per feed.
 
@@ -200,10 +210,7 @@ def run_exchange(spark: SparkSession, folder: str) -> DataFrame:
     the other feeds load.  Gates run in report mode and their failing
     counts appear in the report.
     """
-    specs = _specs(spark, folder)
-    store = _store(spark, folder, "run_exchange", postings_partitions=[])
-    return run_import(store, specs, table(spark, folder, "feed_specs"), _load_time(spark, folder),
-                      gates="report", on_spec_problem="skip")
+    return import_all(spark, folder, "run_exchange")[3]
 
 
 __all__ = ["load_postings_upsert", "load_append", "load_truncate", "load_replace_partitions",
@@ -212,4 +219,4 @@ __all__ = ["load_postings_upsert", "load_append", "load_truncate", "load_replace
            "load_leave_requests_delete", "load_employees_upsert",
            "load_page_counters_compact", "load_latency_compact", "load_stock_compact",
            "load_balances_compact", "payroll_batch_replay",
-           "run_exchange"]
+           "import_all", "run_exchange"]

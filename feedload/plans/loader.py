@@ -16,9 +16,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedload.functions.json import json_field, parse_doc
 from feedload.functions.text import ntz_literal
 from feedload import AUDITED, CONTROL_FEED, DECLARED
 from feedload.operators import ledger as ledger_ops, reconcile
@@ -234,6 +235,16 @@ class _Source:
         return staging.filter((F.col("wf_name") == F.lit(record.feed))
                               & F.col("wf_id").isin(*record.batches))
 
+    def keep(self, store: TableStore, record: LoadRecord, refused: DataFrame) -> None:
+        """Stage refused rows anew, so that they outlive the partitions they came in.
+
+        The write is named after the load: completing a stopped load doesn't repeat it.
+        """
+        label = f"kept{record.load_ts:%Y%m%d%H%M%S%f}-"
+        if self.consume is None and not any(
+                p[ARRIVAL].startswith(label) for p in store.partitions(STAGING, wf_name=record.feed)):
+            store.append(STAGING, refused, label)
+
     def remove(self, store: TableStore, record: LoadRecord) -> None:
         if self.consume is not None:
             self.consume(record.feed, record.batches)
@@ -242,6 +253,12 @@ class _Source:
                                             for b in record.batches for a in record.arrivals])
 
 
+def _staged_key(spec: FeedSpec) -> Column:
+    """The slice key of a staged row: an envelope column or a field of its payload."""
+    key, types = spec.key_cols[0], dict(spec.fields)
+    return json_field(parse_doc("wf_data"), key, types[key]) if key in types else F.col(key)
+
+
 def _load(store: TableStore, spec: FeedSpec, record: LoadRecord, gates: str, elapsed: str,
           source: _Source, lock: threading.Lock, resumed: bool) -> LoadResult:
     """Carry a recorded load through; every step is left out or repeated safely if ``resumed``."""
@@ -252,17 +269,23 @@ def _load(store: TableStore, spec: FeedSpec, record: LoadRecord, gates: str, ela
     store.create(target, spec.schema_ddl(),
                  partition_by=spec.key_cols[:1] if spec.mode == "drop" else ())
     input_failures, output_ok, rejected, merged = None, None, 0, None
-    written = resumed and (
+    own_audit = this_load & (F.col("type") == F.lit(AUDITED)) & (F.col("wf_name") == F.lit(feed))
+    audited = resumed and not ledger.filter(own_audit).isEmpty()
+    written = audited or resumed and (
         store.location(target).endswith(record.location.split(":")[-1]) if versioned
         else spec.mode != "drop" and not store.read(target).filter(this_load).isEmpty())
+    feed_rows = accepted = source.rows(store, record)
+    if spec.mode == "drop":
+        # Rows that belong to no slice can't replace one: they stay in staging.
+        accepted, refused = reject_empty_keys(feed_rows, _staged_key(spec))
+        rejected = refused.count()
     if not written:
-        feed_rows = source.rows(store, record)
         if spec.check_in:
             staging = source.staging if source.staging is not None else store.read(STAGING)
             declared = staging.filter(F.col("wf_name") == F.lit(CONTROL_FEED))
             report = reconcile.check_input(feed_rows.unionByName(declared), ledger, feed)
             input_failures = _gate(report, gates, f"{feed}: input check")
-        incoming = unpack_payload(feed_rows, feed, spec.fields, load_ts)
+        incoming = unpack_payload(accepted, feed, spec.fields, load_ts)
         if versioned:
             stored = store.read(target)
             candidate = (incoming if spec.mode == "truncate"
@@ -281,24 +304,19 @@ def _load(store: TableStore, spec: FeedSpec, record: LoadRecord, gates: str, ela
         if versioned:
             store.publish(target, record.location)
         elif spec.mode == "drop":
-            accepted, bad = reject_empty_keys(incoming, spec.key_cols[0])
-            rejected = bad.count()
-            if rejected:
-                # Rows that belong to no slice are kept aside, under the target's name.
-                store.create_like(f"{target}_rejected", incoming)
-                store.append(f"{target}_rejected", bad)
-            store.replace_partitions(target, accepted)
+            store.replace_partitions(target, incoming)
         else:
             store.append(target, incoming)
 
     if merged is None:
         merged = rows_of_load(spec, store.read(target), load_ts)
-    own_audit = this_load & (F.col("type") == F.lit(AUDITED)) & (F.col("wf_name") == F.lit(feed))
     with lock:
-        if not resumed or store.read(LEDGER).filter(own_audit).isEmpty():
+        if not audited:
             store.append(LEDGER, ledger_ops.audit_rows(
                 merged.select(*spec.columns), feed, load_ts, elapsed, spec.columns))
         if spec.consume and record.batches:
+            if rejected:
+                source.keep(store, record, refused)
             source.remove(store, record)
         _note(store, record, finished=True)
     return LoadResult(store, spec, load_ts, record.batches,
@@ -387,8 +405,8 @@ def run_exchange(store: TableStore, specs: dict[str, FeedSpec], spec_table: Data
         if not routed:
             return (feed_name, False, None, "unrouted", 0, None, None)
         if feed_name in problems:
-            return (feed_name, True, mode, "refused: " + ",".join(problems[feed_name]), 0,
-                    None, None)
+            return (feed_name, True, mode, f"refused: {','.join(problems[feed_name])} "
+                    f"(mode {mode!r})", 0, None, None)
         ready = [b for b in staged_batches(store, feed_name) if b not in held]
         if not ready:
             return (feed_name, True, mode, "held: batches without manifests", 0, None, None)

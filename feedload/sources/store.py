@@ -145,9 +145,12 @@ class TableStore:
         parts = self.partition_columns(table)
         return out.hint("rebalance", *parts) if parts else out
 
-    def append(self, table: str, df: DataFrame) -> str:
-        """Add rows (matched to the table's columns by name); returns the name of this write."""
-        arrival, rows = uuid.uuid4().hex[:12], self._ordered(table, df)
+    def append(self, table: str, df: DataFrame, label: str = "") -> str:
+        """Add rows (matched to the table's columns by name); returns the name of this write.
+
+        The name starts with ``label``.
+        """
+        arrival, rows = label + uuid.uuid4().hex[:12], self._ordered(table, df)
         if self.partition_columns(table):
             rows = rows.withColumn(ARRIVAL, F.lit(arrival))
         rows.write.insertInto(self.name(table))

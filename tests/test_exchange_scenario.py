@@ -211,12 +211,15 @@ def test_a_batch_sent_again_after_its_load_shows_only_its_new_rows(spark, env):
     assert store.read(STAGING).filter(F.col("wf_name") == "tariffs").count() == 1
 
 
-def test_rows_without_a_slice_are_kept_aside(spark, env):
+def test_rows_without_a_slice_stay_in_staging(spark, env):
     lost = env.filter((F.col("wf_name") == "readings") & (F.col("wf_id") == 12))
     store = _store(spark, env.unionByName(lost.withColumn("wf_key", F.lit(""))))
-    result = load_feed(store, scenario.specs(spark)["readings"], scenario.LOAD_TS, gates="off")
-    assert result.rejected == store.read("reading_log_rejected").count() == 3
-    assert store.read("reading_log").count() == scenario.rows_of("readings")
+    for hour in (7, 8):  # the second load finds nothing else
+        result = load_feed(store, scenario.specs(spark)["readings"],
+                           scenario.LOAD_TS.replace(hour=hour), gates="off")
+        left = store.read(STAGING).filter(F.col("wf_name") == "readings")
+        assert result.rejected == left.filter(F.col("wf_key") == "").count() == left.count() == 3
+        assert store.read("reading_log").count() == scenario.rows_of("readings")
 
 
 def test_unknown_mode_is_refused_before_any_write(spark, env):
