@@ -103,13 +103,18 @@ def complete_batches(staged: DataFrame, ledger: DataFrame, feed: str) -> DataFra
 
 
 def _running_counts(key, batches, state):
-    """Per-slice state: rows seen so far; emits the slice's new total once per micro-batch."""
+    """State of a slice's part: rows seen so far; emits its new total once per micro-batch."""
     total = state.get[0] if state.exists else 0
     for batch in batches:
         total += len(batch)
     state.update((total,))
     yield pd.DataFrame({"wf_id": [key[0]], "wf_name": [key[1]], "wf_key": [key[2]],
-                        "wf_cnt": [total]})
+                        "part": [key[3]], "wf_cnt": [total]})
+
+
+# Each slice is counted in this many parts, so that several tasks share a hot one.
+SLICE_PARTS = 16
+COUNTS_DDL = "wf_id bigint, wf_name string, wf_key string, part int, wf_cnt bigint"
 
 
 class SliceMonitor:
@@ -137,10 +142,12 @@ class SliceMonitor:
     def trigger(self) -> int:
         """Drain what has arrived; return the number of envelope rows read."""
         rows = envelope_stream(self.spark, self.inbox, self.files_per_trigger)
-        counts = (data_rows(rows).groupBy(*reconcile.SLICE)
-                  .applyInPandasWithState(
-                      _running_counts, "wf_id bigint, wf_name string, wf_key string, wf_cnt bigint",
-                      "wf_cnt bigint", "append", GroupStateTimeout.NoTimeout))
+        # Payloads only choose the part: they are neither shuffled nor seen by Python.
+        part = F.pmod(F.hash("wf_data"), F.lit(SLICE_PARTS)).alias("part")
+        counts = (data_rows(rows).select(*reconcile.SLICE, part)
+                  .groupBy(*reconcile.SLICE, "part")
+                  .applyInPandasWithState(_running_counts, COUNTS_DDL, "wf_cnt bigint", "append",
+                                          GroupStateTimeout.NoTimeout))
         declared = slice_declarations(rows)
         queries = [
             counts.writeStream.format("parquet")
@@ -166,9 +173,9 @@ class SliceMonitor:
 
     def status(self) -> DataFrame:
         """Per staged slice and distinct declared count: latest staged total against declared."""
-        counts = (self._read(self.counts_path,
-                             "wf_id bigint, wf_name string, wf_key string, wf_cnt bigint")
-                  .groupBy(*reconcile.SLICE).agg(F.max("wf_cnt").alias("wf_cnt")))
+        counts = (self._read(self.counts_path, COUNTS_DDL)
+                  .groupBy(*reconcile.SLICE, "part").agg(F.max("wf_cnt").alias("wf_cnt"))
+                  .groupBy(*reconcile.SLICE).agg(F.sum("wf_cnt").alias("wf_cnt")))
         streamed = self._read(self.declared_path,
                               "wf_id bigint, wf_name string, wf_key string, cnt bigint")
         declared = streamed.unionByName(
