@@ -1,51 +1,136 @@
 """Hierarchical Pitman-Yor language model, sampled and applied as Spark jobs.
 
-Words are dishes.  There is one restaurant for each context, the last byte of
-the word before (so at most 256), and all share one parent restaurant.  A word's
-customers in a context sit at tables; each table sends one customer to the
-parent.  Given the restaurants' totals, words are independent, so Gibbs sweeps
-run for groups of words side by side, and totals are renewed between rounds.
+Words are dishes.  Every word of the corpus has a restaurant for what follows
+it, and all share one parent restaurant.  A word's customers in a context sit at
+tables; each table sends one customer to the parent.  Given the restaurants'
+totals, words are independent, so Gibbs sweeps run for groups of words side by
+side, and totals are renewed between rounds.
+
+Words and contexts are dealt out by ranges of their hashes.  What goes from one
+range to another is packed: a row holds whole arrays, not a single pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-START = 32  # the context of a text's first word: a blank ends no word
-ROWS_AT_ONCE = 500_000
-PARTS = ("doc_id long, row long, n_tokens long, n_known long, base_score double, score double, "
-         "word long, context int")
+END = b"\n"  # follows the last word of a text, and so comes before the first of the next
+MIX = np.uint64(0x9E3779B97F4A7C15)
+TOKENS_AT_ONCE = 1 << 21
+RANGE_BYTES = 1 << 24  # of text, for each range of hashes
+PAIRS = pa.schema([("home", pa.int32()), ("word", pa.binary()), ("context", pa.binary()),
+                   ("n", pa.binary())])
+MODEL = ("home int, word binary, context binary, n binary, tables binary, parent binary, "
+         "chance binary, words long, ones long, twos long, total double")
+TOTALS = pa.schema([("home", pa.int32()), ("origin", pa.int32()), ("context", pa.binary()),
+                    ("n", pa.binary()), ("tables", pa.binary())])
+PARTS = pa.schema([
+    ("home", pa.int32()), ("origin", pa.int64()), ("at", pa.binary()), ("word", pa.binary()),
+    ("context", pa.binary()), ("known", pa.binary()), ("base", pa.binary()), ("score", pa.binary()),
+    ("ids", pa.list_(pa.int64())), ("sizes", pa.binary())])
+SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+
+
+def _sql(schema: pa.Schema) -> str:
+    names = {pa.int32(): "int", pa.int64(): "long", pa.binary(): "binary"}
+    return ", ".join(f"{f.name} {names.get(f.type, 'array<long>')}" for f in schema)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compressed, with the first bytes of all values together, then the second ones, and so on."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
+    sink = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, "zstd") as out:
+        out.write(planes.tobytes())
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(column: pa.ChunkedArray | list, kind: type) -> np.ndarray:
+    """The arrays of all rows, one after another."""
+    rows = column if isinstance(column, list) else column.to_pylist()
+    return np.concatenate([np.zeros(0, kind), *(
+        np.ascontiguousarray(np.frombuffer(
+            pa.CompressedInputStream(pa.BufferReader(r), "zstd").read(), np.uint8
+        ).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel() for r in rows if r)])
+
+
+def ranges(keys: np.ndarray, count: int) -> np.ndarray:
+    """Bounds in sorted hashes of the ``count`` ranges that they are dealt to."""
+    home = (keys >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
+    return np.searchsorted(home, np.arange(count + 1, dtype=np.uint64))
+
+
+def pair_keys(word: np.ndarray, context: np.ndarray) -> np.ndarray:
+    return word + context * MIX
 
 
-def token_keys(text: str | None) -> np.ndarray:
-    """Each token as 56 bits of its hash and 8 of its context; the last is the end of the text."""
+def runs(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
+
+
+def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """56-bit hashes of all words and of the words before them, and how many each text has."""
     import xxhash
 
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    words.append(b"\n")
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    before = np.fromiter((w[-1] for w in words), np.uint64, len(words))
-    before[1:], before[0] = before[:-1].copy(), START
-    return ((hashes & ~np.uint64(255)) | before).view(np.int64)
+    found, sizes = [], []
+    for text in texts:
+        words = (text or "").encode("utf-8", "replace").lower().split()
+        words.append(END)
+        found.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
+        sizes.append(len(words))
+    words = np.concatenate([np.zeros(0, np.uint64), *found]) & ~np.uint64(255)
+    return words, np.append(words[-1:], words[:-1]), np.array(sizes)
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows in portions of about as many tokens as are handled at once."""
+    for batch in batches:
+        letters = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0))
+        portion = letters // (6 * TOKENS_AT_ONCE)
+        for start, end in zip(s := runs(portion), [*s[1:], len(portion)], strict=True):
+            yield batch.slice(start, end - start)
+
 
+def add_up(word: np.ndarray, context: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct pairs with their sums, by word and then in a fixed order."""
+    pair = pair_keys(word, context)
+    order = np.argsort(pair)
+    first = runs(pair[order])
+    n = np.add.reduceat(n[order], first) if len(first) else n
+    order = order[first]
+    by_word = np.argsort(word[order], kind="stable")
+    return word[order][by_word], context[order][by_word], n[by_word]
 
-def count_pairs(docs: DataFrame) -> DataFrame:
-    """``pair, n``: how often each word follows each context in the whole corpus."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keys, n = np.unique(np.concatenate([token_keys(t) for t in batch["text"]]),
-                                return_counts=True)
-            yield pd.DataFrame({"pair": keys, "n": n})
 
-    return docs.select("text").mapInPandas(count, "pair long, n long").groupBy("pair").agg(
-        F.sum("n").alias("n"))
+def count_pairs(docs: DataFrame, count: int) -> DataFrame:
+    """How often each word follows each other in the whole corpus, a row for each range of words."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _portions(batches):
+            word, context, _ = tokens(batch["text"].to_pylist())
+            word, context, n = add_up(word, context, np.ones(len(word), np.int64))
+            at = ranges(word, count)
+            yield pa.RecordBatch.from_pylist([
+                {"home": i, "word": pack(word[a:b]), "context": pack(context[a:b]), "n": pack(n[a:b])}
+                for i, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)) if b > a], PAIRS)
+
+    def merge(table: pa.Table) -> pa.Table:
+        word, context, n = add_up(unpack(table["word"], np.uint64), unpack(table["context"], np.uint64),
+                                  unpack(table["n"], np.int64))
+        return pa.table({"home": table["home"][:1], "word": [pack(word)], "context": [pack(context)],
+                         "n": [pack(n)], "pairs": [len(n)], "tokens": [int(n.sum())],
+                         "ones": [int((n == 1).sum())], "twos": [int((n == 2).sum())]})
+
+    return docs.select("text").mapInArrow(deal, _sql(PAIRS)).groupBy("home").applyInArrow(
+        merge, f"{_sql(PAIRS)}, pairs long, tokens long, ones long, twos long")
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, discount: float,
@@ -69,59 +154,103 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float,
     return back
 
 
+@contextmanager
+def _tidy_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark drops a query's shuffle files at its end: what is needed again is in checkpoints."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 class PitmanYor:
-    """The fitted model: one row per word, and totals of the restaurants."""
+    """The fitted model: pairs by ranges of words, contexts by ranges, and totals."""
 
     def __init__(self, train: DataFrame, rounds: int = 2, sweeps: int = 4, seed: int = 11):
-        pairs = count_pairs(train).checkpoint()
-        context = F.col("pair").bitwiseAND(255)
-        ones, twos = pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+        with _tidy_shuffles(train.sparkSession):
+            self._fit(train, rounds, sweeps, seed)
+
+    def _fit(self, train: DataFrame, rounds: int, sweeps: int, seed: int) -> None:
+        size = train.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+        self.ranges = 1 + size // RANGE_BYTES
+        pairs = count_pairs(train, self.ranges).checkpoint()
+        self.tokens, ones, twos = (x or 0 for x in pairs.agg(
+            F.sum("tokens"), F.sum("ones"), F.sum("twos")).first())
         self.discount = min(0.95, max(0.05, ones / max(1, ones + 2 * twos)))
-        self.strength = 1.0
-        start = pairs.groupBy(context.alias("c")).agg(
-            F.sum("n"), F.sum(F.pow("n", F.lit(self.discount))), F.count("*")).collect()
-        self.customers, self.tables = np.zeros(256), np.zeros(256)
-        for c, customers, tables, _ in start:
-            self.customers[c], self.tables[c] = customers, tables
-        self.tokens = int(self.customers.sum())
-        self.root_discount, total = 0.5, sum(r[3] for r in start)
-        groups = max(1, total // ROWS_AT_ONCE)
-        group = F.pmod(F.shiftright("pair", 8), F.lit(groups)).alias("g")
+        self.strength, self.root_discount, self.pairs = 1.0, 0.5, pairs
         for number in range(rounds):
-            words = pairs.groupBy(group).applyInArrow(
-                self._sampler(sweeps, seed + number), "word long, n long, parent double, "
-                "tables double, contexts array<int>, seated array<double>, chances array<double>"
-            ).checkpoint()
-            self.words_df = words
-            totals = words.select(F.explode(F.arrays_zip("contexts", "seated")).alias("x")).groupBy(
-                "x.contexts").agg(F.sum("x.seated")).collect()
-            for c, tables in totals:
-                self.tables[c] = tables
-            self.words, ones, twos = words.agg(
-                F.count("*"), F.count_if(F.col("tables") < 1.5),
-                F.count_if(F.col("tables").between(1.5, 2.5))).first()
+            self.contexts = self._totals(self.pairs).checkpoint()
+            tables = self.contexts.filter("origin is null").agg(F.sum("total")).first()[0] or 0.0
+            self.pairs = self.pairs.select("home", "word", "context", "n").groupBy("home").cogroup(
+                self.contexts.filter("origin is not null").groupBy("origin")).applyInArrow(
+                self._sampler(sweeps, seed + number, tables, number + 1 == rounds), MODEL).checkpoint()
+            self.words, ones, twos, total = (x or 0 for x in self.pairs.agg(
+                F.sum("words"), F.sum("ones"), F.sum("twos"), F.sum("total")).first())
             self.root_discount = min(0.95, max(0.05, ones / max(1, ones + 2 * twos)))
-        root = self.strength + self.tables.sum()
-        self.unseen = (self.strength + self.root_discount * self.words) / root
-        self.fallback = (self.strength + self.discount * self.tables) / (
-            self.strength + self.customers)
-
-    def _sampler(self, sweeps: int, seed: int):
-        """Gibbs sweeps over a group of words, and their chances averaged over the later half."""
-        customers, all_tables, d, d0 = self.customers, self.tables, self.discount, self.root_discount
-        strength = self.strength
-
-        def sample(table: pa.Table) -> pa.Table:
-            pair, n = table["pair"].to_numpy(), table["n"].to_numpy()
-            order = np.argsort(pair)
-            pair, n = pair[order], n[order]
-            words, first, which = np.unique(pair >> 8, return_index=True, return_inverse=True)
-            context = pair & 255
-            rng = np.random.default_rng([seed, int(words[0]) & 0xFFFFFFFF])
-            weight = strength + d * all_tables[context]
-            total, root = strength + customers[context], strength + all_tables.sum()
+        self.contexts = self.contexts.filter("origin is null")
+        self.unseen = (self.strength + self.root_discount * self.words) / (self.strength + total)
+
+    def _totals(self, pairs: DataFrame) -> DataFrame:
+        """Customers and tables of each context: by its own range, and for each range of words that has it.
+
+        The latter are in the order of the contexts' hashes and don't repeat them.
+        """
+        count, d, sampled = self.ranges, self.discount, "tables" in pairs.columns
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    n = unpack([row["n"]], np.int64)
+                    tables = unpack([row["tables"]], np.float32) if sampled else np.maximum(
+                        1, np.floor(n ** d))
+                    context, which = np.unique(unpack([row["context"]], np.uint64), return_inverse=True)
+                    n = np.bincount(which, n).astype(np.int64)
+                    tables, at = np.bincount(which, tables).astype(np.float32), ranges(context, count)
+                    yield pa.RecordBatch.from_pylist([
+                        {"home": i, "origin": row["home"], "context": pack(context[a:b]),
+                         "n": pack(n[a:b]), "tables": pack(tables[a:b])}
+                        for i, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)) if b > a], TOTALS)
+
+        def answer(table: pa.Table) -> pa.Table:
+            asked = [unpack([c], np.uint64) for c in table["context"].to_pylist()]
+            context, which = np.unique(np.concatenate(asked), return_inverse=True)
+            n = np.bincount(which, unpack(table["n"], np.int64)).astype(np.int64)
+            tables = np.bincount(which, unpack(table["tables"], np.float32)).astype(np.float32)
+            parts = np.split(which, np.cumsum([len(a) for a in asked])[:-1])
+            home, more = table["home"][0].as_py(), len(parts)
+            return pa.table({
+                "home": pa.array([home] * (more + 1), pa.int32()),
+                "origin": pa.array([*table["origin"].to_pylist(), None], pa.int32()),
+                "context": pa.array([None] * more + [pack(context)], pa.binary()),
+                "n": [*(pack(n[p]) for p in parts), pack(n)],
+                "tables": [*(pack(tables[p]) for p in parts), pack(tables)],
+                "total": [0.0] * more + [float(tables.sum(dtype=float))]})
+
+        columns = ["home", "context", "n", *["tables"] * sampled]
+        return pairs.select(columns).mapInArrow(ask, _sql(TOTALS)).groupBy("home").applyInArrow(
+            answer, f"{_sql(TOTALS)}, total double")
+
+    def _sampler(self, sweeps: int, seed: int, all_tables: float, last: bool):
+        """Gibbs sweeps over a range of words; averages over the later half: tables, or chances at last."""
+        d, d0, strength = self.discount, self.root_discount, self.strength
+
+        def sample(table: pa.Table, totals: pa.Table) -> pa.Table:
+            word, context = unpack(table["word"], np.uint64), unpack(table["context"], np.uint64)
+            n, totals = unpack(table["n"], np.int64), totals.sort_by("home")
+            which = np.unique(context, return_inverse=True)[1]
+            weight = strength + d * unpack(totals["tables"], np.float32)[which].astype(float)
+            total, root = strength + unpack(totals["n"], np.int64)[which], strength + all_tables
+            first = runs(word)
+            which = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(word))))
+            rng = np.random.default_rng([seed, int(word[0]) & 0xFFFFFFFF])
             tables = np.maximum(1, np.floor(n ** d))
-            kept, sums, parents, seated = 0, np.zeros(len(n)), np.zeros(len(words)), np.zeros(len(n))
+            kept, sums, parents, seated = 0, np.zeros(len(n)), np.zeros(len(first)), np.zeros(len(n))
             for sweep in range(sweeps):
                 others = np.bincount(which, tables)[which] - tables
                 pull = weight * np.maximum(others - d0, 1 - d0) / root
@@ -132,73 +261,142 @@ class PitmanYor:
                     parents += parent
                     seated += tables
                     kept += 1
-            bounds = pa.array(np.append(first, len(n)).astype(np.int32))
-            lists = lambda values: pa.ListArray.from_arrays(bounds, pa.array(values))
+            of_word = np.bincount(which, seated / kept)
             return pa.table({
-                "word": words, "n": np.bincount(which, n).astype(np.int64), "parent": parents / kept,
-                "tables": np.bincount(which, seated / kept), "contexts": lists(context.astype(np.int32)),
-                "seated": lists(seated / kept), "chances": lists(sums / kept)})
+                "home": table["home"], "word": table["word"], "context": table["context"],
+                "n": table["n"],
+                "tables": pa.array([None if last else pack((seated / kept).astype(np.float32))], pa.binary()),
+                "parent": pa.array([pack(parents / kept) if last else None], pa.binary()),
+                "chance": pa.array([pack((sums / kept).astype(np.float32)) if last else None], pa.binary()),
+                "words": [len(first)], "ones": [int((of_word < 1.5).sum())],
+                "twos": [int(((of_word >= 1.5) & (of_word <= 2.5)).sum())],
+                "total": [float(of_word.sum())]})
 
         return sample
 
-    def score(self, docs: DataFrame, frequent: int = 20_000) -> DataFrame:
+    def score(self, docs: DataFrame, frequent: int = 1_000_000) -> DataFrame:
         """Per row of ``docs``: its tokens, the known ones, and two log10 probabilities.
 
         ``base_score`` is that of single words with one added to each count,
-        ``score`` the model's.  The ``frequent`` most frequent words are looked
-        up in a broadcast table of that bound, all others by a join on the word.
+        ``score`` the model's.  About the ``frequent`` most frequent pairs are
+        looked up in a broadcast table of that bound, all others where their
+        word's range lies, and contexts of pairs never seen where theirs lies.
         """
-        top = self.words_df.orderBy(F.desc("n"), "word").limit(frequent).select(
-            "word", "n", "parent", "contexts", "chances").toPandas().sort_values("word")
-        word = top["word"].to_numpy(np.int64)
-        sizes = top["contexts"].map(len).to_numpy(np.int64) if len(top) else np.zeros(0, np.int64)
-        join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts]).astype(kind)
-        pairs = np.repeat(word, sizes) << 8 | join(top["contexts"], np.int64)
+        count, strength, d, unseen = self.ranges, self.strength, self.discount, self.unseen
+        bottom, most = self.tokens + self.words + 1, -(-frequent // self.ranges)
+
+        def known_words(word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            first = runs(word)
+            return first, np.log10(((np.add.reduceat(n, first) if len(first) else n) + 1) / bottom)
+
+        def top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    word, n = unpack([row["word"]], np.uint64), unpack([row["n"]], np.int64)
+                    first, base = known_words(word, n)
+                    best = np.argsort(-n, kind="stable")[:most]
+                    pair = pair_keys(word[best], unpack([row["context"]], np.uint64)[best])
+                    yield pa.RecordBatch.from_pydict({
+                        "pair": [pack(pair)],
+                        "base": [pack(base[np.searchsorted(first, best, side="right") - 1])],
+                        "score": [pack(np.log10(unpack([row["chance"]], np.float32)[best].astype(float)))]})
+
+        table = self.pairs.select("word", "context", "n", "chance").mapInArrow(
+            top, "pair binary, base binary, score binary").toArrow()
+        pairs = unpack(table["pair"], np.uint64)
         order = np.argsort(pairs)
-        bottom = self.tokens + self.words + 1
         shared = docs.sparkSession.sparkContext.broadcast((
-            word, np.log10((top["n"].to_numpy(float) + 1) / bottom), top["parent"].to_numpy(float),
-            pairs[order], join(top["chances"], float)[order], self.fallback))
+            pairs[order], unpack(table["base"], float)[order], unpack(table["score"], float)[order]))
 
-        def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            word, base, parent, pairs, chances, fallback = shared.value
-            part, row = TaskContext.get().partitionId() << 40, 0
-            for batch in batches:
-                for at in range(0, len(batch), 500):
-                    ids = batch["doc_id"].iloc[at:at + 500]
-                    texts = [token_keys(t) for t in batch["text"].iloc[at:at + 500]]
-                    sizes = np.array([len(t) for t in texts])
-                    keys, owner = np.concatenate(texts), np.repeat(np.arange(len(texts)), sizes)
-                    near = np.minimum(np.searchsorted(word, keys >> 8), max(len(word) - 1, 0))
-                    found = word[near] == keys >> 8 if len(word) else np.zeros(len(keys), bool)
-                    known, near, mine = keys[found], near[found], owner[found]
-                    pair = np.minimum(np.searchsorted(pairs, known), max(len(pairs) - 1, 0))
-                    chance = np.where(pairs[pair] == known, chances[pair],
-                                      fallback[known & 255] * parent[near]) if len(known) else known
-                    sums = lambda values: np.bincount(mine, values, len(texts))
-                    yield pd.DataFrame({
-                        "doc_id": ids.to_numpy(), "row": part + row + np.arange(len(texts)),
-                        "n_tokens": sizes, "n_known": np.bincount(mine, minlength=len(texts)),
-                        "base_score": sums(base[near]), "score": sums(np.log10(chance)),
-                        "word": None, "context": None})
-                    rest = keys[~found]
-                    yield pd.DataFrame({
-                        "doc_id": None, "row": part + row + owner[~found], "n_tokens": 0,
-                        "n_known": 0, "base_score": 0.0, "score": 0.0, "word": rest >> 8,
-                        "context": (rest & 255).astype(np.int32)})
-                    row += len(texts)
-
-        parts = docs.select("doc_id", "text").mapInPandas(look_up, PARTS)
-        words = self.words_df.select("word", "n", "parent", "contexts", "chances")
-        fallback = F.get(F.array(*[F.lit(float(x)) for x in self.fallback]), F.col("context"))
-        own = F.get("chances", (F.array_position("contexts", F.col("context")) - 1).cast("int"))
-        chance = F.coalesce(own, fallback * F.coalesce("parent", F.lit(float(self.unseen))))
-        looked = parts.join(words, "word", "left").select(
-            "doc_id", "row", "n_tokens", F.when(F.col("word").isNull(), F.col("n_known"))
-            .otherwise(F.col("n").isNotNull().cast("long")).alias("n_known"),
-            F.when(F.col("word").isNull(), F.col("base_score")).otherwise(
-                F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(bottom)))).alias("base_score"),
-            F.when(F.col("word").isNull(), F.col("score")).otherwise(F.log10(chance)).alias("score"))
-        return looked.groupBy("row").agg(
-            F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in (
-                "n_tokens", "n_known", "base_score", "score")]).drop("row")
+        def sums(at: np.ndarray, known: np.ndarray, base: np.ndarray, score: np.ndarray) -> dict:
+            """Finished parts of the documents ``at``."""
+            docs, which = np.unique(at.astype(np.int32), return_inverse=True)
+            return {"at": pack(docs)} | {name: pack(np.bincount(which, v, len(docs)).astype(float))
+                                         for name, v in (("known", known), ("base", base), ("score", score))}
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pairs, base, score = shared.value
+            origin = TaskContext.get().partitionId() << 32
+            for batch in _portions(batches):
+                word, context, sizes = tokens(batch["text"].to_pylist())
+                at, pair = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), pair_keys(word, context)
+                near = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))
+                found = pairs[near] == pair if len(pairs) else np.zeros(len(pair), bool)
+                near = near[found]
+                rows = [{"home": origin % count, "origin": origin, "ids": batch["doc_id"].to_pylist(),
+                         "sizes": pack(sizes)} | sums(at[found], np.ones(len(near)), base[near], score[near])]
+                word, context, at = word[~found], context[~found], at[~found]
+                order = np.argsort(word, kind="stable")
+                word, context, at = word[order], context[order], at[order]
+                cut = ranges(word, count)
+                rows += [{"home": i, "origin": origin, "at": pack(at[a:b]), "word": pack(word[a:b]),
+                          "context": pack(context[a:b])}
+                         for i, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if b > a]
+                yield pa.RecordBatch.from_pylist(rows, PARTS)
+                origin += 1
+
+        def by_word(parts: pa.Table, model: pa.Table) -> pa.Table:
+            """Finds the words; of pairs never seen, the contexts go on."""
+            word, n = unpack(model["word"], np.uint64), unpack(model["n"], np.int64)
+            pair, chance = pair_keys(word, unpack(model["context"], np.uint64)), unpack(model["chance"], np.float32)
+            first, base = known_words(word, n)
+            words, parent = np.append(word[first], np.uint64(0)), np.append(unpack(model["parent"], float), unseen)
+            base, order = np.append(base, np.log10(1 / bottom)), np.argsort(pair)
+            pair, chance = np.append(pair[order], np.uint64(0)), np.append(chance[order], np.float32(1))
+            done = []
+            for row in parts.to_pylist():
+                if row["word"] is None:
+                    done.append(row)
+                    continue
+                word, context = unpack([row["word"]], np.uint64), unpack([row["context"]], np.uint64)
+                at, asked = unpack([row["at"]], np.int32), pair_keys(word, context)
+                near = np.searchsorted(words[:-1], word)
+                known = (words[near] == word) & (near < len(words) - 1)
+                near[~known] = len(words) - 1
+                here = np.searchsorted(pair[:-1], asked)
+                seen = (pair[here] == asked) & (here < len(pair) - 1)
+                score = np.log10(np.where(seen, chance[here].astype(float), parent[near]))
+                done.append({"home": row["origin"] % count, "origin": row["origin"]}
+                            | sums(at, known, base[near], score))
+                context, at = context[~seen], at[~seen]
+                order = np.argsort(context, kind="stable")
+                context, at = context[order], at[order]
+                cut = ranges(context, count)
+                done += [{"home": i, "origin": row["origin"], "at": pack(at[a:b]), "context": pack(context[a:b])}
+                         for i, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if b > a]
+            return pa.Table.from_pylist(done, PARTS)
+
+        def by_context(parts: pa.Table, totals: pa.Table) -> pa.Table:
+            """What contexts leave to words never seen after them; all of it for unknown ones."""
+            contexts = np.append(unpack(totals["context"], np.uint64), np.uint64(0))
+            left = np.log10((strength + d * unpack(totals["tables"], np.float32).astype(float)) / (
+                strength + unpack(totals["n"], np.int64)))
+            left, done = np.append(left, 0.0), []
+            ready = parts.filter(pc.is_null(parts["context"]))
+            for origin in pc.unique(ready["origin"]).to_pylist():
+                own = ready.filter(pc.equal(ready["origin"], origin))
+                first = own.filter(pc.is_valid(own["sizes"])).to_pylist()
+                done.append({"home": own["home"][0].as_py(), "origin": origin} | (first or [{}])[0] | sums(
+                    unpack(own["at"], np.int32), *(unpack(own[c], float) for c in ("known", "base", "score"))))
+            for row in parts.filter(pc.is_valid(parts["context"])).to_pylist():
+                context, at = unpack([row["context"]], np.uint64), unpack([row["at"]], np.int32)
+                near = np.searchsorted(contexts[:-1], context)
+                near[contexts[near] != context] = len(contexts) - 1
+                none = np.zeros(len(at))
+                done.append({"home": row["home"], "origin": row["origin"]} | sums(at, none, none, left[near]))
+            return pa.Table.from_pylist(done, PARTS)
+
+        def finish(parts: pa.Table) -> pa.Table:
+            ids = next(r for r in parts.select(["ids", "sizes"]).to_pylist() if r["ids"] is not None)
+            at, size = unpack(parts["at"], np.int32), len(ids["ids"])
+            total = lambda name: np.bincount(at, unpack(parts[name], float), size)
+            return pa.table({
+                "doc_id": pa.array(ids["ids"], pa.int64()), "n_tokens": unpack([ids["sizes"]], np.int64),
+                "n_known": total("known").astype(np.int64), "base_score": total("base"),
+                "score": total("score")})
+
+        parts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(look_up, _sql(PARTS))
+        words = self.pairs.select("home", "word", "context", "n", "parent", "chance")
+        for table, answer in ((words, by_word), (self.contexts, by_context)):
+            parts = parts.groupBy("home").cogroup(table.groupBy("home")).applyInArrow(answer, _sql(PARTS))
+        return parts.groupBy("origin").applyInArrow(finish, SCORES)

@@ -9,7 +9,7 @@ import hashlib
 import math
 import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -239,14 +239,37 @@ def test_language_model_counts_and_sums_to_one(spark, docs):
         got = rows[row["doc_id"]]
         assert (got["n_tokens"], got["n_known"]) == (len(tokens),) * 2
         assert math.isclose(got["base_score"], base) and got["score"] < 0
-    words = [r for r in model.words_df.collect()]
-    for context in {c for r in words for c in r["contexts"]}:
-        total = model.fallback[context] * model.unseen + sum(
-            dict(zip(r["contexts"], r["chances"])).get(context, model.fallback[context] * r["parent"])
-            for r in words)
+    chances, parent = defaultdict(dict), {}
+    for row in model.pairs.collect():
+        word, context = (pitman_yor.unpack([row[c]], np.uint64).tolist() for c in ("word", "context"))
+        for w, c, p in zip(word, context, pitman_yor.unpack([row["chance"]], np.float32), strict=True):
+            chances[c][w] = p
+        parent |= zip(dict.fromkeys(word), pitman_yor.unpack([row["parent"]], float), strict=True)
+    fallback = {}
+    for row in model.contexts.collect():
+        context, n, tables = (pitman_yor.unpack([row[c]], kind) for c, kind in (
+            ("context", np.uint64), ("n", np.int64), ("tables", np.float32)))
+        left = (model.strength + model.discount * tables) / (model.strength + n)
+        fallback |= zip(context.tolist(), left, strict=True)
+    assert len(fallback) == len(counts) and fallback.keys() == chances.keys()
+    for context, own in chances.items():
+        total = fallback[context] * model.unseen + sum(
+            own.get(w, fallback[context] * p) for w, p in parent.items())
         assert abs(total - 1) < 0.1
 
 
+def test_language_model_knows_which_words_follow_each_other(spark, monkeypatch):
+    monkeypatch.setattr(pitman_yor, "RANGE_BYTES", 1000)
+    texts = ["new york is far", "few birds sing now"] * 200
+    asked = ["new york", "few york", "few birds", "new birds"]
+    model = pitman_yor.PitmanYor(spark.createDataFrame(enumerate(texts), "doc_id long, text string"))
+    assert model.ranges > 1
+    docs = spark.createDataFrame(enumerate(asked), "doc_id long, text string")
+    for frequent in (0, 1000):
+        score = [by_id(model.score(docs, frequent))[i]["score"] for i in range(4)]
+        assert score[0] > score[1] + 1 and score[2] > score[3] + 1
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.filter("false")
     assert simhash.near_duplicates(none, 3, 2).count() == 0
