@@ -14,7 +14,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -202,19 +202,23 @@ def fit(texts: list[str | None], languages: list[str], sequences: int = 3000, ro
     return model
 
 
-def train(docs: DataFrame, texts: int = 3000, longest: int = 5000, **options) -> LanguageModel:
-    """Fit on at most ``texts`` documents with a language, those of the smallest id hashes.
+def train(docs: DataFrame, texts: int = 3000, least: int = 100, longest: int = 5000,
+          **options) -> LanguageModel:
+    """Fit on a bounded number of documents of every language, those of the smallest id hashes.
 
-    ``longest`` characters at most are learned from each; labelling always
-    reads whole texts.
+    Languages share ``texts`` documents equally, but each may have ``least``, so
+    that none is left out however rare it is.  ``longest`` characters at most
+    are learned from each; labelling always reads whole texts.
     """
-    picked = (docs.filter(F.col("lang").isNotNull()).select("doc_id", "lang")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "lang").limit(texts)
-              .groupBy("doc_id").agg(F.min("lang").alias("_lang")))
-    rows = docs.select("doc_id", F.substring("text", 1, longest).alias("_t")).join(
-        F.broadcast(picked), "doc_id").collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["_t"] or ""))
-    return fit([r["_t"] for r in rows], [r["_lang"] for r in rows], **options)
+    known = docs.filter(F.col("lang").isNotNull()).select("doc_id", "lang")
+    share = max(least, texts // max(1, known.select("lang").distinct().count()))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    picked = known.filter("doc_id is not null").withColumn("_place", place).filter(
+        F.col("_place") <= share).select("doc_id", "lang").distinct()
+    rows = docs.select("doc_id", "lang", F.substring("text", 1, longest).alias("_t")).join(
+        F.broadcast(picked), ["doc_id", "lang"]).collect()
+    rows.sort(key=lambda r: (r["doc_id"], r["lang"], r["_t"] or ""))
+    return fit([r["_t"] for r in rows], [r["lang"] for r in rows], **options)
 
 
 def identify(text: Column, model: LanguageModel, spark, words_at_once: int = 1 << 18) -> Column:

@@ -199,6 +199,14 @@ def test_language_of_held_out_and_switching_texts(spark, docs):
     assert docs.select(language.identify(F.col("text"), model, spark)).count() == docs.count()
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "the cat sat on the mat", "en") for i in range(2000)]
+    rows += [(5000, "le chat est sur le tapis", "fr"), (5001, "die Katze liegt auf dem Teppich", "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(docs, texts=30, least=5, sequences=50)
+    assert model.languages == ["de", "en", "fr"]
+
+
 def test_chain_matches_enumeration():
     rng = np.random.default_rng(1)
     emit, moves = rng.normal(size=(5, 2)), rng.normal(size=(2, 2))
