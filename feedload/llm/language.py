@@ -207,16 +207,19 @@ def train(docs: DataFrame, texts: int = 3000, least: int = 100, longest: int = 5
     """Fit on a bounded number of documents of every language, those of the smallest id hashes.
 
     Languages share ``texts`` documents equally, but each may have ``least``, so
-    that none is left out however rare it is.  ``longest`` characters at most
-    are learned from each; labelling always reads whole texts.
+    that none is left out however rare it is.  Of a text longer than ``longest``
+    characters, that many from a place given by its id's hash are learned from;
+    labelling always reads whole texts.
     """
     known = docs.filter(F.col("lang").isNotNull()).select("doc_id", "lang")
     share = max(least, texts // max(1, known.select("lang").distinct().count()))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     picked = known.filter("doc_id is not null").withColumn("_place", place).filter(
         F.col("_place") <= share).select("doc_id", "lang").distinct()
-    rows = docs.select("doc_id", "lang", F.substring("text", 1, longest).alias("_t")).join(
-        F.broadcast(picked), ["doc_id", "lang"]).collect()
+    spare = F.greatest(F.char_length("text") - longest, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("doc_id", F.lit("start")), spare).cast("int") + 1
+    rows = docs.join(F.broadcast(picked), ["doc_id", "lang"]).select(
+        "doc_id", "lang", F.substring("text", start, F.lit(longest)).alias("_t")).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["lang"], r["_t"] or ""))
     return fit([r["_t"] for r in rows], [r["lang"] for r in rows], **options)
 

@@ -207,6 +207,23 @@ def test_rare_languages_are_learned(spark):
     assert model.languages == ["de", "en", "fr"]
 
 
+def test_language_is_learned_from_any_part_of_a_text(spark, monkeypatch):
+    monkeypatch.setattr(language, "fit", lambda texts, languages: texts)
+    docs = spark.createDataFrame([(i, "early " * 900 + "later " * 900, "en") for i in range(20)],
+                                 "doc_id long, text string, lang string")
+    texts = language.train(docs, longest=600)
+    assert {len(t) for t in texts} == {600}
+    assert any("early" in t for t in texts) and any("later" in t for t in texts)
+
+
+def test_toxicity_is_learned_from_whole_texts(spark):
+    # Made-up texts: the word that tells stands far behind the start.
+    rows = [(i, "plain words " * 2000 + ("vile" if i % 2 else "kind"), i % 2) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert model.score("vile") > 0.7 > 0.5 > model.score("kind")
+
+
 def test_chain_matches_enumeration():
     rng = np.random.default_rng(1)
     emit, moves = rng.normal(size=(5, 2)), rng.normal(size=(2, 2))
