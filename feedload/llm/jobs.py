@@ -8,8 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedload.llm import (decontamination, language, mixing, neighbours, pitman_yor,
-                          repeated_lines, simhash, token_files, toxicity, warc)
+from feedload.llm import (bpe, decontamination, importance, language, mixing, neighbours,
+                          pitman_yor, repeated_lines, simhash, token_files, toxicity, warc)
 from feedload.session import new_run_dir
 from feedload.sources.tables import read_table
 
@@ -146,3 +146,20 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without runs of lines, 50 words or more, that an earlier document has."""
     return repeated_lines.drop_repeated_runs(
         read_table(spark, folder, "documents").select("doc_id", "text"), RUN_WORDS)
+
+
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the tenth of all documents that is most like the benchmark, by importance resampling."""
+    docs = importance.weigh(read_table(spark, folder, "documents").select("doc_id", "text"),
+                            read_table(spark, folder, "benchmark"))
+    return importance.draw(docs.drop("text").checkpoint(), 10, 20, 2024).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def encode_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every text with a byte-pair vocabulary and decode it again; digests of both."""
+    docs = bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"), tokenizer_file())
+    return docs.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), tokenizer_file()), 256).alias("decoded_sha256"))
