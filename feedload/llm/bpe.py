@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -30,12 +31,27 @@ PIECES = "key string, number int, word int, spelt boolean, text string"
 ENCODED = "key string, number int, word int, ids binary"
 
 
+class RecentWords(WordEncoder):
+    """Ids of the words met lately: at half the limit, those not met since the last time go."""
+
+    earlier: dict[bytes, bytes] = {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        if 2 * len(self) >= self.limit:
+            self.earlier = dict(self)
+            self.clear()
+        if word in self.earlier:
+            ids = self[word] = self.earlier[word]
+            return ids
+        return super().__missing__(word)
+
+
 class Encoder:
     """Encodes texts, pieces of texts and pieces of words with one tokenizer file."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.words = WordEncoder(path, ID)
+        self.words = RecentWords(path, ID, 200_000)
         self.tokenizer = self.words.tokenizer
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         if ids("so it \n is, so.") != sum(map(ids, ["so", "it", "is,", "so."]), []):
@@ -122,14 +138,10 @@ class Encoder:
         return pieces[0]
 
 
-_encoders: dict[str, Encoder] = {}
-
-
+@lru_cache(maxsize=4)
 def encoder(path: str) -> Encoder:
     """One encoder per worker process, kept from task to task."""
-    if path not in _encoders:
-        _encoders[path] = Encoder(path)
-    return _encoders[path]
+    return Encoder(path)
 
 
 def encode(docs: DataFrame, tokenizer: str, piece: int = 1 << 15) -> DataFrame:
@@ -179,12 +191,23 @@ def encode(docs: DataFrame, tokenizer: str, piece: int = 1 << 15) -> DataFrame:
         long.join(encoded, key).drop(key))
 
 
+@lru_cache(maxsize=4)
+def decoder(path: str) -> Callable[[np.ndarray], str]:
+    """What turns ids into text: a tokenizer without a decoding step puts blanks between tokens."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    if tokenizer.decoder is not None:
+        return lambda ids: tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+    tokens = np.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], object)
+    return lambda ids: " ".join(tokens[ids])
+
+
 def decode(ids: Column, tokenizer: str) -> Column:
     """The text that the tokenizer makes of ids in the form of :func:`encode`; null has none."""
     @F.pandas_udf("string")
     def texts(column: pd.Series) -> pd.Series:
-        own = encoder(tokenizer).tokenizer
-        return column.map(lambda b: own.decode(np.frombuffer(b or b"", ID).tolist(),
-                                               skip_special_tokens=False))
+        text_of = decoder(tokenizer)
+        return column.map(lambda b: text_of(np.frombuffer(b or b"", ID)))
 
     return texts(ids)
