@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -73,6 +73,17 @@ class Encoder:
     def letters(self, ids: np.ndarray) -> list[str]:
         return [self.tokenizer.id_to_token(i).removesuffix(WORD_END) for i in ids.tolist()]
 
+    @cached_property
+    def tokens(self) -> np.ndarray:
+        size = self.tokenizer.get_vocab_size()
+        return np.array([self.tokenizer.id_to_token(i) for i in range(size)], object)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """Without a decoding step of its own, a tokenizer puts blanks between tokens."""
+        if self.tokenizer.decoder is None:
+            return " ".join(self.tokens[ids])
+        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+
     def cut(self, text: str, size: int) -> Iterator[tuple[int | None, bool, str]]:
         """Pieces of about ``size`` letters, as (cut word, spelt, text)."""
         at, word = 0, 0
@@ -144,6 +155,13 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def _few_at_once(columns: Iterator[pd.Series], value: Callable, rows: int = 256) -> Iterator[pd.Series]:
+    """``value`` of every row; results leave in small portions, so that few are in memory."""
+    for column in columns:
+        for start in range(0, len(column), rows):
+            yield column.iloc[start:start + rows].map(value)
+
+
 def encode(docs: DataFrame, tokenizer: str, piece: int = 1 << 15) -> DataFrame:
     """All rows of ``docs`` with ``ids``: the tokens of ``text``, as little-endian 32-bit integers.
 
@@ -153,8 +171,8 @@ def encode(docs: DataFrame, tokenizer: str, piece: int = 1 << 15) -> DataFrame:
     ``tokenizer`` is a file that all executors can read.
     """
     @F.pandas_udf("binary")
-    def whole(texts: pd.Series) -> pd.Series:
-        return texts.map(encoder(tokenizer).text)
+    def whole(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        return _few_at_once(texts, encoder(tokenizer).text)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -179,6 +197,7 @@ def encode(docs: DataFrame, tokenizer: str, piece: int = 1 << 15) -> DataFrame:
                 own.concatenate([np.frombuffer(i, ID) for i in ids]).tobytes()]
         return pd.DataFrame({"key": pieces["key"].iloc[:1], "ids": [b"".join(done)]})
 
+    once = whole.asNondeterministic()  # or Spark encodes anew for each use of the ids
     docs, key = docs.drop("ids"), free_name(docs, "text_key")
     is_long = F.coalesce(F.octet_length("text") > piece, F.lit(False))
     long = docs.filter(is_long).withColumn(key, F.sha2("text", 256))
@@ -187,27 +206,14 @@ def encode(docs: DataFrame, tokenizer: str, piece: int = 1 << 15) -> DataFrame:
                .mapInPandas(encode_pieces, ENCODED)
                .groupBy("key").applyInPandas(concatenate, "key string, ids binary")
                .withColumnRenamed("key", key))
-    return docs.filter(~is_long).withColumn("ids", whole("text")).unionByName(
+    return docs.filter(~is_long).withColumn("ids", once("text")).unionByName(
         long.join(encoded, key).drop(key))
 
 
-@lru_cache(maxsize=4)
-def decoder(path: str) -> Callable[[np.ndarray], str]:
-    """What turns ids into text: a tokenizer without a decoding step puts blanks between tokens."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    if tokenizer.decoder is not None:
-        return lambda ids: tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-    tokens = np.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], object)
-    return lambda ids: " ".join(tokens[ids])
-
-
 def decode(ids: Column, tokenizer: str) -> Column:
     """The text that the tokenizer makes of ids in the form of :func:`encode`; null has none."""
     @F.pandas_udf("string")
-    def texts(column: pd.Series) -> pd.Series:
-        text_of = decoder(tokenizer)
-        return column.map(lambda b: text_of(np.frombuffer(b or b"", ID)))
+    def texts(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        return _few_at_once(columns, lambda b: encoder(tokenizer).decode(np.frombuffer(b or b"", ID)))
 
     return texts(ids)
