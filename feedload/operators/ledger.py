@@ -55,24 +55,27 @@ def register_manifest(env: DataFrame, ledger: DataFrame, load_ts) -> tuple[DataF
 
 
 def audit_rows(loaded: DataFrame, feed: str, load_ts, elapsed: str = "0",
-               columns: Sequence[str] | None = None) -> DataFrame:
+               columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Audit rows for one load: per (batch, slice) of the loaded rows.
 
-    ``loaded`` holds this load's rows in the target's layout.  The length of
+    ``loaded`` holds this load's rows in the target's layout.  Rows of several
+    loads are audited at once without a ``load_ts``, each under its own load time;
+    ``by`` names further columns that tell loads apart, and are kept.  The length of
     a row is the byte length of its columns concatenated without separators
     (timestamps to the second, NULL as nothing).  The payload holds the
     smallest and greatest length and the elapsed time as text.
     """
     length = byte_length(row_text(loaded, list(columns) if columns else None))
-    per_slice = (loaded.select("wf_id", "wf_key", length.alias("_len"))
-                 .groupBy("wf_id", "wf_key")
+    time = F.col("insert_time") if load_ts is None else _ts(load_ts)
+    per_slice = (loaded.select("wf_id", "wf_key", *by, time.alias("insert_time"), length.alias("_len"))
+                 .groupBy("wf_id", "wf_key", *by, "insert_time")
                  .agg(F.count(F.lit(1)).alias("cnt"), F.sum("_len").cast("bigint").alias("sum_len"),
                       F.min("_len").alias("_min"), F.max("_len").alias("_max")))
     payload = json_string_object(("min_len", F.col("_min")), ("max_len", F.col("_max")),
                                  ("time", F.lit(elapsed)))
-    return per_slice.select(_ts(load_ts).alias("insert_time"), F.lit(AUDITED).alias("type"),
+    return per_slice.select("insert_time", F.lit(AUDITED).alias("type"),
                             F.lit(feed).alias("wf_name"), "cnt", "sum_len",
-                            payload.alias("wf_data"), "wf_key", "wf_id")
+                            payload.alias("wf_data"), "wf_key", "wf_id", *by)
 
 
 def load_summary(target: DataFrame, load_ts) -> DataFrame:

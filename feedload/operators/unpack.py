@@ -13,22 +13,23 @@ from feedload.functions.json import (DATE_TEXT, INTEGER_TEXT, SPARK_TYPES, TIMES
 
 
 def unpack_payload(env: DataFrame, feed: str, fields: Sequence[tuple[str, str]],
-                   load_ts=None, on_missing: str = "default", distinct: bool = True) -> DataFrame:
+                   load_ts=None, on_missing: str = "default", distinct: bool = True,
+                   also: Sequence[str] = ()) -> DataFrame:
     """Typed rows of one feed: ``insert_time``, the payload fields, wf_key, wf_id.
 
     ``fields`` lists (name, type) in payload order with types long, int,
     string, date or timestamp.  Absent or unreadable values take the loader
     defaults (0, '' or the epoch).  Exact duplicates are removed after the
     projection, as the loader does, unless ``distinct=False``.  Without a
-    ``load_ts`` the ``insert_time`` column is left out.
+    ``load_ts`` the ``insert_time`` column is left out.  Columns named in ``also`` are kept.
     """
     rows = (env.filter(F.col("wf_name") == F.lit(feed))
-            .select("wf_key", "wf_id", parse_doc("wf_data").alias("_doc")))
+            .select("wf_key", "wf_id", *also, parse_doc("wf_data").alias("_doc")))
     doc = F.col("_doc")
     typed = [json_field(doc, name, ftype, on_missing).cast(SPARK_TYPES[ftype]).alias(name)
              for name, ftype in fields]
     head = [] if load_ts is None else [ntz_literal(load_ts).alias("insert_time")]
-    out = rows.select(*head, *typed, F.col("wf_key"), F.col("wf_id"))
+    out = rows.select(*head, *typed, F.col("wf_key"), F.col("wf_id"), *also)
     return out.distinct() if distinct else out
 
 

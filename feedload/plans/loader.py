@@ -253,7 +253,7 @@ class _Source:
                                             for b in record.batches for a in record.arrivals])
 
 
-def _staged_key(spec: FeedSpec) -> Column:
+def staged_key(spec: FeedSpec) -> Column:
     """The slice key of a staged row: an envelope column or a field of its payload."""
     key, types = spec.key_cols[0], dict(spec.fields)
     return json_field(parse_doc("wf_data"), key, types[key]) if key in types else F.col(key)
@@ -277,7 +277,7 @@ def _load(store: TableStore, spec: FeedSpec, record: LoadRecord, gates: str, ela
     feed_rows = accepted = source.rows(store, record)
     if spec.mode == "drop":
         # Rows that belong to no slice can't replace one: they stay in staging.
-        accepted, refused = reject_empty_keys(feed_rows, _staged_key(spec))
+        accepted, refused = reject_empty_keys(feed_rows, staged_key(spec))
         rejected = refused.count()
     if not written:
         if spec.check_in:

@@ -60,6 +60,16 @@ def envelope_stream(spark: SparkSession, inbox: str,
     return reader.parquet(source)
 
 
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a streaming query has committed to a Parquet folder; empty before its first commit."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 class StagingLog:
     """The exactly-once staging log fed by a streaming query from an inbox."""
 
@@ -87,13 +97,8 @@ class StagingLog:
 
     def rows(self) -> DataFrame:
         """Committed staging rows (only files the sink's commit log lists)."""
-        try:
-            return self.spark.read.schema(ddl("exchange")).parquet(self.path).select(
-                "wf_id", "wf_name", "wf_key", "wf_data")
-        except Exception as err:  # the log does not exist before the first commit
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], ddl("exchange"))
-            raise
+        return read_log(self.spark, self.path, ddl("exchange")).select(
+            "wf_id", "wf_name", "wf_key", "wf_data")
 
 
 def complete_batches(staged: DataFrame, ledger: DataFrame, feed: str) -> DataFrame:
@@ -163,21 +168,13 @@ class SliceMonitor:
                 raise RuntimeError(f"slice monitor stream failed: {query.exception()}")
         return sum(p.get("numInputRows", 0) for p in queries[1].recentProgress)
 
-    def _read(self, path: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception as err:  # nothing committed yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], schema)
-            raise
-
     def status(self) -> DataFrame:
         """Per staged slice and distinct declared count: latest staged total against declared."""
-        counts = (self._read(self.counts_path, COUNTS_DDL)
+        counts = (read_log(self.spark, self.counts_path, COUNTS_DDL)
                   .groupBy(*reconcile.SLICE, "part").agg(F.max("wf_cnt").alias("wf_cnt"))
                   .groupBy(*reconcile.SLICE).agg(F.sum("wf_cnt").alias("wf_cnt")))
-        streamed = self._read(self.declared_path,
-                              "wf_id bigint, wf_name string, wf_key string, cnt bigint")
+        streamed = read_log(self.spark, self.declared_path,
+                            "wf_id bigint, wf_name string, wf_key string, cnt bigint")
         declared = streamed.unionByName(
             slice_declarations(self.spark.createDataFrame([], ddl("exchange")), self.ledger)
         ).distinct()
