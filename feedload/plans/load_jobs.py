@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from feedload.plans.context import (POSTINGS_COLUMNS, POSTINGS_FEED, POSTINGS_FI
 from feedload.plans.feeds import FeedSpec, read_specs
 from feedload.plans.loader import load_feed, open_store, replay_batches, run_exchange as run_import
 from feedload.session import new_run_dir
-from feedload.sources.store import TableStore
+from feedload.sources.store import BY_WRITE, TableStore
 from feedload.sources.tables import ddl
 
 POSTINGS_TARGET = "gp_gl_postings"
@@ -36,7 +37,7 @@ def _specs(spark: SparkSession, folder: str) -> dict[str, FeedSpec]:
 
 
 def _store(spark: SparkSession, folder: str, purpose: str,
-           postings_partitions: list[str] | None = None,
+           postings_partitions: Sequence[str] | None = None,
            feeds: list[str] | None = None) -> TableStore:
     """A store seeded with staging, the ledger and (optionally) the postings target.
 
@@ -65,9 +66,8 @@ def _target(store: TableStore, spec: FeedSpec) -> DataFrame:
 def _postings_load(spark: SparkSession, folder: str, purpose: str, **changes) -> DataFrame:
     """Load gl_postings into the stored postings target with a changed mode."""
     spec = dataclasses.replace(_specs(spark, folder)[POSTINGS_FEED], **changes)
-    store = _store(spark, folder, purpose,
-                   postings_partitions=["wf_key"] if spec.mode == "drop" else [],
-                   feeds=[POSTINGS_FEED])
+    parts = {"drop": ["wf_key"], None: BY_WRITE}.get(spec.mode, [])
+    store = _store(spark, folder, purpose, postings_partitions=parts, feeds=[POSTINGS_FEED])
     load_feed(store, spec, _load_time(spark, folder), gates="report")
     return _target(store, spec)
 
@@ -75,7 +75,7 @@ def _postings_load(spark: SparkSession, folder: str, purpose: str, **changes) ->
 def load_postings_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert of gl_postings: the postings target's next state, newest batch per posting."""
     spec = _specs(spark, folder)[POSTINGS_FEED]
-    store = _store(spark, folder, "load_postings_upsert", postings_partitions=[],
+    store = _store(spark, folder, "load_postings_upsert", postings_partitions=BY_WRITE,
                    feeds=[POSTINGS_FEED])
     result = load_feed(store, spec, _load_time(spark, folder), gates="report")
     return result.state.select(*POSTINGS_COLUMNS)
@@ -197,7 +197,7 @@ def import_all(spark: SparkSession, folder: str, purpose: str
                ) -> tuple[TableStore, dict[str, FeedSpec], dt.datetime, DataFrame]:
     """Import all feeds into a fresh store; returns it, the specs, the load time and the report."""
     specs, load_ts = _specs(spark, folder), _load_time(spark, folder)
-    store = _store(spark, folder, purpose, postings_partitions=[])
+    store = _store(spark, folder, purpose, postings_partitions=BY_WRITE)
     report = run_import(store, specs, table(spark, folder, "feed_specs"), load_ts,
                         gates="report", on_spec_problem="skip")
     return store, specs, load_ts, report

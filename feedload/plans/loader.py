@@ -27,7 +27,7 @@ from feedload.operators.envelope import control_rows
 from feedload.operators.loads import load_delete_insert, reject_empty_keys
 from feedload.operators.unpack import unpack_payload
 from feedload.plans.feeds import MODES, POLICIES, FeedSpec
-from feedload.sources.store import ARRIVAL, TableStore
+from feedload.sources.store import ARRIVAL, BY_WRITE, TableStore
 from feedload.sources.tables import ddl
 
 STAGING = "staging"
@@ -80,11 +80,11 @@ def open_store(spark: SparkSession, root: str, staging: DataFrame, ledger: DataF
 
     ``staging`` and ``ledger`` are the current envelope and ledger rows, in
     their layouts; ``targets`` maps target names to (stored rows, partition
-    columns).
+    columns): none if loads rewrite the target, ``BY_WRITE`` if they add to it.
     """
     store = TableStore(spark, root)
     store.create(STAGING, ddl("exchange"), partition_by=["wf_name", "wf_id"])
-    store.create(LEDGER, ddl("ledger"))
+    store.create(LEDGER, ddl("ledger"), partition_by=BY_WRITE)
     loads = [(STAGING, staging), (LEDGER, ledger)]
     for name, (rows, partition_by) in (targets or {}).items():
         store.create_like(name, rows, partition_by)
@@ -267,7 +267,7 @@ def _load(store: TableStore, spec: FeedSpec, record: LoadRecord, gates: str, ela
     this_load = F.col("insert_time") == ntz_literal(load_ts)
     versioned = spec.mode in ("truncate", "delete")
     store.create(target, spec.schema_ddl(),
-                 partition_by=spec.key_cols[:1] if spec.mode == "drop" else ())
+                 partition_by=() if versioned else spec.key_cols[:1] if spec.mode == "drop" else BY_WRITE)
     input_failures, output_ok, rejected, merged = None, None, 0, None
     own_audit = this_load & (F.col("type") == F.lit(AUDITED)) & (F.col("wf_name") == F.lit(feed))
     audited = resumed and not ledger.filter(own_audit).isEmpty()

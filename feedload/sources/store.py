@@ -4,7 +4,9 @@ Tables are external Parquet tables in one catalog database whose files live
 under a root folder on shared storage.  Writes never overwrite data that a
 reader of the current state may still need:
 
-* ``append``            adds files; a failed job adds nothing (job commit).
+* ``append``            adds rows.  To a table partitioned by write (``BY_WRITE``, or by
+                        further columns) they appear with one catalog update, all or
+                        none; to any other, file by file as Spark commits them.
 * ``replace``           writes the next state to a new version folder, then
                         points the table at it with one catalog update
                         (``ALTER TABLE ... SET LOCATION``).  A stop midway
@@ -42,6 +44,8 @@ def _unescape(text: str) -> str:
 
 # Last partition column of every partitioned table: names the write that added the rows.
 ARRIVAL = "_arrival"
+# For tables that are added to and have no partitions of their own: each write is one.
+BY_WRITE = (ARRIVAL,)
 
 
 class TableStore:
@@ -94,7 +98,8 @@ class TableStore:
         location = f"{self.root}/{table}/base" if partition_by else self._new_location(table)
         if partition_by:
             cols += f", `{ARRIVAL}` string"
-        partitioned = (f" PARTITIONED BY ({', '.join(f'`{c}`' for c in [*partition_by, ARRIVAL])})"
+        keys = [*(c for c in partition_by if c != ARRIVAL), ARRIVAL]
+        partitioned = (f" PARTITIONED BY ({', '.join(f'`{c}`' for c in keys)})"
                        if partition_by else "")
         self.spark.sql(f"CREATE TABLE {self.name(table)} ({cols}) USING parquet{partitioned} "
                        f"LOCATION {_quote(location)}")
@@ -112,7 +117,7 @@ class TableStore:
         """
         df = self.spark.table(self.name(table))
         parts = self.partition_columns(table)
-        if not parts:
+        if ARRIVAL not in df.columns:
             return df
         if arrivals is not None:
             df = df.filter(F.col(ARRIVAL).isin(*arrivals))
@@ -131,6 +136,9 @@ class TableStore:
                 if c.isPartition and c.name != ARRIVAL]
         return self._partitioning[table]
 
+    def _by_write(self, table: str) -> bool:
+        return ARRIVAL in self.spark.table(self.name(table)).columns
+
     def _ordered(self, table: str, df: DataFrame) -> DataFrame:
         """Rows in the table's column order; partitioned tables get a rebalance.
 
@@ -151,20 +159,26 @@ class TableStore:
         The name starts with ``label``.
         """
         arrival, rows = label + uuid.uuid4().hex[:12], self._ordered(table, df)
-        if self.partition_columns(table):
+        if self._by_write(table):
             rows = rows.withColumn(ARRIVAL, F.lit(arrival))
         rows.write.insertInto(self.name(table))
         return arrival
 
     def replace(self, table: str, df: DataFrame) -> None:
-        """Make ``df`` the table's whole content, atomically for readers.
+        """Make ``df``, which may be computed from the table itself, the table's whole content.
 
-        The new state is written to a fresh version folder first, so ``df``
-        may be computed from the table itself.
+        The new state is written to a fresh version folder first and then
+        appears at once.  In a table partitioned by write, the old rows go right
+        after the new ones have come: a reader in between sees both.
         """
         if self.partition_columns(table):
             raise ValueError(f"{table} is partitioned; use replace_partitions")
-        self.publish(table, self.stage(table, df))
+        if self._by_write(table):
+            old = self.partitions(table)
+            self.append(table, df)
+            self.drop_partitions(table, old)
+        else:
+            self.publish(table, self.stage(table, df))
 
     def stage(self, table: str, df: DataFrame) -> str:
         """Write a candidate next state to a new version folder; return its location.
@@ -189,7 +203,8 @@ class TableStore:
 
         The new rows are written first and the old partitions then leave the
         catalog, so no session setting is touched and writes to other tables may
-        go on at the same time.  Repeating a stopped call completes it.
+        go on at the same time.  A reader in between sees both.  Repeating a
+        stopped call completes it.
         """
         arrival, keys = self.append(table, df), self.partition_columns(table)
         listed = self.partitions(table)

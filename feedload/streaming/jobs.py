@@ -11,7 +11,7 @@ from feedload.plans.context import (POSTINGS_COLUMNS, POSTINGS_FEED, POSTINGS_OR
 from feedload.plans.feeds import read_specs
 from feedload.plans.loader import LEDGER, merged_state
 from feedload.session import new_run_dir
-from feedload.sources.store import TableStore
+from feedload.sources.store import BY_WRITE, TableStore
 from feedload.sources.tables import ddl, table_path
 from feedload.streaming.ingest import SliceMonitor, StagingLog, StreamLoader
 
@@ -32,9 +32,9 @@ def exchange_stream(spark: SparkSession, folder: str,
     spec = read_specs(table(spark, folder, "feed_specs"))[POSTINGS_FEED]
     spec = dataclasses.replace(spec, tiebreak=POSTINGS_ORDER[1:])
     store = TableStore(spark, root)
-    store.create(LEDGER, ddl("ledger"))
+    store.create(LEDGER, ddl("ledger"), partition_by=BY_WRITE)
     store.append(LEDGER, ledger)
-    store.create(spec.target, spec.schema_ddl())
+    store.create(spec.target, spec.schema_ddl(), partition_by=BY_WRITE)
     store.append(spec.target, postings)
     log = StagingLog(spark, table_path(folder, "exchange"), root, files_per_trigger)
     StreamLoader(log, store, spec).run(next_load_time(ledger, postings))

@@ -153,8 +153,9 @@ class Stopped(Exception):
     """Stands for a run that ends midway."""
 
 
-@pytest.mark.parametrize("step", ["audit", "consume"])
-@pytest.mark.parametrize("mode", [None, "truncate", "drop", "delete", "optimize"])
+@pytest.mark.parametrize(("mode", "step"), [
+    *((mode, step) for mode in (None, "truncate", "drop", "delete", "optimize")
+      for step in ("audit", "consume")), (None, "commit"), ("optimize", "commit")])
 def test_a_stopped_load_is_completed_by_the_next(spark, env, monkeypatch, mode, step):
     spec = dataclasses.replace(
         scenario.specs(spark)["sensors"], mode=mode,
@@ -167,6 +168,8 @@ def test_a_stopped_load_is_completed_by_the_next(spark, env, monkeypatch, mode,
             with monkeypatch.context() as patch:
                 if step == "audit":
                     patch.setattr("feedload.operators.ledger.audit_rows", _stop)
+                elif step == "commit":
+                    patch.setattr(store, "append", _some_files(store, spec.target))
                 else:
                     patch.setattr(store, "drop_partitions", _half(store.drop_partitions))
                 with pytest.raises(Stopped):
@@ -184,6 +187,18 @@ def _stop(*_args, **_options):
     raise Stopped
 
 
+def _some_files(store, target):
+    """Stops when some of a write's files are in the table's folder, but not yet the write."""
+    append = store.append
+
+    def some(table, rows, label=""):
+        if table != target:
+            return append(table, rows, label)
+        rows.limit(3).write.parquet(f"{store.location(table)}/_arrival=stopped")
+        raise Stopped
+    return some
+
+
 def _half(drop):
     def half(table, specs):
         drop(table, specs[:1])
