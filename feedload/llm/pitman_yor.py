@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedload.session import new_run_dir
+
 END = b"\n"  # follows the last word of a text, and so comes before the first of the next
 MIX = np.uint64(0x9E3779B97F4A7C15)
+# A few contexts in a billion words share a restaurant; in return, pairs take much less space.
+CONTEXT_BITS = ~np.uint64((1 << 24) - 1)
+CHANCE_BITS = ~np.uint32((1 << 11) - 1)  # a chance is kept to about one part in 4,000
 TOKENS_AT_ONCE = 1 << 21
 RANGE_BYTES = 1 << 24  # of text, for each range of hashes
 PAIRS = pa.schema([("home", pa.int32()), ("word", pa.binary()), ("context", pa.binary()),
@@ -78,7 +84,7 @@ def runs(values: np.ndarray) -> np.ndarray:
 
 
 def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """56-bit hashes of all words and of the words before them, and how many each text has."""
+    """56-bit hashes of all words, 40-bit ones of those before them, and how many each text has."""
     import xxhash
 
     found, sizes = [], []
@@ -88,7 +94,7 @@ def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         found.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
         sizes.append(len(words))
     words = np.concatenate([np.zeros(0, np.uint64), *found]) & ~np.uint64(255)
-    return words, np.append(words[-1:], words[:-1]), np.array(sizes)
+    return words, np.append(words[-1:], words[:-1]) & CONTEXT_BITS, np.array(sizes)
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,28 +141,25 @@ def count_pairs(docs: DataFrame, count: int) -> DataFrame:
 
 def seat(customers: np.ndarray, pull: np.ndarray, discount: float,
          rng: np.random.Generator) -> np.ndarray:
-    """Tables after seating each word's customers one after another.
+    """Tables after seating each word's customers one after another; ``pull`` is a new table's weight.
 
-    ``pull`` is the weight of a new table.  From the 64th on, customers come in
-    small parties that choose by the same odds.
+    How many customers come until one opens a table has a known distribution:
+    geometric, with a chance that is itself beta-distributed.  So only those that
+    do are drawn, which seats all of them exactly.
     """
-    order = np.argsort(-customers, kind="stable")
-    many, pull = customers[order], pull[order]
-    tables, seated = np.ones(len(many)), 1
-    while (active := int(np.searchsorted(-many, -seated, side="left"))):
-        party = np.minimum(max(1, seated // 8 if seated >= 64 else 1), many[:active] - seated)
-        chance = pull[:active] / (pull[:active] + seated - discount * tables[:active])
-        tables[:active] += rng.binomial(party, np.clip(chance, 0, 1)) if seated >= 64 else (
-            rng.random(active) < chance)
-        seated += max(1, seated // 8 if seated >= 64 else 1)
-    back = np.empty(len(many))
-    back[order] = tables
-    return back
+    tables, seated = np.ones(len(customers)), np.ones(len(customers), np.int64)
+    waiting = np.flatnonzero(customers > 1)
+    while len(waiting):
+        chance = rng.beta(pull[waiting], seated[waiting] - discount * tables[waiting])
+        seated[waiting] += rng.geometric(np.clip(chance, 1e-15, 1))
+        waiting = waiting[seated[waiting] <= customers[waiting]]
+        tables[waiting] += 1
+    return tables
 
 
 @contextmanager
 def _tidy_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Spark drops a query's shuffle files at its end: what is needed again is in checkpoints."""
+    """Spark drops a query's shuffle files at its end: what is needed again is stored."""
     key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(key, None)
     spark.conf.set(key, "true")
@@ -169,6 +172,24 @@ def _tidy_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+class _Tables:
+    """Tables of one fit on shared storage; each takes the place of the last of its name."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.root = spark, new_run_dir(spark, "language-model")
+        self.latest: dict[str, str] = {}
+
+    def keep(self, name: str, table: DataFrame) -> DataFrame:
+        """Store a table.  The one before is removed: nothing reads it once the new one is there."""
+        path, old = f"{self.root}/{name}-{uuid4().hex[:8]}", self.latest.get(name)
+        table.write.parquet(path)
+        self.latest[name] = path
+        if old:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        return self.spark.read.schema(table.schema).parquet(path)
+
+
 class PitmanYor:
     """The fitted model: pairs by ranges of words, contexts by ranges, and totals."""
 
@@ -179,17 +200,20 @@ class PitmanYor:
     def _fit(self, train: DataFrame, rounds: int, sweeps: int, seed: int) -> None:
         size = train.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
         self.ranges = 1 + size // RANGE_BYTES
-        pairs = count_pairs(train, self.ranges).checkpoint()
+        tables = _Tables(train.sparkSession)
+        pairs = tables.keep("pairs", count_pairs(train, self.ranges))
         self.tokens, ones, twos = (x or 0 for x in pairs.agg(
             F.sum("tokens"), F.sum("ones"), F.sum("twos")).first())
         self.discount = min(0.95, max(0.05, ones / max(1, ones + 2 * twos)))
         self.strength, self.root_discount, self.pairs = 1.0, 0.5, pairs
         for number in range(rounds):
-            self.contexts = self._totals(self.pairs).checkpoint()
-            tables = self.contexts.filter("origin is null").agg(F.sum("total")).first()[0] or 0.0
-            self.pairs = self.pairs.select("home", "word", "context", "n").groupBy("home").cogroup(
-                self.contexts.filter("origin is not null").groupBy("origin")).applyInArrow(
-                self._sampler(sweeps, seed + number, tables, number + 1 == rounds), MODEL).checkpoint()
+            self.contexts = tables.keep("contexts", self._totals(self.pairs))
+            all_tables = self.contexts.filter("origin is null").agg(F.sum("total")).first()[0] or 0.0
+            sampler = self._sampler(sweeps, seed + number, all_tables, number + 1 == rounds)
+            self.pairs = tables.keep("pairs", self.pairs.select("home", "word", "context", "n")
+                                     .groupBy("home").cogroup(self.contexts.filter("origin is not null")
+                                                              .groupBy("origin"))
+                                     .applyInArrow(sampler, MODEL))
             self.words, ones, twos, total = (x or 0 for x in self.pairs.agg(
                 F.sum("words"), F.sum("ones"), F.sum("twos"), F.sum("total")).first())
             self.root_discount = min(0.95, max(0.05, ones / max(1, ones + 2 * twos)))
@@ -267,7 +291,8 @@ class PitmanYor:
                 "n": table["n"],
                 "tables": pa.array([None if last else pack((seated / kept).astype(np.float32))], pa.binary()),
                 "parent": pa.array([pack(parents / kept) if last else None], pa.binary()),
-                "chance": pa.array([pack((sums / kept).astype(np.float32)) if last else None], pa.binary()),
+                "chance": pa.array([pack((sums / kept).astype(np.float32).view(np.uint32) & CHANCE_BITS)
+                                    if last else None], pa.binary()),
                 "words": [len(first)], "ones": [int((of_word < 1.5).sum())],
                 "twos": [int(((of_word >= 1.5) & (of_word <= 2.5)).sum())],
                 "total": [float(of_word.sum())]})

@@ -312,3 +312,16 @@ def test_every_stage_takes_odd_documents(spark, odd):
         assert got.count() > 0, name
         if stage is not jobs.write_corpus:
             assert got.schema.names == docs.schema.names
+
+
+@pytest.mark.parametrize(("customers", "pull", "discount"), [(5, .3, .6), (300, 2., .7), (900, .05, .5)])
+def test_customers_sit_as_if_seated_one_by_one(customers, pull, discount):
+    rng, tables = np.random.default_rng(customers), []
+    for _ in range(1500):
+        tables.append(1)
+        for seated in range(1, customers):
+            tables[-1] += rng.random() < pull / (pull + seated - discount * tables[-1])
+    fast = pitman_yor.seat(np.full(20_000, customers), np.full(20_000, pull), discount, rng)
+    error = np.std(tables) / math.sqrt(len(tables))
+    assert abs(fast.mean() - np.mean(tables)) < 4.5 * error
+    assert math.isclose(fast.std(), np.std(tables), rel_tol=.15)
