@@ -18,7 +18,7 @@ from feedload.operators.envelope import (control_rows, data_rows, slice_declarat
                                          with_manifest)
 
 SLICE = ["wf_id", "wf_name", "wf_key"]
-DATE_KEY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_KEY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def check_batches(env: DataFrame, unit: str = "feed") -> DataFrame:

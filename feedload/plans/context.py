@@ -22,6 +22,8 @@ LATENCY_FIELDS = (("service", "string"), ("day", "date"), ("sum_ms", "long"), ("
 STOCK_FIELDS = (("sku", "string"), ("warehouse", "string"), ("qty", "int"), ("sign", "int"))
 BALANCE_FIELDS = (("account_id", "long"), ("balance_cents", "long"), ("sign", "int"),
                   ("version", "int"))
+AUDIT_FIELDS = (("actor_id", "long"), ("action", "string"), ("object", "string"),
+                ("at", "timestamp"), ("detail", "string"))
 
 POSTINGS_FEED = "gl_postings"
 # Replace-by-version order of the postings target: version, then tie-breaks.

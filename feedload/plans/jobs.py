@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from feedload.plans import (check_jobs, exchange_jobs, import_jobs, io_jobs, load_jobs,
-                            merge_jobs, staff_jobs)
+                            merge_jobs, report_jobs, staff_jobs)
 from feedload.streaming import jobs as streaming_jobs
 
 JOBS = {
@@ -31,6 +31,8 @@ JOBS = {
     "check_output": exchange_jobs.check_output,
     "audit_load": exchange_jobs.audit_load,
     "load_summary": exchange_jobs.load_summary,
+    "active_actors": report_jobs.active_actors,
+    "account_statements": report_jobs.account_statements,
     "current_employees": merge_jobs.current_employees,
     "payroll_by_department": merge_jobs.payroll_by_department,
     "page_counter_totals": merge_jobs.page_counter_totals,

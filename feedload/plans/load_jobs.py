@@ -66,7 +66,7 @@ def _target(store: TableStore, spec: FeedSpec) -> DataFrame:
 def _postings_load(spark: SparkSession, folder: str, purpose: str, **changes) -> DataFrame:
     """Load gl_postings into the stored postings target with a changed mode."""
     spec = dataclasses.replace(_specs(spark, folder)[POSTINGS_FEED], **changes)
-    parts = {"drop": ["wf_key"], None: BY_WRITE}.get(spec.mode, [])
+    parts = {"drop": ["wf_key"], "truncate": []}.get(spec.mode, BY_WRITE)
     store = _store(spark, folder, purpose, postings_partitions=parts, feeds=[POSTINGS_FEED])
     load_feed(store, spec, _load_time(spark, folder), gates="report")
     return _target(store, spec)

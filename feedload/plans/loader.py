@@ -24,7 +24,7 @@ from feedload.functions.text import ntz_literal
 from feedload import AUDITED, CONTROL_FEED, DECLARED
 from feedload.operators import ledger as ledger_ops, reconcile
 from feedload.operators.envelope import control_rows
-from feedload.operators.loads import load_delete_insert, reject_empty_keys
+from feedload.operators.loads import reject_empty_keys
 from feedload.operators.unpack import unpack_payload
 from feedload.plans.feeds import MODES, POLICIES, FeedSpec
 from feedload.sources.store import ARRIVAL, BY_WRITE, TableStore
@@ -265,7 +265,7 @@ def _load(store: TableStore, spec: FeedSpec, record: LoadRecord, gates: str, ela
     feed, target, load_ts = spec.feed, spec.target, record.load_ts
     ledger = store.read(LEDGER)
     this_load = F.col("insert_time") == ntz_literal(load_ts)
-    versioned = spec.mode in ("truncate", "delete")
+    versioned, replaces = spec.mode == "truncate", spec.mode in ("drop", "delete")
     store.create(target, spec.schema_ddl(),
                  partition_by=() if versioned else spec.key_cols[:1] if spec.mode == "drop" else BY_WRITE)
     input_failures, output_ok, rejected, merged = None, None, 0, None
@@ -273,7 +273,7 @@ def _load(store: TableStore, spec: FeedSpec, record: LoadRecord, gates: str, ela
     audited = resumed and not ledger.filter(own_audit).isEmpty()
     written = audited or resumed and (
         store.location(target).endswith(record.location.split(":")[-1]) if versioned
-        else spec.mode != "drop" and not store.read(target).filter(this_load).isEmpty())
+        else not replaces and not store.read(target).filter(this_load).isEmpty())
     feed_rows = accepted = source.rows(store, record)
     if spec.mode == "drop":
         # Rows that belong to no slice can't replace one: they stay in staging.
@@ -287,10 +287,7 @@ def _load(store: TableStore, spec: FeedSpec, record: LoadRecord, gates: str, ela
             input_failures = _gate(report, gates, f"{feed}: input check")
         incoming = unpack_payload(accepted, feed, spec.fields, load_ts)
         if versioned:
-            stored = store.read(target)
-            candidate = (incoming if spec.mode == "truncate"
-                         else load_delete_insert(stored, incoming, list(spec.key_cols)))
-            record.location = store.stage(target, candidate)
+            record.location = store.stage(target, incoming)
             loaded = store.read_staged(target, record.location)
         else:
             loaded = incoming = store.checkpoint(incoming, feed)
@@ -305,6 +302,8 @@ def _load(store: TableStore, spec: FeedSpec, record: LoadRecord, gates: str, ela
             store.publish(target, record.location)
         elif spec.mode == "drop":
             store.replace_partitions(target, incoming)
+        elif spec.mode == "delete":
+            store.replace_keys(target, incoming, spec.key_cols, f"load{load_ts:%Y%m%d%H%M%S%f}-")
         else:
             store.append(target, incoming)
 

@@ -17,6 +17,8 @@ BASE_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A payload that repeats a key still parses: the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -23,11 +23,10 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
 }
-# On read, an unquoted empty field is NULL and a quoted one the empty string: the
-# reader's NULL marker is set to a lone NUL character, which a value never equals
-# in practice, so only truly empty unquoted fields come back as NULL.
+# On read, an unquoted empty field is NULL and a quoted one the empty string.  The
+# reader also takes a marker for NULL: a text long and odd enough that no value is it.
 READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true", mode="FAILFAST", emptyValue="",
-                    nullValue="\u0000")
+                    nullValue="\u0000null \u0001f3b1c0de-no-value\u0000")
 
 
 def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:

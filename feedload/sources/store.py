@@ -212,6 +212,28 @@ class TableStore:
         self.drop_partitions(table, [p for p in listed if p[ARRIVAL] != arrival
                                      and tuple(p[k] for k in keys) in new])
 
+    def replace_keys(self, table: str, df: DataFrame, keys: Sequence[str], label: str) -> None:
+        """Put ``df`` in the place of all rows that have one of its ``keys``.
+
+        In a table partitioned by write, only writes that hold such a row are
+        touched: their other rows go into the new write, and they leave the
+        catalog after it has come (a reader in between sees both).  ``label`` names
+        the new write, so repeating a stopped call completes it.  Any other table
+        is written anew.
+        """
+        stored, staged = self.spark.table(self.name(table)), df.select(*keys).distinct()
+        if not self._by_write(table):
+            kept = stored.join(staged, [*keys], "left_anti")
+            return self.replace(table, kept.unionByName(df.select(*kept.columns)))
+        older = stored.filter(~F.col(ARRIVAL).startswith(label))
+        touched = [r[0] for r in older.join(staged, [*keys], "left_semi").select(ARRIVAL)
+                   .distinct().collect()]
+        if not any(p[ARRIVAL].startswith(label) for p in self.partitions(table)):
+            kept = older.filter(F.col(ARRIVAL).isin(*touched)).drop(ARRIVAL).join(
+                staged, [*keys], "left_anti")
+            self.append(table, kept.unionByName(df.select(*kept.columns)) if touched else df, label)
+        self.drop_partitions(table, [{ARRIVAL: a} for a in touched])
+
     def location(self, table: str) -> str:
         """The folder that an unpartitioned table's current version lies in."""
         rows = self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)}")

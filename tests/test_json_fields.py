@@ -32,6 +32,7 @@ PAYLOADS = [
     'null',
     '',
     '{"s":"日本語 — ü","n":"007"}',
+    '{"n":1,"s":"first","n":2,"s":"last"}',
 ]
 
 

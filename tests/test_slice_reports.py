@@ -85,3 +85,9 @@ def test_input_lengths_count_bytes_and_need_declarations(spark):
     got = {r["wf_name"]: (r["sum_len"], r["decl_sum_len"], r["is_ok"])
            for r in reconcile.check_input_lengths(env).collect()}
     assert got == {"f": (20, 20, True), "g": (9, None, False)}
+
+
+def test_a_date_key_with_a_line_break_is_no_date(spark):
+    env = envelope(spark, [(1, "f", "2024-01-01", "{}"), (1, "f", "2024-01-03\n", "{}")])
+    days = reconcile.known_slice_days(env, ledger(spark, []))
+    assert [str(r["day"]) for r in days.collect()] == ["2024-01-01"]

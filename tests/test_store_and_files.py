@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from feedload.sources.files import csv_scan, csv_sink, partition_scan, partitioned_sink
-from feedload.sources.store import TableStore
+from feedload.sources.store import BY_WRITE, TableStore
 
 
 def new_store(spark):
@@ -66,6 +66,7 @@ def test_csv_round_trip_keeps_awkward_values(spark):
     # Values made up to stress quoting: commas, quotes, newlines, spaces, empty and NULL.
     rows = [("a,b", ' "q" ', dt.date(2024, 1, 2), 0.1 + 0.2, dt.datetime(2024, 1, 2, 3, 4, 5)),
             ("", None, None, None, dt.datetime(2024, 1, 2, 3, 4, 5, 123456)),
+            ("\0", "\0\0", None, None, None),
             ("line\nbreak", "  lead", dt.date(1970, 1, 1), -1e-300, dt.datetime(1970, 1, 1)),
             ("", None, None, None, dt.datetime(2024, 1, 2, 3, 4, 5, 123456))]
     schema = "a string, b string, c date, d double, insert_time timestamp_ntz"
@@ -86,3 +87,19 @@ def test_partitioned_folder_keeps_text_keys(spark):
     assert spark_rows(whole.select(*df.columns)) == spark_rows(df)
     leaf = partition_scan(spark, path, "wf_id bigint, wf_key string, wf_data string", wf_name="g")
     assert leaf.columns == ["wf_id", "wf_key", "wf_data"] and leaf.count() == 2
+
+
+def test_replacing_keys_leaves_untouched_writes_alone(spark):
+    store, schema = new_store(spark), "k string, v bigint"
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), schema)
+    store.create("w", schema, partition_by=BY_WRITE)
+    kept = store.append("w", rows(("a", 1), ("b", 2)))
+    store.append("w", rows(("c", 3), ("d", 4), (None, 5)))
+    for _ in range(2):  # repeating a replacement changes nothing
+        store.replace_keys("w", rows(("c", 30), ("c", 31), ("e", 6)), ["k"], "load1-")
+        assert sorted(spark_rows(store.read("w")).elements(), key=str) == sorted(
+            [("a", 1), ("b", 2), ("c", 30), ("c", 31), ("d", 4), ("e", 6), (None, 5)], key=str)
+        names = [p["_arrival"] for p in store.partitions("w")]
+        assert kept in names and len(names) == 2
+    store.replace_keys("w", rows(("f", 7)), ["k"], "load2-")
+    assert kept in [p["_arrival"] for p in store.partitions("w")] and store.read("w").count() == 8
