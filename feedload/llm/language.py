@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 _WORD = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 15
+SPAN_WORDS = 30
 UNKNOWN = "und"
 
 
 def text_words(text: str | None) -> list[str]:
-    return [w for w in _WORD.findall((text or "").lower()) if not w.isascii() or w.isalpha()]
+    """Words in lower case; runs of signs such as ``½`` have no letter and are none."""
+    return [w for w in _WORD.findall((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
 
 
 def chain(emit: np.ndarray, first: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,7 +133,7 @@ class LanguageModel:
         """Per list of words, the language most of its words have and how probable it is on average."""
         lengths = np.array([len(t) for t in texts])
         words = [w for t in texts for w in t]
-        if not words:
+        if not words or not self.languages:
             return [(UNKNOWN, 0.0)] * len(texts)
         starts = np.cumsum(lengths) - lengths
         first = np.zeros(len(words), bool)
@@ -143,8 +145,15 @@ class LanguageModel:
                 if n else (UNKNOWN, 0.0) for n in lengths]
 
 
-def fit(texts: list[str | None], languages: list[str], sequences: int = 3000, rounds: int = 30,
-        seed: int = 7) -> LanguageModel:
+def excerpt(text: str | None, seed: int, spans: int = 24) -> tuple[list[str], list[str]]:
+    """What is learned from a text: all its distinct words, and spans from all over it."""
+    words, rng = text_words(text), np.random.default_rng(seed)
+    starts = rng.integers(len(words), size=min(spans, len(words))) if words else []
+    return list(dict.fromkeys(words)), [" ".join(words[i:i + SPAN_WORDS]) for i in starts]
+
+
+def fit(excerpts: list[tuple[list[str], list[str]]], languages: list[str], sequences: int = 3000,
+        rounds: int = 30, seed: int = 7) -> LanguageModel:
     """Fit by gradient on code-switched sequences.
 
     Each sequence joins spans of 3 to 30 words from one to three texts of any
@@ -152,12 +161,12 @@ def fit(texts: list[str | None], languages: list[str], sequences: int = 3000, ro
     learned along with the words' features.
     """
     names = sorted(set(languages))
-    known = [(words, names.index(lang)) for t, lang in zip(texts, languages, strict=True)
-             if (words := text_words(t))]
+    known = [([s.split(" ") for s in spans], names.index(lang))
+             for (_, spans), lang in zip(excerpts, languages, strict=True) if spans]
     common: dict[str, Counter] = defaultdict(Counter)
-    for words, lang in known:
-        for word in set(words):
-            common[word][lang] += 1
+    for (words, _), lang in zip(excerpts, languages, strict=True):
+        for word in words:
+            common[word][names.index(lang)] += 1
     lexicon = {w: tuple(lang for lang, n in c.items() if n >= 3 and 4 * n >= c.total())
                for w, c in common.items() if max(c.values()) >= 3}
     model = LanguageModel(names, {w: found for w, found in lexicon.items() if found})
@@ -170,9 +179,8 @@ def fit(texts: list[str | None], languages: list[str], sequences: int = 3000, ro
         first.append(len(words))
         for _ in range(rng.integers(1, 4)):
             lang, group = by_language[rng.integers(len(by_language))]
-            text = group[rng.integers(len(group))]
-            start = rng.integers(len(text))
-            span = text[start:start + rng.integers(3, 31)]
+            spans = group[rng.integers(len(group))]
+            span = spans[rng.integers(len(spans))][:rng.integers(3, SPAN_WORDS + 1)]
             words += span
             gold += [lang] * len(span)
     starts = np.zeros(len(words), bool)
@@ -202,26 +210,30 @@ def fit(texts: list[str | None], languages: list[str], sequences: int = 3000, ro
     return model
 
 
-def train(docs: DataFrame, texts: int = 3000, least: int = 100, longest: int = 5000,
-          **options) -> LanguageModel:
+def train(docs: DataFrame, texts: int = 3000, least: int = 100, **options) -> LanguageModel:
     """Fit on a bounded number of documents of every language, those of the smallest id hashes.
 
     Languages share ``texts`` documents equally, but each may have ``least``, so
-    that none is left out however rare it is.  Of a text longer than ``longest``
-    characters, that many from a place given by its id's hash are learned from;
-    labelling always reads whole texts.
+    that none is left out however rare it is.  Whole texts are read where they
+    lie; only their distinct words and some spans come to the driver.
     """
     known = docs.filter(F.col("lang").isNotNull()).select("doc_id", "lang")
     share = max(least, texts // max(1, known.select("lang").distinct().count()))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     picked = known.filter("doc_id is not null").withColumn("_place", place).filter(
         F.col("_place") <= share).select("doc_id", "lang").distinct()
-    spare = F.greatest(F.char_length("text") - longest, F.lit(0)) + 1
-    start = F.pmod(F.xxhash64("doc_id", F.lit("start")), spare).cast("int") + 1
-    rows = docs.join(F.broadcast(picked), ["doc_id", "lang"]).select(
-        "doc_id", "lang", F.substring("text", start, F.lit(longest)).alias("_t")).collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["lang"], r["_t"] or ""))
-    return fit([r["_t"] for r in rows], [r["lang"] for r in rows], **options)
+
+    @F.pandas_udf("words array<string>, spans array<string>")
+    def excerpts(texts: pd.Series, seeds: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([excerpt(t, abs(s)) for t, s in zip(texts, seeds, strict=True)],
+                            columns=["words", "spans"])
+
+    # Of rows that share an id, one is learned from, so what is collected stays bounded.
+    whole = docs.join(F.broadcast(picked), ["doc_id", "lang"]).groupBy("doc_id", "lang").agg(
+        F.min("text").alias("text"))
+    rows = whole.select("doc_id", "lang", excerpts("text", F.xxhash64("doc_id", "text")).alias("e")).collect()
+    rows.sort(key=lambda r: (r["doc_id"], r["lang"], r["e"]["words"]))
+    return fit([(r["e"]["words"], r["e"]["spans"]) for r in rows], [r["lang"] for r in rows], **options)
 
 
 def identify(text: Column, model: LanguageModel, spark, words_at_once: int = 1 << 18) -> Column:

@@ -51,20 +51,24 @@ def write_archives(pages: DataFrame, path: str, date: str, least: int = 100,
     pages = pages.select("page_id", F.regexp_replace("url", r"[\r\n]", "").alias("_url"),
                          F.coalesce("html", F.lit("")).alias("_html"))
     earlier = revisits(pages, least)
-    size, digest = F.octet_length("_html").cast("string"), F.sha2("_html", 256)
+    size, digest = F.col("_size"), F.sha2("_html", 256)
     rows = (pages.withColumn("_digest", digest).join(earlier, ["page_id", "_digest"], "left")
             .withColumn("_again", F.col("refers_to").isNotNull())
-            .withColumn("_chunks", F.when(F.col("_again"), 1).otherwise(
-                F.greatest(F.lit(1), F.ceil(F.char_length("_html") / chunk)).cast("int")))
-            .withColumn("_chunk", F.explode(F.sequence(F.lit(1), "_chunks"))))
+            .withColumn("_size", F.octet_length("_html").cast("string"))
+            # The payload is cut once, in one pass; each row then carries its own piece only.
+            .withColumn("_pieces", F.when(F.col("_again") | (F.col("_html") == ""), F.array(F.lit("")))
+                        .otherwise(F.regexp_extract_all(
+                            "_html", F.lit(f"(?s).{{1,{chunk}}}"), F.lit(0))))
+            .withColumn("_chunks", F.size("_pieces"))
+            .select("page_id", "_url", "_digest", "refers_to", "_again", "_size", "_chunks",
+                    F.posexplode("_pieces").alias("_at", "_piece"))
+            .withColumn("_chunk", F.col("_at") + 1))
     own = F.concat(F.lit(f"<{_ID}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")))
     first, many = F.col("_chunk") == 1, F.col("_chunks") > 1
     http = F.when(first, F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
         size, F.lit(_BREAK))).otherwise("")
-    body = F.when(F.col("_again"), "").when(~many, F.col("_html")).otherwise(
-        F.substring("_html", (F.col("_chunk") - 1) * chunk + 1, F.lit(chunk)))
-    block = F.concat(http, body)
+    block = F.concat(http, F.col("_piece"))
     head = _head(
         ("WARC-Type", F.when(~first, "continuation").when(F.col("_again"), "revisit")
          .otherwise("response")),

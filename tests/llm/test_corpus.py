@@ -171,6 +171,17 @@ def test_archives_round_trip(spark, tmp_path):
             assert b"".join(bytes(d) for _, d in parts) == texts[page_id]
 
 
+def test_payloads_are_cut_without_loss_at_any_length(spark, tmp_path):
+    rows = [(i, "u", "aé字😀\n"[:1 + i % 5] * (i // 5)) for i in range(120)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"),
+                        str(tmp_path / "w"), "2031-01-01T00:00:00Z", least=10_000, chunk=7)
+    pieces = defaultdict(list)
+    for row in warc.read_chunks(spark, str(tmp_path / "w")).collect():
+        pieces[row["page_id"]].append((row["chunk"], bytes(row["data"])))
+    assert {i: b"".join(d for _, d in sorted(p)).decode() for i, p in pieces.items()} == {
+        i: html for i, _, html in rows}
+
+
 def test_neighbours_reach_the_wanted_recall(spark):
     vectors = np.random.default_rng(4).normal(size=(1500, 12)).astype("float32")
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
@@ -191,11 +202,11 @@ def test_language_of_held_out_and_switching_texts(spark, docs):
     spoken = {"xa": ["ka", "to", "mi", "ra"], "yb": ["sch", "ung", "ein", "ber"]}
     speak = lambda lang, seed: " ".join("".join(random.Random(seed * 99 + i).choices(spoken[lang], k=3))
                                         for i in range(30))
-    model = language.fit([speak(x, i) for i in range(40) for x in spoken],
+    model = language.fit([language.excerpt(speak(x, i), i) for i in range(40) for x in spoken],
                          [x for _ in range(40) for x in spoken], sequences=300, rounds=10)
-    texts = [speak("xa", 900), speak("yb", 901), speak("xa", 902) + " " + speak("yb", 903)[:60], "12 !?", None]
+    texts = [speak("xa", 900), speak("yb", 901), speak("xa", 902) + " " + speak("yb", 903)[:60], "12 !?", "½ ② ³", None]
     got = model.label([language.text_words(t) for t in texts])
-    assert [g[0] for g in got] == ["xa", "yb", "xa", "und", "und"]
+    assert [g[0] for g in got] == ["xa", "yb", "xa", "und", "und", "und"]
     assert docs.select(language.identify(F.col("text"), model, spark)).count() == docs.count()
 
 
@@ -207,13 +218,18 @@ def test_rare_languages_are_learned(spark):
     assert model.languages == ["de", "en", "fr"]
 
 
-def test_language_is_learned_from_any_part_of_a_text(spark, monkeypatch):
-    monkeypatch.setattr(language, "fit", lambda texts, languages: texts)
-    docs = spark.createDataFrame([(i, "early " * 900 + "later " * 900, "en") for i in range(20)],
-                                 "doc_id long, text string, lang string")
-    texts = language.train(docs, longest=600)
-    assert {len(t) for t in texts} == {600}
-    assert any("early" in t for t in texts) and any("later" in t for t in texts)
+def test_language_is_learned_from_whole_texts(spark, monkeypatch):
+    rows = [(i % 20, "early " * 2900 + "later " * 2900 + "last", "en") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    with monkeypatch.context() as only:
+        only.setattr(language, "fit", lambda excerpts, languages: excerpts)
+        excerpts = language.train(docs)
+    assert len(excerpts) == 20 and all(words == ["early", "later", "last"] for words, _ in excerpts)
+    spans = " ".join(span for _, some in excerpts for span in some)
+    assert "early" in spans and "later" in spans
+    none = language.train(docs.withColumn("lang", F.lit(None).cast("string")))
+    found = docs.limit(2).select(language.identify(F.col("text"), none, spark).alias("r"))
+    assert {r["r"]["lang"] for r in found.collect()} == {"und"}
 
 
 def test_toxicity_is_learned_from_whole_texts(spark):
