@@ -57,7 +57,8 @@ def write_archives(pages: DataFrame, path: str, date: str, least: int = 100,
             .withColumn("_size", F.octet_length("_html").cast("string"))
             # The payload is cut once, in one pass; each row then carries its own piece only.
             .withColumn("_pieces", F.when(F.col("_again"), F.array(F.lit("")))
-                        .when(F.octet_length("_html") <= chunk, F.array("_html")).otherwise(F.regexp_extract_all(
+                        .when(F.octet_length("_html") <= chunk, F.array("_html"))
+                        .otherwise(F.regexp_extract_all(
                             "_html", F.lit(f"(?s).{{1,{chunk}}}"), F.lit(0))))
             .withColumn("_chunks", F.size("_pieces"))
             .select("page_id", "_url", "_digest", "refers_to", "_again", "_size", "_chunks",
