@@ -2,7 +2,7 @@
 
 Sizes are added up per source and turned into targets; a source's rate is its
 target over its size.  Each document appears floor(rate) times, plus once more
-when a draw seeded by its id falls below the rate's fraction.
+when a draw seeded by its id and text falls below the rate's fraction.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedload.llm.names import free_name
+
+BROADCAST_SOURCES = 100_000  # up to so many sources, texts needn't move to meet their source's rate
 
 def word_count(text: str = "text") -> Column:
     """Runs of characters other than ASCII white space; 0 for null."""
@@ -46,6 +49,12 @@ def source_targets(sources: DataFrame, weights: Sequence[float], total: float,
                                if weight else F.col("_cap")).drop("_weight", "_cap"))
 
 
+def _with_draw_key(docs: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add what a row's draws hash: its id, its text's hash and its number among equal rows."""
+    equal = Window.partitionBy("doc_id", text).orderBy(F.lit(0))
+    return docs.withColumn(name, F.xxhash64("doc_id", text, F.row_number().over(equal)))
+
+
 def _copies(rate: Column, key: Column, seed: Column) -> Column:
     """floor(rate), and one more where the key's draw is below the fraction."""
     draw = F.shiftrightunsigned(F.xxhash64(seed, key), 11) / float(1 << 53)
@@ -60,9 +69,11 @@ def mix_plan(docs: DataFrame, weights: Sequence[float], total: float, most: floa
     source_size, target, rate, seed``.  Each source's seed is that of ``draws``
     candidates whose documents come nearest its target, so small sources keep
     near it too; reruns choose alike.  Null sources are one source; rows with
-    equal ids are drawn alike.
+    equal or no ids are drawn one by one.
     """
-    sizes = docs.select("doc_id", "source", word_count().alias("size")).checkpoint()
+    sizes = _with_draw_key(docs.select(
+        "doc_id", "source", word_count().alias("size"), F.xxhash64("text").alias("_text")),
+        "_key", F.col("_text")).drop("_text").checkpoint()
     sources = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")),
                              weights, total, most)
     rated = sources.withColumn("rate", F.coalesce(F.try_divide("target", "source_size"),
@@ -70,7 +81,7 @@ def mix_plan(docs: DataFrame, weights: Sequence[float], total: float, most: floa
     same = sizes["source"].eqNullSafe(rated["source"])
     drawn = sizes.join(rated, same).select(
         sizes["source"], "target", "source_size", "rate",
-        *[(_copies(F.col("rate"), F.col("doc_id"), F.lit(i)) * F.col("size")).alias(f"_{i}")
+        *[(_copies(F.col("rate"), F.col("_key"), F.lit(i)) * F.col("size")).alias(f"_{i}")
           for i in range(draws)])
     totals = drawn.groupBy("source", "target", "source_size", "rate").agg(
         *[F.sum(f"_{i}").alias(f"_{i}") for i in range(draws)])
@@ -81,15 +92,19 @@ def mix_plan(docs: DataFrame, weights: Sequence[float], total: float, most: floa
                             nearest["seed"].alias("seed")).checkpoint()
     plan = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).select(
         "doc_id", sizes["source"], "size", "source_size", "target",
-        _copies(F.col("rate"), F.col("doc_id"), F.col("seed")).alias("copies"))
+        _copies(F.col("rate"), F.col("_key"), F.col("seed")).alias("copies"))
     return plan, sources
 
 
 def mix(docs: DataFrame, weights: Sequence[float], total: float, most: float) -> DataFrame:
     """The mixed corpus: rows of ``docs``, each as often as the mix takes it."""
     _, sources = mix_plan(docs, weights, total, most)
-    rates = sources.select(F.struct("source", "rate", "seed").alias("_mix"))
-    copies = _copies(F.col("_mix.rate"), docs["doc_id"], F.col("_mix.seed"))
-    return (docs.join(rates, docs["source"].eqNullSafe(F.col("_mix.source")))
-            .withColumn("_mix", F.explode(F.array_repeat(F.lit(1), copies.cast("int"))))
-            .drop("_mix"))
+    key, rate = free_name(docs, "_key"), free_name(docs, "_mix")
+    rates = sources.select(F.struct("source", "rate", "seed").alias(rate))
+    if sources.count() <= BROADCAST_SOURCES:
+        rates = F.broadcast(rates)
+    keyed = _with_draw_key(docs, key, F.xxhash64("text"))
+    copies = _copies(F.col(rate)["rate"], F.col(key), F.col(rate)["seed"])
+    return (keyed.join(rates, keyed["source"].eqNullSafe(F.col(rate)["source"]))
+            .withColumn(rate, F.explode(F.array_repeat(F.lit(1), copies.cast("int"))))
+            .select(docs.columns))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedload.llm.components import connected_components
+from feedload.llm.names import free_name
 
 HOT_GROUP = 2048  # fingerprints with equal shared bits, from which they are grouped more finely
 BUCKET_ROWS = 100_000  # about as many rows are searched at a time
@@ -181,13 +182,14 @@ def near_duplicates(docs: DataFrame, words: int, radius: int) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, words: int, radius: int) -> DataFrame:
-    """``docs`` with one row of each group: that with the smallest ``doc_id``.
+    """``docs`` with one row of each group: that with the smallest ``doc_id``, rows without one last.
 
-    Rows that repeat that id are repeats, and one of them stays.  Rows without
-    an id can't be told apart by it and all stay.
+    A row is told by its id and its text, so different texts that share an id,
+    or have none, are documents of their own.
     """
-    named = docs.filter(F.col("doc_id").isNotNull())
-    kept = near_duplicates(named, words, radius).select(
-        F.col("component_id").alias("doc_id")).distinct()
-    return (named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .select(docs.columns).union(docs.filter(F.col("doc_id").isNull())))
+    row = free_name(docs, "_row")
+    named = docs.withColumn(row, F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")))
+    kept = near_duplicates(named.select(F.col(row).alias("doc_id"), "text"), words, radius).select(
+        F.col("component_id").alias(row)).distinct()
+    return named.join(kept, row, "left_semi").dropDuplicates([row]).select(docs.columns)

@@ -127,19 +127,22 @@ def train(docs: DataFrame, labels: DataFrame, texts: int = 6000, **options) -> T
 
     Up to half of them are toxic; the scores are then set right for the share
     that toxic texts have among all labelled ones.  Whole texts are learned
-    from; only their distinct words are collected.
+    from; only their distinct words are collected.  Of several texts with one
+    id, whose label can't be told apart, one is learned from.
     """
     @F.pandas_udf("string")
     def distinct_words(texts: pd.Series) -> pd.Series:
         return pd.Series([" ".join(sorted(text_words(t))) for t in texts], dtype=object)
 
     known = docs.select("doc_id").join(
-        labels.select("doc_id", F.col("toxic").alias("_y")).filter("_y in (0, 1)"), "doc_id")
+        labels.select("doc_id", F.col("toxic").alias("_y")).filter("_y in (0, 1)"), "doc_id",
+    ).distinct()
     counts = {r["_y"]: r["count"] for r in known.groupBy("_y").count().collect()}
     picked = [known.filter(F.col("_y") == y).orderBy(F.xxhash64("doc_id"), "doc_id")
               .limit(texts // 2) for y in (0, 1)]
     rows = (docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
-            .select("doc_id", "_y", distinct_words("text").alias("_t")).collect())
+            .select("doc_id", "_y", distinct_words("text").alias("_t"))
+            .groupBy("doc_id", "_y").agg(F.min("_t").alias("_t")).collect())
     rows.sort(key=lambda r: (r["doc_id"], r["_y"], r["_t"] or ""))
     model = fit([r["_t"] for r in rows], [r["_y"] for r in rows], **options)
     toxic = sum(r["_y"] for r in rows)

@@ -95,6 +95,18 @@ def test_mix_comes_near_its_targets(docs):
     assert mixed.columns == docs.columns and mixed.count() == sum(r["copies"] for r in rows)
 
 
+def test_rows_without_ids_are_drawn_one_by_one(spark):
+    rows = [(None, f"one two three {i % 900}", "a") for i in range(1000)]
+    rows += [(7, "one two three four", "b")] * 1000
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan, sources = mixing.mix_plan(docs, (3, 1), 0.75, 2.0)
+    taken = {r["source"]: r["n"] for r in plan.groupBy("source").agg(
+        F.sum(F.col("copies") * F.col("size")).alias("n")).collect()}
+    for row in sources.collect():
+        assert abs(taken[row["source"]] - row["target"]) < .03 * row["target"]
+    assert mixing.mix(docs, (3, 1), 0.75, 2.0).count() == plan.agg(F.sum("copies")).first()[0]
+
+
 def test_benchmark_passages_are_found_and_cut(spark, docs):
     passage = prose(77, 14)
     items = spark.createDataFrame([("a", passage), ("b", "Yew--tree"), (None, None), ("c", "")],
@@ -120,7 +132,17 @@ def test_near_duplicates_link_like_all_pairs(spark, docs):
     assert groups[41] == 40 and groups[43] == groups[44] == 42
     kept = simhash.drop_near_duplicates(docs, 3, 2)
     ids = [r["doc_id"] for r in kept.collect()]
-    assert 41 not in ids and ids.count(3) == 1 and ids.count(None) == 2
+    assert 41 not in ids and ids.count(3) == 1
+    assert ids.count(None) == 1  # its only words are its own; the null text without an id is a copy
+
+
+def test_texts_sharing_an_id_are_kept_apart(spark):
+    rows = [(1, prose(5, 60)), (1, prose(6, 60)), (None, prose(7, 60)), (None, prose(8, 60)),
+            (None, prose(5, 60)), (2, prose(6, 60)), (1, prose(6, 60))]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, _row int")
+    kept = simhash.drop_near_duplicates(docs, 3, 2)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, kept.collect())) == sorted(map(str, docs.collect()[:4]))
 
 
 def test_close_fingerprints_are_linked_in_hot_groups_too(spark, monkeypatch):
@@ -240,6 +262,17 @@ def test_toxicity_is_learned_from_whole_texts(spark):
     assert model.score("vile") > 0.7 > 0.5 > model.score("kind")
 
 
+def test_repeated_ids_do_not_multiply_what_toxicity_learns_from(spark, monkeypatch):
+    # Made-up texts: most rows share one id.
+    rows = [(min(i, 20), f"{'vile' if i % 2 else 'kind'} words {i}", i % 2) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    seen = []
+    monkeypatch.setattr(toxicity, "fit", lambda texts, labels: seen.extend(texts) or
+                        toxicity.ToxicityModel({}, 0.0))
+    toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert len(seen) == 22  # ids 0 to 19 once, and the shared one once for each label
+
+
 def test_chain_matches_enumeration():
     rng = np.random.default_rng(1)
     emit, moves = rng.normal(size=(5, 2)), rng.normal(size=(2, 2))
