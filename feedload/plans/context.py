@@ -24,6 +24,8 @@ BALANCE_FIELDS = (("account_id", "long"), ("balance_cents", "long"), ("sign", "i
                   ("version", "int"))
 AUDIT_FIELDS = (("actor_id", "long"), ("action", "string"), ("object", "string"),
                 ("at", "timestamp"), ("detail", "string"))
+RATE_FIELDS = (("ts", "timestamp"), ("currency", "string"), ("rate_micro", "long"))
+UNIT_FIELDS = (("unit_id", "long"), ("parent_id", "long"), ("name", "string"))
 
 POSTINGS_FEED = "gl_postings"
 # Replace-by-version order of the postings target: version, then tie-breaks.

@@ -33,6 +33,9 @@ JOBS = {
     "load_summary": exchange_jobs.load_summary,
     "active_actors": report_jobs.active_actors,
     "account_statements": report_jobs.account_statements,
+    "value_postings": report_jobs.value_postings,
+    "posting_changes": report_jobs.posting_changes,
+    "org_unit_tree": report_jobs.org_unit_tree,
     "current_employees": merge_jobs.current_employees,
     "payroll_by_department": merge_jobs.payroll_by_department,
     "page_counter_totals": merge_jobs.page_counter_totals,

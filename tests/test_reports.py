@@ -1,4 +1,4 @@
-"""Reports: estimated distinct counts near the exact ones, and statement lines in order."""
+"""Reports: distinct counts, statements, as-of joins, trees and changes against plain counts."""
 
 from __future__ import annotations
 
@@ -8,10 +8,14 @@ import random
 
 from pyspark.sql import functions as F
 
+from feedload.operators.as_of import join_as_of
+from feedload.operators.changes import changed_rows
 from feedload.operators.distinct_counts import daily_states, estimate, rolling_states
+from feedload.operators.hierarchy import tree_of
+from feedload.operators.reconcile import check_batches
 from feedload.operators.unpack import unpack_payload
 from feedload.plans import report_jobs
-from feedload.plans.context import AUDIT_FIELDS, table
+from feedload.plans.context import AUDIT_FIELDS, POSTINGS_FEED, POSTINGS_FIELDS, table
 
 
 def test_rolling_estimates_are_near_exact_counts(spark):
@@ -51,3 +55,49 @@ def test_statement_lines_are_sorted_within_and_across_files(spark, tiny, monkeyp
              for line in open(file, encoding="utf-8").read().splitlines()]
     order = sorted(rows, key=lambda r: (r["account_id"], r["currency"].encode(), r["month"]))
     assert lines == [r["line"] for r in order]
+
+
+def test_as_of_join_matches_brute_force_with_a_hot_key(spark):
+    rng = random.Random(9)
+    events = [(i, rng.choice(["a"] * 8 + ["b", None]), rng.choice([None, 50, *range(100)]))
+              for i in range(600)]
+    values = [(rng.choice(["a", "a", "b", None]), rng.randrange(5, 100), rng.randrange(3)) for _ in range(90)]
+    got = join_as_of(spark.createDataFrame(events, "id int, code string, at int"),
+                     spark.createDataFrame(values, "code string, since int, n int"),
+                     "code", "at", ["since", "n"]).collect()
+    assert len(got) == len(events)
+    for row in got:
+        fit = [v[1:] for v in values if None not in (row["code"], row["at"])
+               and v[0] == row["code"] and v[1] <= row["at"]]
+        assert row["value"] == (max(fit) if fit else None), row
+
+
+def test_trees_may_be_deep_and_hold_circles(spark):
+    chain = [(i, i - 1) for i in range(1, 41)]
+    odd_ones = [(50, 51), (51, 52), (52, 50), (53, 52), (54, 53), (60, 60), (70, None), (71, 2)]
+    nodes = spark.createDataFrame(chain + odd_ones, "id long, boss long")
+    tree = {r["id"]: r for r in tree_of(nodes, "id", "boss").collect()}
+    assert len(tree) == len(chain + odd_ones)
+    assert tree[40]["path"] == list(range(1, 41)) and tree[40]["level"] == 40
+    assert (tree[1]["root_id"], tree[1]["nodes_below"], tree[2]["nodes_below"]) == (1, 40, 39)
+    assert tree[71]["path"] == [1, 2, 71] and tree[70]["path"] == [70]
+    assert all(tree[i]["path"] is None and tree[i]["nodes_below"] is None for i in (50, 51, 52, 53, 54, 60))
+    assert tree_of(nodes.filter("false"), "id", "boss").count() == 0
+
+
+def test_changes_are_told_by_field_and_sent_as_a_sealed_batch(spark, odd, monkeypatch, tmp_path):
+    old = spark.createDataFrame([(1, "a", None), (2, "b", ""), (3, "c", "x")], "id int, p string, q string")
+    new = spark.createDataFrame([(1, "a", None), (2, "B", None), (3, "c", "x"), (4, None, None)],
+                                "id int, p string, q string")
+    rows = {r["id"]: (r["change"], r["changed_fields"])
+            for r in changed_rows(old, new, "id", ["p", "q"]).collect()}
+    assert rows == {2: ("changed", ["p", "q"]), 4: ("new", [])}
+    assert changed_rows(new, new, "id", ["p", "q"]).count() == 0
+
+    paths = iter(range(9))
+    monkeypatch.setattr(report_jobs, "new_run_dir", lambda *_: str(tmp_path / f"run{next(paths)}"))
+    changes = report_jobs.posting_changes(spark, odd)
+    sent = spark.read.parquet(f"{tmp_path}/run0/batch")
+    assert sent.select("wf_id").distinct().count() == 1
+    assert check_batches(sent, unit="slice").filter("is_ok").count() == 1
+    assert unpack_payload(sent, POSTINGS_FEED, POSTINGS_FIELDS).count() == changes.count()
