@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from itertools import groupby
 
@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedload.llm.each_value import each_value
 from feedload.llm.names import free_name
 from feedload.llm.token_files import WordEncoder
 
@@ -155,13 +156,6 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def _few_at_once(columns: Iterator[pd.Series], value: Callable, rows: int = 256) -> Iterator[pd.Series]:
-    """``value`` of every row; results leave in small portions, so that few are in memory."""
-    for column in columns:
-        for start in range(0, len(column), rows):
-            yield column.iloc[start:start + rows].map(value)
-
-
 def encode(docs: DataFrame, tokenizer: str, piece: int = 1 << 15) -> DataFrame:
     """All rows of ``docs`` with ``ids``: the tokens of ``text``, as little-endian 32-bit integers.
 
@@ -170,10 +164,6 @@ def encode(docs: DataFrame, tokenizer: str, piece: int = 1 << 15) -> DataFrame:
     pieces, equal ones only once.  A column ``ids`` of ``docs`` is replaced.
     ``tokenizer`` is a file that all executors can read.
     """
-    @F.pandas_udf("binary")
-    def whole(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        return _few_at_once(texts, encoder(tokenizer).text)
-
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for key, text in zip(batch["key"], batch["text"], strict=True):
@@ -197,6 +187,7 @@ def encode(docs: DataFrame, tokenizer: str, piece: int = 1 << 15) -> DataFrame:
                 own.concatenate([np.frombuffer(i, ID) for i in ids]).tobytes()]
         return pd.DataFrame({"key": pieces["key"].iloc[:1], "ids": [b"".join(done)]})
 
+    whole = each_value(lambda text: encoder(tokenizer).text(text), "binary")
     once = whole.asNondeterministic()  # or Spark encodes anew for each use of the ids
     docs, key = docs.drop("ids"), free_name(docs, "text_key")
     is_long = F.coalesce(F.octet_length("text") > piece, F.lit(False))
@@ -212,8 +203,5 @@ def encode(docs: DataFrame, tokenizer: str, piece: int = 1 << 15) -> DataFrame:
 
 def decode(ids: Column, tokenizer: str) -> Column:
     """The text that the tokenizer makes of ids in the form of :func:`encode`; null has none."""
-    @F.pandas_udf("string")
-    def texts(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        return _few_at_once(columns, lambda b: encoder(tokenizer).decode(np.frombuffer(b or b"", ID)))
-
-    return texts(ids)
+    return each_value(
+        lambda b: encoder(tokenizer).decode(np.frombuffer(b or b"", ID)), "string")(ids)
