@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedload.llm.components import connected_components
+from feedload.llm.each_value import each_value
 from feedload.llm.names import free_name
 
 HOT_GROUP = 2048  # fingerprints with equal shared bits, from which they are grouped more finely
@@ -43,12 +44,7 @@ def fingerprint(text: str, words: int) -> int:
 
 def simhash(text: Column, words: int) -> Column:
     """The fingerprint of each text as a long; 0 without words or for null."""
-    @F.pandas_udf("long")
-    def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([fingerprint(t, words) if t else 0 for t in texts], dtype="int64")
-
-    return fingerprints(text)
+    return each_value(lambda t: fingerprint(t, words) if t else 0, "long")(text)
 
 
 class BKForest:

@@ -11,13 +11,13 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedload.llm.each_value import each_value
+
 # Neutral names of groups, each list interchangeable.
 IDENTITY_TERMS = (
     ("women", "men", "girls", "boys"),
@@ -130,10 +130,7 @@ def train(docs: DataFrame, labels: DataFrame, texts: int = 6000, **options) -> T
     from; only their distinct words are collected.  Of several texts with one
     id, whose label can't be told apart, one is learned from.
     """
-    @F.pandas_udf("string")
-    def distinct_words(texts: pd.Series) -> pd.Series:
-        return pd.Series([" ".join(sorted(text_words(t))) for t in texts], dtype=object)
-
+    distinct_words = each_value(lambda t: " ".join(sorted(text_words(t))), "string")
     known = docs.select("doc_id").join(
         labels.select("doc_id", F.col("toxic").alias("_y")).filter("_y in (0, 1)"), "doc_id",
     ).distinct()
@@ -154,10 +151,4 @@ def train(docs: DataFrame, labels: DataFrame, texts: int = 6000, **options) -> T
 def toxicity(text: Column, model: ToxicityModel, spark) -> Column:
     """Each text's score from 0 to 1; null and empty texts score as texts without words."""
     shared = spark.sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([shared.value.score(t) for t in texts], dtype="float64")
-
-    return scores(text)
+    return each_value(lambda t: shared.value.score(t), "double")(text)
