@@ -46,12 +46,22 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+# What one micro-batch reads at most, unless a number of files is given.
+BYTES_PER_TRIGGER = 256 << 20
+
+
 def envelope_stream(spark: SparkSession, inbox: str,
                     files_per_trigger: int | None = None) -> DataFrame:
-    """Envelope rows of the Parquet files arriving in ``inbox`` (or one file) as a stream."""
+    """Envelope rows of the Parquet files arriving in ``inbox`` (or one file) as a stream.
+
+    Micro-batches are cut by size, since each has a fixed cost: many small files
+    that wait together share one.
+    """
     reader = spark.readStream.schema(ddl("exchange"))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     source = inbox
     if not is_directory(spark, inbox):
         # A single file streams as the one matching file of its folder.

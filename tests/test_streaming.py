@@ -52,6 +52,17 @@ def test_monitor_survives_restart_without_double_counting(spark):
     assert all(r["is_ok"] for r in final.collect())
 
 
+def test_small_files_that_wait_together_share_a_micro_batch(spark):
+    env = scenario.sealed(spark)
+    root = tempfile.mkdtemp(prefix="monitor-", dir="/tmp")
+    for name, part in zip("abc", arrivals(env), strict=True):
+        drop_file(part, f"{root}/inbox", name)
+    monitor = SliceMonitor(spark, f"{root}/inbox", root, scenario.empty_ledger(spark))
+    assert spark_rows(monitor.run()) == spark_rows(reconcile.check_input(env))
+    commits = os.listdir(f"{root}/_checkpoints/slice_counts/commits")
+    assert [c for c in commits if not c.startswith(".")] == ["0"]
+
+
 def test_loader_loads_complete_batches_once(spark):
     env = scenario.sealed(spark)
     root = tempfile.mkdtemp(prefix="streamload-", dir="/tmp")
