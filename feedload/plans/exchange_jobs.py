@@ -22,7 +22,7 @@ from feedload.functions.json import SPARK_TYPES
 from feedload.operators.envelope import control_rows
 from feedload.plans.feeds import read_specs, spec_problems, target_schemas as layouts
 from feedload.plans.loader import (LEDGER, STAGING, open_store, register_manifests,
-                                   staged_batches)
+                                   staged_batches, staged_writes, take_batches)
 from feedload.session import new_run_dir
 from feedload.sources.store import TableStore
 from feedload.sources.tables import ddl
@@ -158,14 +158,14 @@ def archive_manifest(spark: SparkSession, folder: str, load_ts=None, elapsed: st
 
 def consume_feed(spark: SparkSession, folder: str, feed: str = POSTINGS_FEED,
                  loaded: list[int] | None = None) -> DataFrame:
-    """Staging after dropping the loaded (feed, batch) partitions; other rows unchanged.
+    """Staging after taking the feed's loaded batches out; other rows unchanged.
 
     Without ``loaded`` every batch the feed has in staging counts as loaded.
     """
     store = open_store(spark, new_run_dir(spark, "consume_feed"), table(spark, folder, "exchange"),
                        table(spark, folder, "ledger"))
     batches = staged_batches(store, feed) if loaded is None else loaded
-    store.drop_partitions(STAGING, [{"wf_name": feed, "wf_id": b} for b in batches])
+    take_batches(store, feed, batches, staged_writes(store, feed), "kept-")
     return store.read(STAGING).select("wf_id", "wf_name", "wf_key", "wf_data")
 
 

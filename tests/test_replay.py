@@ -91,3 +91,13 @@ def test_enforced_checks_stop_before_the_first_incomplete_batch(spark):
         replay_batches(store, spec, scenario.LOAD_TS, gates="enforce")
     assert standing(store) == {("a", 1, 1), ("a", 2, 1), ("b", 3, 2)}
     assert staged_batches(store, "tariffs") == [3, 5, 6]
+
+
+def test_staging_has_one_partition_a_feed_and_keeps_batches_that_did_not_load(spark):
+    store = open_store(spark, tempfile.mkdtemp(prefix="replay-", dir="/tmp"), scenario.sealed(spark),
+                       scenario.empty_ledger(spark))
+    assert len(store.partitions("staging")) == len(scenario.FEEDS) + 1
+    load_feed(store, scenario.specs(spark)["sensors"], scenario.LOAD_TS, gates="off", batches=[11])
+    assert staged_batches(store, "sensors") == [12, 14]
+    left = store.read("staging").filter("wf_name = 'sensors'").count()
+    assert left == scenario.rows_of("sensors") - scenario.rows_of("sensors", 11)
