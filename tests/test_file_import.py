@@ -85,3 +85,10 @@ def test_a_stop_before_the_audit_loses_and_doubles_nothing(spark, at_once, monke
     assert spark_rows(resumed.rows()) == spark_rows(at_once.rows())
     count = lambda j: Counter(r["wf_name"] for r in j.store.read(AUDITS).collect())
     assert count(resumed) == count(at_once)
+
+
+def test_slices_that_stay_staged_are_stored_for_the_newest_run_only(at_once):
+    assert len(at_once.store.partitions("remark_list")) == 1
+    audits = at_once.store.read(AUDITS).filter("wf_name = 'remarks'").collect()
+    assert len({(r["run"], r["insert_time"]) for r in audits}) == 3
+    assert {(r["wf_id"], r["wf_key"], r["cnt"]) for r in audits} == {(12, "2031-05-03", 3)}
