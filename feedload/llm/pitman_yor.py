@@ -13,7 +13,6 @@ range to another is packed: a row holds whole arrays, not a single pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedload.session import new_run_dir
+from feedload.session import new_run_dir, setting
 
 END = b"\n"  # follows the last word of a text, and so comes before the first of the next
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -157,21 +156,6 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float,
     return tables
 
 
-@contextmanager
-def _tidy_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Spark drops a query's shuffle files at its end: what is needed again is stored."""
-    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-
-
 class _Tables:
     """Tables of one fit on shared storage; each takes the place of the last of its name."""
 
@@ -194,7 +178,8 @@ class PitmanYor:
     """The fitted model: pairs by ranges of words, contexts by ranges, and totals."""
 
     def __init__(self, train: DataFrame, rounds: int = 2, sweeps: int = 4, seed: int = 11):
-        with _tidy_shuffles(train.sparkSession):
+        # Spark drops a query's shuffle files at its end: what is needed again is stored.
+        with setting(train.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
             self._fit(train, rounds, sweeps, seed)
 
     def _fit(self, train: DataFrame, rounds: int, sweeps: int, seed: int) -> None:

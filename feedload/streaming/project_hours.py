@@ -1,7 +1,7 @@
 """Live hours per project, from timesheets whose slices may come again.
 
-Each run's rows are added up once, by slice, and the sums are stored as one
-partition for that run.  When a slice comes again its newer sums take the place
+Each run's rows are added up once, by slice, and the sums are stored with the
+name of that run.  When a slice comes again its newer sums take the place
 of the older ones, so totals never need the rows themselves again.
 """
 
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedload.streaming.file_import import FileImport
+from feedload.sources.store import BY_WRITE
+from feedload.streaming.file_import import FileImport, stored_runs
 
 SUMS = "project_hours_sums"
 SUMS_DDL = ("wf_key string, project string, month date, emp_id bigint, "
@@ -25,12 +26,11 @@ class ProjectHours:
         if spec.mode != "drop" or tuple(spec.key_cols) != ("wf_key",):
             raise ValueError(f"{feed}: only slices that are replaced by wf_key can be added up")
         self.store, self.target = job.store, spec.target
-        self.store.create(SUMS, SUMS_DDL, partition_by=["run"])
+        self.store.create(SUMS, SUMS_DDL, partition_by=BY_WRITE)
 
     def update(self) -> None:
         """Add up the runs that have loaded since the last time; a stopped call is made up for."""
-        runs = lambda table: {p["run"] for p in self.store.partitions(table)}
-        if new := sorted(runs(self.target) - runs(SUMS)):
+        if new := sorted(stored_runs(self.store, self.target) - stored_runs(self.store, SUMS)):
             rows = self.store.read(self.target).filter(F.col("run").isin(*new))
             month = F.trunc("work_date", "month").alias("month")
             self.store.append(SUMS, rows.groupBy("run", "wf_key", "project", month, "emp_id").agg(

@@ -13,7 +13,7 @@ from feedload.plans.feeds import FeedSpec
 from feedload.sources.files import csv_sink
 from feedload.sources.store import TableStore
 from feedload.streaming.file_import import FileImport
-from feedload.streaming.project_hours import ProjectHours
+from feedload.streaming.project_hours import SUMS, ProjectHours
 
 FIELDS = (("emp_id", "long"), ("work_date", "date"), ("project", "string"), ("minutes", "int"))
 SHEETS = FeedSpec("timesheets", "sheets", "drop", key_cols=("wf_key",), fields=FIELDS)
@@ -75,6 +75,8 @@ def test_files_that_arrive_together_give_the_same_totals(spark):
     job.load()
     hours.update()
     assert totals(hours) == FILES[-1][1]
+    # However many files come, what they bring is stored together.
+    assert [len(job.store.partitions(table)) for table in (SHEETS.target, SUMS)] == [1, 1]
 
 
 def test_other_modes_are_refused(spark):
