@@ -13,6 +13,7 @@ import os
 import re
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ SHARD_SCHEMA = ("part int, shard int, n_tokens long, doc_ids array<bigint>, "
 DOCUMENT_SCHEMA = "doc_id long, part int, shard int, at long, n_tokens long, ids_crc32 long"
 
 # Letters with plain punctuation after them: the tokenizer splits exactly between the two.
-_PLAIN = re.compile(r"([A-Za-z]+)([.,;:!?|$%&*#]+)")
+_PLAIN = re.compile(r"([^\W\d_]+)([.,;:!?|$%&*#]+)")
 
 
 def _byte_letters() -> str:
@@ -56,14 +57,19 @@ class WordEncoder(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        text = word.decode("utf-8", "replace")
-        if (parts := _PLAIN.fullmatch(text)):
-            ids = self[parts[1].lower().encode()] + self[parts[2].encode()]
+        if word.isalpha():  # ASCII letters stand for themselves
+            ids = self._packed([t.id for t in self.tokenizer.model.tokenize(word.decode().lower())])
+        elif parts := _PLAIN.fullmatch(text := word.decode("utf-8", "replace")):
+            letters = parts[1].lower() if parts[1].isascii() else parts[1]
+            ids = self[letters.encode()] + self[parts[2].encode()]
         else:
-            ids = np.array(self._ids(text), self.dtype).tobytes()
+            ids = self._packed(self._ids(text))
         self[word] = ids
         return ids
 
+    def _packed(self, ids: list[int]) -> bytes:
+        return array(self.dtype.char, ids).tobytes()
+
     def _ids(self, text: str) -> list[int]:
         low = text.lower()
         if low.isalpha() and "Σ" not in text and unicodedata.is_normalized("NFC", text):

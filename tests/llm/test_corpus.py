@@ -67,6 +67,16 @@ def test_fm_index_finds_every_phrase():
         assert found == [i for i in range(2997) if (text[i:i + 4] == phrase).all()]
 
 
+def test_words_with_punctuation_share_the_ids_of_their_letters():
+    """In all scripts: only what has other signs in it takes the tokenizer's whole path."""
+    words = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
+                                    np.dtype("<u4"))
+    for word in ("Ash.", "été!", "Größe,", "ΟΔΟΣ.", "İz;", "x²!!", "한국어.", "ª?", "don't.", "a‍b.", "ह.", "7%"):
+        ids = words.tokenizer.encode(word, add_special_tokens=False).ids
+        assert np.frombuffer(words[word.encode()], "<u4").tolist() == ids
+    assert {w.encode() for w in ("ash", "été", "Größe", "한국어")} <= set(words)
+
+
 def test_token_files_hold_what_the_tokenizer_says(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 
