@@ -82,6 +82,38 @@ def runs(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
 
 
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """Places that bring hashes into order, but for few that share their first bits.
+
+    Sorting numbers is many times faster than sorting places, so each place
+    travels in the last bits of its hash.
+    """
+    places = np.uint64((1 << len(keys).bit_length()) - 1)
+    return (np.sort(keys & ~places | np.arange(len(keys), dtype=np.uint64)) & places).astype(np.int64)
+
+
+def in_order(keys: np.ndarray) -> np.ndarray:
+    """Places that bring hashes into order; equal ones stay as they come."""
+    rough = rough_order(keys)
+    return rough[np.argsort(keys[rough], kind="stable")]  # fast, as nearly all are in order
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes in order, and which of them each key is."""
+    order = in_order(keys)
+    ordered = keys[order]
+    first, which = runs(ordered), np.empty(len(keys), np.int64)
+    which[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))
+    return ordered[first], which
+
+
+def find(hashes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key lies in ordered hashes; looked up in order, as memory is read faster so."""
+    order, places = rough_order(keys), np.empty(len(keys), np.int64)
+    places[order] = np.searchsorted(hashes, keys[order])
+    return places
+
+
 def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """56-bit hashes of all words, 40-bit ones of those before them, and how many each text has."""
     import xxhash
@@ -108,11 +140,11 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def add_up(word: np.ndarray, context: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct pairs with their sums, by word and then in a fixed order."""
     pair = pair_keys(word, context)
-    order = np.argsort(pair)
+    order = in_order(pair)
     first = runs(pair[order])
     n = np.add.reduceat(n[order], first) if len(first) else n
     order = order[first]
-    by_word = np.argsort(word[order], kind="stable")
+    by_word = in_order(word[order])
     return word[order][by_word], context[order][by_word], n[by_word]
 
 
@@ -218,7 +250,7 @@ class PitmanYor:
                     n = unpack([row["n"]], np.int64)
                     tables = unpack([row["tables"]], np.float32) if sampled else np.maximum(
                         1, np.floor(n ** d))
-                    context, which = np.unique(unpack([row["context"]], np.uint64), return_inverse=True)
+                    context, which = distinct(unpack([row["context"]], np.uint64))
                     n = np.bincount(which, n).astype(np.int64)
                     tables, at = np.bincount(which, tables).astype(np.float32), ranges(context, count)
                     yield pa.RecordBatch.from_pylist([
@@ -228,7 +260,7 @@ class PitmanYor:
 
         def answer(table: pa.Table) -> pa.Table:
             asked = [unpack([c], np.uint64) for c in table["context"].to_pylist()]
-            context, which = np.unique(np.concatenate(asked), return_inverse=True)
+            context, which = distinct(np.concatenate(asked))
             n = np.bincount(which, unpack(table["n"], np.int64)).astype(np.int64)
             tables = np.bincount(which, unpack(table["tables"], np.float32)).astype(np.float32)
             parts = np.split(which, np.cumsum([len(a) for a in asked])[:-1])
@@ -252,7 +284,7 @@ class PitmanYor:
         def sample(table: pa.Table, totals: pa.Table) -> pa.Table:
             word, context = unpack(table["word"], np.uint64), unpack(table["context"], np.uint64)
             n, totals = unpack(table["n"], np.int64), totals.sort_by("home")
-            which = np.unique(context, return_inverse=True)[1]
+            which = distinct(context)[1]
             weight = strength + d * unpack(totals["tables"], np.float32)[which].astype(float)
             total, root = strength + unpack(totals["n"], np.int64)[which], strength + all_tables
             first = runs(word)
@@ -330,13 +362,13 @@ class PitmanYor:
             for batch in _portions(batches):
                 word, context, sizes = tokens(batch["text"].to_pylist())
                 at, pair = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), pair_keys(word, context)
-                near = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))
+                near = np.minimum(find(pairs, pair), max(len(pairs) - 1, 0))
                 found = pairs[near] == pair if len(pairs) else np.zeros(len(pair), bool)
                 near = near[found]
                 rows = [{"home": origin % count, "origin": origin, "ids": batch["doc_id"].to_pylist(),
                          "sizes": pack(sizes)} | sums(at[found], np.ones(len(near)), base[near], score[near])]
                 word, context, at = word[~found], context[~found], at[~found]
-                order = np.argsort(word, kind="stable")
+                order = in_order(word)
                 word, context, at = word[order], context[order], at[order]
                 cut = ranges(word, count)
                 rows += [{"home": i, "origin": origin, "at": pack(at[a:b]), "word": pack(word[a:b]),
@@ -351,7 +383,7 @@ class PitmanYor:
             pair, chance = pair_keys(word, unpack(model["context"], np.uint64)), unpack(model["chance"], np.float32)
             first, base = known_words(word, n)
             words, parent = np.append(word[first], np.uint64(0)), np.append(unpack(model["parent"], float), unseen)
-            base, order = np.append(base, np.log10(1 / bottom)), np.argsort(pair)
+            base, order = np.append(base, np.log10(1 / bottom)), in_order(pair)
             pair, chance = np.append(pair[order], np.uint64(0)), np.append(chance[order], np.float32(1))
             done = []
             for row in parts.to_pylist():
@@ -363,13 +395,13 @@ class PitmanYor:
                 near = np.searchsorted(words[:-1], word)
                 known = (words[near] == word) & (near < len(words) - 1)
                 near[~known] = len(words) - 1
-                here = np.searchsorted(pair[:-1], asked)
+                here = find(pair[:-1], asked)
                 seen = (pair[here] == asked) & (here < len(pair) - 1)
                 score = np.log10(np.where(seen, chance[here].astype(float), parent[near]))
                 done.append({"home": row["origin"] % count, "origin": row["origin"]}
                             | sums(at, known, base[near], score))
                 context, at = context[~seen], at[~seen]
-                order = np.argsort(context, kind="stable")
+                order = in_order(context)
                 context, at = context[order], at[order]
                 cut = ranges(context, count)
                 done += [{"home": i, "origin": row["origin"], "at": pack(at[a:b]), "context": pack(context[a:b])}

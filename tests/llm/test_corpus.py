@@ -384,3 +384,15 @@ def test_customers_sit_as_if_seated_one_by_one(customers, pull, discount):
     error = np.std(tables) / math.sqrt(len(tables))
     assert abs(fast.mean() - np.mean(tables)) < 4.5 * error
     assert math.isclose(fast.std(), np.std(tables), rel_tol=.15)
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 5000])
+def test_hashes_are_ordered_and_found_as_by_plain_sorting(size):
+    rng = np.random.default_rng(size)
+    # Few first bits and few last bits: many hashes differ in their middle or last bits alone.
+    keys = rng.integers(0, 9, size).astype(np.uint64) << np.uint64(60) | rng.integers(0, 99, size).astype(np.uint64)
+    assert (pitman_yor.in_order(keys) == np.argsort(keys, kind="stable")).all()
+    for got, want in zip(pitman_yor.distinct(keys), np.unique(keys, return_inverse=True), strict=True):
+        assert (got == want).all()
+    table = np.unique(keys)[::2]
+    assert (pitman_yor.find(table, keys) == np.searchsorted(table, keys)).all()
