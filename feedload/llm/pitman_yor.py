@@ -12,6 +12,7 @@ range to another is packed: a row holds whole arrays, not a single pair.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from uuid import uuid4
 
@@ -30,6 +31,8 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 CONTEXT_BITS = ~np.uint64((1 << 24) - 1)
 CHANCE_BITS = ~np.uint32((1 << 11) - 1)  # a chance is kept to about one part in 4,000
 TOKENS_AT_ONCE = 1 << 21
+KEYS_AT_ONCE = 1 << 18  # looked up together
+FEW = 12  # pairs, seated one by one
 RANGE_BYTES = 1 << 24  # of text, for each range of hashes
 PAIRS = pa.schema([("home", pa.int32()), ("word", pa.binary()), ("context", pa.binary()),
                    ("n", pa.binary())])
@@ -89,13 +92,24 @@ def rough_order(keys: np.ndarray) -> np.ndarray:
     travels in the last bits of its hash.
     """
     places = np.uint64((1 << len(keys).bit_length()) - 1)
-    return (np.sort(keys & ~places | np.arange(len(keys), dtype=np.uint64)) & places).astype(np.int64)
+    order = keys & ~places
+    order |= np.arange(len(keys), dtype=np.uint64)
+    order.sort()
+    order &= places
+    return order.view(np.int64)
 
 
 def in_order(keys: np.ndarray) -> np.ndarray:
     """Places that bring hashes into order; equal ones stay as they come."""
-    rough = rough_order(keys)
-    return rough[np.argsort(keys[rough], kind="stable")]  # fast, as nearly all are in order
+    order = rough_order(keys)
+    ordered = keys[order]
+    wrong = np.flatnonzero(ordered[1:] < ordered[:-1])
+    if len(wrong):  # rare: different hashes that share their first bits
+        ordered >>= np.uint64(len(keys).bit_length())
+        alike = np.unique(ordered[wrong])
+        for a, b in zip(*(np.searchsorted(ordered, alike, side) for side in ("left", "right")), strict=True):
+            order[a:b] = order[a:b][np.argsort(keys[order[a:b]], kind="stable")]
+    return order
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,8 +123,11 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def find(hashes: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Where each key lies in ordered hashes; looked up in order, as memory is read faster so."""
-    order, places = rough_order(keys), np.empty(len(keys), np.int64)
-    places[order] = np.searchsorted(hashes, keys[order])
+    places = np.empty(len(keys), np.int64)
+    for start in range(0, len(keys), KEYS_AT_ONCE):
+        part = keys[start:start + KEYS_AT_ONCE]
+        order = rough_order(part)
+        places[start:start + KEYS_AT_ONCE][order] = np.searchsorted(hashes, part[order])
     return places
 
 
@@ -124,8 +141,12 @@ def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         words.append(END)
         found.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
         sizes.append(len(words))
-    words = np.concatenate([np.zeros(0, np.uint64), *found]) & ~np.uint64(255)
-    return words, np.append(words[-1:], words[:-1]) & CONTEXT_BITS, np.array(sizes)
+    words = np.concatenate([np.zeros(0, np.uint64), *found])
+    del found
+    words &= ~np.uint64(255)
+    before = np.roll(words, 1)
+    before &= CONTEXT_BITS
+    return words, before, np.array(sizes)
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,27 +158,37 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
-def add_up(word: np.ndarray, context: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct pairs with their sums, by word and then in a fixed order."""
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows of packed arrays, one at a time."""
+    for batch in batches:
+        for at in range(len(batch)):
+            yield batch.slice(at, 1).to_pylist()[0]
+
+
+def add_up(word: np.ndarray, context: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Distinct pairs with their sums (without ``n``: how often they come), by word and then in a fixed order."""
     pair = pair_keys(word, context)
     order = in_order(pair)
     first = runs(pair[order])
-    n = np.add.reduceat(n[order], first) if len(first) else n
+    del pair
+    if n is None:
+        n = np.diff(np.append(first, len(order)))
+    elif len(first):
+        n = np.add.reduceat(n[order], first)
     order = order[first]
     by_word = in_order(word[order])
-    return word[order][by_word], context[order][by_word], n[by_word]
+    order = order[by_word]
+    return word[order], context[order], n[by_word]
 
 
 def count_pairs(docs: DataFrame, count: int) -> DataFrame:
     """How often each word follows each other in the whole corpus, a row for each range of words."""
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _portions(batches):
-            word, context, _ = tokens(batch["text"].to_pylist())
-            word, context, n = add_up(word, context, np.ones(len(word), np.int64))
-            at = ranges(word, count)
-            yield pa.RecordBatch.from_pylist([
-                {"home": i, "word": pack(word[a:b]), "context": pack(context[a:b]), "n": pack(n[a:b])}
-                for i, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)) if b > a], PAIRS)
+    def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
+        word, context, n = add_up(*tokens(batch["text"].to_pylist())[:2])
+        at = ranges(word, count)
+        return pa.RecordBatch.from_pylist([
+            {"home": i, "word": pack(word[a:b]), "context": pack(context[a:b]), "n": pack(n[a:b])}
+            for i, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)) if b > a], PAIRS)
 
     def merge(table: pa.Table) -> pa.Table:
         word, context, n = add_up(unpack(table["word"], np.uint64), unpack(table["context"], np.uint64),
@@ -166,10 +197,27 @@ def count_pairs(docs: DataFrame, count: int) -> DataFrame:
                          "n": [pack(n)], "pairs": [len(n)], "tokens": [int(n.sum())],
                          "ones": [int((n == 1).sum())], "twos": [int((n == 2).sum())]})
 
-    return docs.select("text").mapInArrow(deal, _sql(PAIRS)).groupBy("home").applyInArrow(
+    return docs.select("text").mapInArrow(
+        lambda batches: map(deal, _portions(batches)), _sql(PAIRS)).groupBy("home").applyInArrow(
         merge, f"{_sql(PAIRS)}, pairs long, tokens long, ones long, twos long")
 
 
+def find_frequent(word: np.ndarray, context: np.ndarray, at: np.ndarray, pairs: np.ndarray,
+                  base: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens not among the ordered ``pairs``; for each text ``at``, how many are, and their sums."""
+    rest, done = [np.zeros(0, np.int64)], np.zeros((3, at[-1] + 1 if len(at) else 0))
+    for start in range(0, len(word), KEYS_AT_ONCE):
+        part = slice(start, start + KEYS_AT_ONCE)
+        asked, text = pair_keys(word[part], context[part]), at[part]
+        near = np.minimum(find(pairs, asked), max(len(pairs) - 1, 0))
+        found = pairs[near] == asked if len(pairs) else np.zeros(len(asked), bool)
+        rest.append(np.flatnonzero(~found) + start)
+        near, text = near[found], text[found]
+        for total, values in zip(done, (np.ones(len(near)), base[near], score[near]), strict=True):
+            total += np.bincount(text, values, len(total))
+    return np.concatenate(rest), done
+
+
 def seat(customers: np.ndarray, pull: np.ndarray, discount: float,
          rng: np.random.Generator) -> np.ndarray:
     """Tables after seating each word's customers one after another; ``pull`` is a new table's weight.
@@ -180,11 +228,23 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float,
     """
     tables, seated = np.ones(len(customers)), np.ones(len(customers), np.int64)
     waiting = np.flatnonzero(customers > 1)
-    while len(waiting):
+    while len(waiting) > FEW:
         chance = rng.beta(pull[waiting], seated[waiting] - discount * tables[waiting])
-        seated[waiting] += rng.geometric(np.clip(chance, 1e-15, 1))
+        seated[waiting] += rng.geometric(np.maximum(chance, 1e-15))
         waiting = waiting[seated[waiting] <= customers[waiting]]
         tables[waiting] += 1
+    # Frequent pairs open thousands of tables; for few of them, plain numbers are faster than arrays.
+    rest = [(i, int(customers[i]), float(pull[i]), int(seated[i]), float(tables[i])) for i in waiting]
+    while rest:
+        chances = [rng.beta(new, here - discount * opened) for _, _, new, here, opened in rest]
+        come = [rng.geometric(max(chance, 1e-15)) for chance in chances]
+        still = []
+        for (i, most, new, here, opened), more in zip(rest, come, strict=True):
+            if here + more <= most:
+                still.append((i, most, new, here + more, opened + 1))
+            else:
+                tables[i] = opened
+        rest = still
     return tables
 
 
@@ -198,7 +258,8 @@ class _Tables:
     def keep(self, name: str, table: DataFrame) -> DataFrame:
         """Store a table.  The one before is removed: nothing reads it once the new one is there."""
         path, old = f"{self.root}/{name}-{uuid4().hex[:8]}", self.latest.get(name)
-        table.write.parquet(path)
+        # Arrays are packed already; compressing them again would hold several copies outside the heap.
+        table.write.option("compression", "none").parquet(path)
         self.latest[name] = path
         if old:
             folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
@@ -244,19 +305,16 @@ class PitmanYor:
         """
         count, d, sampled = self.ranges, self.discount, "tables" in pairs.columns
 
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_pylist():
-                    n = unpack([row["n"]], np.int64)
-                    tables = unpack([row["tables"]], np.float32) if sampled else np.maximum(
-                        1, np.floor(n ** d))
-                    context, which = distinct(unpack([row["context"]], np.uint64))
-                    n = np.bincount(which, n).astype(np.int64)
-                    tables, at = np.bincount(which, tables).astype(np.float32), ranges(context, count)
-                    yield pa.RecordBatch.from_pylist([
-                        {"home": i, "origin": row["home"], "context": pack(context[a:b]),
-                         "n": pack(n[a:b]), "tables": pack(tables[a:b])}
-                        for i, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)) if b > a], TOTALS)
+        def ask(row: dict) -> pa.RecordBatch:
+            n = unpack([row["n"]], np.int64)
+            tables = unpack([row["tables"]], np.float32) if sampled else np.maximum(1, np.floor(n ** d))
+            context, which = distinct(unpack([row["context"]], np.uint64))
+            n = np.bincount(which, n).astype(np.int64)
+            tables, at = np.bincount(which, tables).astype(np.float32), ranges(context, count)
+            return pa.RecordBatch.from_pylist([
+                {"home": i, "origin": row["home"], "context": pack(context[a:b]),
+                 "n": pack(n[a:b]), "tables": pack(tables[a:b])}
+                for i, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)) if b > a], TOTALS)
 
         def answer(table: pa.Table) -> pa.Table:
             asked = [unpack([c], np.uint64) for c in table["context"].to_pylist()]
@@ -274,7 +332,8 @@ class PitmanYor:
                 "total": [0.0] * more + [float(tables.sum(dtype=float))]})
 
         columns = ["home", "context", "n", *["tables"] * sampled]
-        return pairs.select(columns).mapInArrow(ask, _sql(TOTALS)).groupBy("home").applyInArrow(
+        return pairs.select(columns).mapInArrow(
+            lambda batches: map(ask, _rows(batches)), _sql(TOTALS)).groupBy("home").applyInArrow(
             answer, f"{_sql(TOTALS)}, total double")
 
     def _sampler(self, sweeps: int, seed: int, all_tables: float, last: bool):
@@ -282,14 +341,14 @@ class PitmanYor:
         d, d0, strength = self.discount, self.root_discount, self.strength
 
         def sample(table: pa.Table, totals: pa.Table) -> pa.Table:
-            word, context = unpack(table["word"], np.uint64), unpack(table["context"], np.uint64)
             n, totals = unpack(table["n"], np.int64), totals.sort_by("home")
-            which = distinct(context)[1]
+            which = distinct(unpack(table["context"], np.uint64))[1]
             weight = strength + d * unpack(totals["tables"], np.float32)[which].astype(float)
             total, root = strength + unpack(totals["n"], np.int64)[which], strength + all_tables
-            first = runs(word)
+            word = unpack(table["word"], np.uint64)
+            first, rng = runs(word), np.random.default_rng([seed, int(word[0]) & 0xFFFFFFFF])
             which = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(word))))
-            rng = np.random.default_rng([seed, int(word[0]) & 0xFFFFFFFF])
+            del word
             tables = np.maximum(1, np.floor(n ** d))
             kept, sums, parents, seated = 0, np.zeros(len(n)), np.zeros(len(first)), np.zeros(len(n))
             for sweep in range(sweeps):
@@ -331,20 +390,18 @@ class PitmanYor:
             first = runs(word)
             return first, np.log10(((np.add.reduceat(n, first) if len(first) else n) + 1) / bottom)
 
-        def top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_pylist():
-                    word, n = unpack([row["word"]], np.uint64), unpack([row["n"]], np.int64)
-                    first, base = known_words(word, n)
-                    best = np.argsort(-n, kind="stable")[:most]
-                    pair = pair_keys(word[best], unpack([row["context"]], np.uint64)[best])
-                    yield pa.RecordBatch.from_pydict({
-                        "pair": [pack(pair)],
-                        "base": [pack(base[np.searchsorted(first, best, side="right") - 1])],
-                        "score": [pack(np.log10(unpack([row["chance"]], np.float32)[best].astype(float)))]})
+        def top(row: dict) -> pa.RecordBatch:
+            word, n = unpack([row["word"]], np.uint64), unpack([row["n"]], np.int64)
+            first, base = known_words(word, n)
+            best = np.argsort(-n, kind="stable")[:most]
+            pair = pair_keys(word[best], unpack([row["context"]], np.uint64)[best])
+            return pa.RecordBatch.from_pydict({
+                "pair": [pack(pair)],
+                "base": [pack(base[np.searchsorted(first, best, side="right") - 1])],
+                "score": [pack(np.log10(unpack([row["chance"]], np.float32)[best].astype(float)))]})
 
         table = self.pairs.select("word", "context", "n", "chance").mapInArrow(
-            top, "pair binary, base binary, score binary").toArrow()
+            lambda batches: map(top, _rows(batches)), "pair binary, base binary, score binary").toArrow()
         pairs = unpack(table["pair"], np.uint64)
         order = np.argsort(pairs)
         shared = docs.sparkSession.sparkContext.broadcast((
@@ -352,30 +409,28 @@ class PitmanYor:
 
         def sums(at: np.ndarray, known: np.ndarray, base: np.ndarray, score: np.ndarray) -> dict:
             """Finished parts of the documents ``at``."""
-            docs, which = np.unique(at.astype(np.int32), return_inverse=True)
-            return {"at": pack(docs)} | {name: pack(np.bincount(which, v, len(docs)).astype(float))
-                                         for name, v in (("known", known), ("base", base), ("score", score))}
-
-        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pairs, base, score = shared.value
-            origin = TaskContext.get().partitionId() << 32
-            for batch in _portions(batches):
-                word, context, sizes = tokens(batch["text"].to_pylist())
-                at, pair = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), pair_keys(word, context)
-                near = np.minimum(find(pairs, pair), max(len(pairs) - 1, 0))
-                found = pairs[near] == pair if len(pairs) else np.zeros(len(pair), bool)
-                near = near[found]
-                rows = [{"home": origin % count, "origin": origin, "ids": batch["doc_id"].to_pylist(),
-                         "sizes": pack(sizes)} | sums(at[found], np.ones(len(near)), base[near], score[near])]
-                word, context, at = word[~found], context[~found], at[~found]
-                order = in_order(word)
-                word, context, at = word[order], context[order], at[order]
-                cut = ranges(word, count)
-                rows += [{"home": i, "origin": origin, "at": pack(at[a:b]), "word": pack(word[a:b]),
-                          "context": pack(context[a:b])}
-                         for i, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if b > a]
-                yield pa.RecordBatch.from_pylist(rows, PARTS)
-                origin += 1
+            docs = np.flatnonzero(np.bincount(at))
+            return {"at": pack(docs.astype(np.int32))} | {
+                name: pack(np.bincount(at, v)[docs].astype(float))
+                for name, v in (("known", known), ("base", base), ("score", score))}
+
+        def look_up(batch: pa.RecordBatch, origin: int) -> pa.RecordBatch:
+            word, context, sizes = tokens(batch["text"].to_pylist())
+            at = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+            rest, done = find_frequent(word, context, at, *shared.value)
+            rows = [{"home": origin % count, "origin": origin, "ids": batch["doc_id"].to_pylist(),
+                     "sizes": pack(sizes)} | sums(np.arange(len(sizes)), *done)]
+            word = word[rest]
+            order = in_order(word)
+            word, rest = word[order], rest[order]
+            context, at, cut = context[rest], at[rest], ranges(word, count)
+            rows += [{"home": i, "origin": origin, "at": pack(at[a:b]), "word": pack(word[a:b]),
+                      "context": pack(context[a:b])}
+                     for i, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if b > a]
+            return pa.RecordBatch.from_pylist(rows, PARTS)
+
+        def look_up_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(look_up, _portions(batches), itertools.count(TaskContext.get().partitionId() << 32))
 
         def by_word(parts: pa.Table, model: pa.Table) -> pa.Table:
             """Finds the words; of pairs never seen, the contexts go on."""
@@ -437,7 +492,7 @@ class PitmanYor:
                 "n_known": total("known").astype(np.int64), "base_score": total("base"),
                 "score": total("score")})
 
-        parts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(look_up, _sql(PARTS))
+        parts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(look_up_all, _sql(PARTS))
         words = self.pairs.select("home", "word", "context", "n", "parent", "chance")
         for table, answer in ((words, by_word), (self.contexts, by_context)):
             parts = parts.groupBy("home").cogroup(table.groupBy("home")).applyInArrow(answer, _sql(PARTS))

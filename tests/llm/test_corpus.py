@@ -9,6 +9,7 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -396,3 +397,30 @@ def test_hashes_are_ordered_and_found_as_by_plain_sorting(size):
         assert (got == want).all()
     table = np.unique(keys)[::2]
     assert (pitman_yor.find(table, keys) == np.searchsorted(table, keys)).all()
+
+
+@pytest.mark.parametrize(("step", "most"), [
+    (pitman_yor.in_order, 20), (lambda keys: pitman_yor.find(keys[:9], keys), 16)])
+def test_steps_on_hashes_take_few_bytes_for_each(step, most):
+    keys = np.random.default_rng(1).integers(0, 1 << 63, 2_000_000).astype(np.uint64)
+    tracemalloc.start()
+    step(keys)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak / len(keys) < most
+
+
+def test_frequent_pairs_are_found_in_all_portions(monkeypatch):
+    monkeypatch.setattr(pitman_yor, "KEYS_AT_ONCE", 7)
+    rng = np.random.default_rng(3)
+    word, context = (rng.integers(0, 5, 60).astype(np.uint64) << np.uint64(50) for _ in range(2))
+    at, asked = np.sort(rng.integers(0, 4, 60)).astype(np.int32), pitman_yor.pair_keys(word, context)
+    pairs = np.unique(asked)[::2]
+    rest, (known, base, score) = pitman_yor.find_frequent(
+        word, context, at, pairs, np.arange(len(pairs)) + 1.0, -np.arange(len(pairs)) - 2.0)
+    found = np.isin(asked, pairs)
+    assert (rest == np.flatnonzero(~found)).all()
+    for text in range(4):
+        places = np.searchsorted(pairs, asked[found & (at == text)])
+        assert known[text] == len(places)
+        assert (base[text], score[text]) == (sum(places + 1), -sum(places + 2))
